@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
@@ -69,7 +69,7 @@ METRICS = (
 )
 
 # What a job covers: pairs such as "vm/cpu", whole providers such as "pod", or catalog entries.
-Scope = Iterable[str | Metric]
+Scope = Sequence[str | Metric]
 
 
 def route_metric(provider: str, name: str) -> Metric:

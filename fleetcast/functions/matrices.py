@@ -33,7 +33,8 @@ def matrix_udf(kernel: Callable[..., dict[str, np.ndarray]], returns: str) -> Ca
             slices.append(pa.StructArray.from_arrays(map(_to_arrow, fields.values()), names=list(fields)))
         return pa.concat_arrays(slices).take(pa.array(np.cumsum(sound) - 1, mask=~sound))
 
-    return F.arrow_udf(evaluate, f"struct<{returns}>")
+    # The kernel is deterministic. Saying otherwise stops Spark from running it again for a later filter.
+    return F.arrow_udf(evaluate, f"struct<{returns}>").asNondeterministic()
 
 
 def _to_numpy(column: pa.Array) -> np.ndarray:

@@ -22,7 +22,9 @@ def moment(value: datetime) -> Column:
 
 
 def bucket_start(ts: Column, step: timedelta = STEP) -> Column:
-    """The start of the bucket ``[start, start + step)`` that holds ``ts``."""
+    """The start of the bucket ``[start, start + step)`` that holds ``ts``. Every midnight starts one."""
+    if step <= timedelta(0) or step.microseconds or timedelta(days=1) % step:
+        raise ValueError(f"a step must be whole seconds that divide a day, not {step}")
     return F.window(ts, f"{int(step.total_seconds())} seconds")["start"]
 
 
@@ -41,6 +43,11 @@ def bucket_number(ts: Column, step: timedelta = STEP) -> Column:
     return steps_between(moment(datetime.min), ts, step)
 
 
+def bucket_time(number: Column, step: timedelta = STEP) -> Column:
+    """The start of the bucket with that ``bucket_number``."""
+    return add_steps(moment(datetime.min), number, step)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from ``start`` to ``end``, fractions included."""
     return (end - start).cast("decimal(18,6)").cast("double")

@@ -15,7 +15,7 @@ from datetime import timedelta
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.functions.matrices import matrix_udf
@@ -35,7 +35,6 @@ SLOPE_CHANGE_PRIOR = 0.05
 NOTABLE_SLOPE_CHANGE = 0.01
 
 _REWEIGHTINGS = 40
-_FIT_FIELDS = "intercept double, slope double, waves array<double>, bends array<double>, deviation double"
 
 
 @dataclass(frozen=True)
@@ -58,10 +57,6 @@ class Curve:
             for phase in (0.0, math.pi / 2)
         ]
 
-    def wave_terms(self, position: str) -> list[str]:
-        """The seasonal regressors as SQL."""
-        return [f"cos({freq}D * (({position}) % {period}) - {phase}D)" for period, freq, phase in self.waves]
-
     def knot_terms(self) -> list[str]:
         """As SQL, the positions at which a piece of the trend starts; the first is 0."""
         spacing = 100 * self.changepoints
@@ -73,20 +68,22 @@ HARMONIC = Curve("Harmonic", ((STEPS_PER_DAY, 4),), min_points=SEASON_CYCLES * S
 ADDITIVE = Curve(ADDITIVE_NAME, ((STEPS_PER_DAY, 10), (STEPS_PER_WEEK, 3)), 25, min_range=TOLERANCE)
 
 
-def fit_curve(series: DataFrame, curve: Curve, keys: Keys = SERIES_KEY) -> DataFrame:
+def fit_curve(series: DataFrame, curve: Curve, keys: Keys = SERIES_KEY, horizon: int = HORIZON) -> DataFrame:
     """Each series' summary with the struct ``fit``, which is null where the curve does not apply.
 
-    ``intercept`` and ``slope`` give the last piece of the trend, ``bends`` the change of slope at each
-    knot, ``waves`` the seasonal coefficients and ``deviation`` the root mean squared residual.
+    ``path`` continues the curve over the horizon, ``bends`` holds the change of slope at each knot, and
+    ``deviation`` is the root mean squared residual.
     """
     products = ", ".join(f"sum({product})" for product in _products(curve))
     sums = series.groupBy(*keys).agg(
         *series_summary(), F.expr(f"array({products})").alias("sums"), F.var_pop("value").alias("variance")
     )
-    return _with_fit(sums, curve)
+    return _with_fit(sums, curve, horizon)
 
 
-def fit_curve_before_blocks(series: DataFrame, curve: Curve, keys: Keys = SERIES_KEY) -> DataFrame:
+def fit_curve_before_blocks(
+    series: DataFrame, curve: Curve, keys: Keys = SERIES_KEY, horizon: int = HORIZON
+) -> DataFrame:
     """For each ``block`` of consecutive points, the fit to all points of earlier blocks.
 
     The sums of a straight-trend curve add up over blocks, so all these fits together read each point once.
@@ -114,13 +111,7 @@ def fit_curve_before_blocks(series: DataFrame, curve: Curve, keys: Keys = SERIES
         F.array(*(F.sum(f"sum{i}").over(earlier) for i in range(len(products)))).alias("sums"),
         F.lit(0.0).alias("variance"),
     )
-    return _with_fit(sums, curve).withColumn("fit", F.col("fit").dropFields("deviation"))
-
-
-def curve_value(curve: Curve, position: str) -> Column:
-    """The value of ``fit`` at the position that the SQL expression ``position`` gives."""
-    waves = [f"fit.waves[{i}] * {term}" for i, term in enumerate(curve.wave_terms(position))]
-    return F.expr(" + ".join([f"fit.intercept + fit.slope * ({position})", *waves]))
+    return _with_fit(sums, curve, horizon).withColumn("fit", F.col("fit").dropFields("deviation"))
 
 
 def project_curve(steps: DataFrame, curve: Curve) -> DataFrame:
@@ -129,19 +120,19 @@ def project_curve(steps: DataFrame, curve: Curve) -> DataFrame:
         steps,
         curve.name,
         fitted=F.col("fit").isNotNull(),
-        value=curve_value(curve, "points - 1 + step"),
+        value=F.element_at("fit.path", F.col("step")),
         deviation=F.col("fit.deviation"),
     )
 
 
 def forecast_harmonic(series: DataFrame, keys: Keys = SERIES_KEY, horizon: int = HORIZON) -> DataFrame:
     """Extend a line and a daily season; series under two days repeat their last value."""
-    return project_curve(with_steps(fit_curve(series, HARMONIC, keys), horizon), HARMONIC)
+    return project_curve(with_steps(fit_curve(series, HARMONIC, keys, horizon), horizon), HARMONIC)
 
 
 def forecast_additive(series: DataFrame, keys: Keys = SERIES_KEY, horizon: int = HORIZON) -> DataFrame:
     """Extend the last piece of a trend with changepoints, plus daily and weekly seasons."""
-    return project_curve(with_steps(fit_curve(series, ADDITIVE, keys), horizon), ADDITIVE)
+    return project_curve(with_steps(fit_curve(series, ADDITIVE, keys, horizon), horizon), ADDITIVE)
 
 
 def trend_changepoints(series: DataFrame, keys: Keys = SERIES_KEY, step: timedelta = STEP) -> DataFrame:
@@ -168,12 +159,14 @@ def trend_changepoints(series: DataFrame, keys: Keys = SERIES_KEY, step: timedel
 
 def _products(curve: Curve) -> list[str]:
     """The series times each regressor, as SQL: the constant, the waves, then one ramp for each knot."""
+    waves = [f"cos({frequency}D * (position % {period}) - {phase}D)" for period, frequency, phase in curve.waves]
     ramps = [f"greatest(position - {knot}, 0)" for knot in curve.knot_terms()]
-    return ["value", *(f"value * {term}" for term in curve.wave_terms("position") + ramps)]
+    return ["value", *(f"value * {term}" for term in waves + ramps)]
 
 
-def _with_fit(sums: DataFrame, curve: Curve) -> DataFrame:
-    solve = matrix_udf(partial(_solve, curve=curve), _FIT_FIELDS)
+def _with_fit(sums: DataFrame, curve: Curve, horizon: int) -> DataFrame:
+    kernel = partial(_solve, curve=curve, horizon=horizon)
+    solve = matrix_udf(kernel, "path array<double>, bends array<double>, deviation double")
     applies = (F.col("points") >= curve.min_points) & (F.col("value_range") >= curve.min_range)
     knots = F.expr(f"array({', '.join(curve.knot_terms())})")
     fit = solve(F.when(applies, F.col("points")), knots, "sums", "variance", "value_range")
@@ -187,6 +180,7 @@ def _solve(
     variance: np.ndarray,
     value_range: np.ndarray,
     curve: Curve,
+    horizon: int,
 ) -> dict[str, np.ndarray]:
     """Solve the normal equations, with time scaled to the series' length and values to its range."""
     n, unit = points[:, None], np.maximum(value_range, TOLERANCE)[:, None]
@@ -213,11 +207,11 @@ def _solve(
 
     # What is left of a perfect fit is the rounding of the sums, which the square root would magnify.
     rounding = 1e-13 * np.sqrt(total * (total + (mean / unit) ** 2))
-    bends = fit[:, first_ramp:] * unit / n
+    bends, ahead = fit[:, first_ramp:] * unit / n, np.arange(horizon)
+    trend = mean + np.vecdot(bends, n - knots)[:, None] + bends.sum(axis=1, keepdims=True) * ahead
+    at_end = fit[:, :first_ramp] * unit * np.exp(1j * (frequencies * n - phases))
     return {
-        "intercept": (mean + fit[:, :1] * unit)[:, 0] - np.vecdot(bends, knots),
-        "slope": bends.sum(axis=1),
-        "waves": fit[:, 1:first_ramp] * unit,
+        "path": trend + (at_end @ np.exp(1j * np.outer(frequencies, ahead))).real,
         "bends": bends,
         "deviation": (np.sqrt(np.where(error > rounding, error, 0)) * unit)[:, 0],
     }

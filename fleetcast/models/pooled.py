@@ -7,10 +7,8 @@ horizon is one pass over the data rather than one job for each step.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
@@ -20,7 +18,7 @@ from fleetcast.functions.timegrid import STEPS_PER_DAY, STEPS_PER_HOUR, STEPS_PE
 from fleetcast.functions.windows import in_order, so_far
 from fleetcast.operators.series import at_least
 from fleetcast.schemas import TRACE_KEY
-from fleetcast.session import materialize
+from fleetcast.session import concurrently, materialize
 
 MIN_HISTORY = 3 * STEPS_PER_DAY
 
@@ -40,8 +38,7 @@ def forecast_pooled(series: DataFrame, trees: int = 8, depth: int = 5, seed: int
         return learner.fit(rows.where("NOT is_future")).transform(rows.where("is_future"))
 
     # A fit is a long chain of short jobs, so the resources are fitted side by side.
-    with ThreadPoolExecutor() as pool:
-        parts = list(pool.map(inheritable_thread_target(series.sparkSession)(predict), resources))
+    parts = concurrently(series.sparkSession, predict, resources)
     predicted = reduce(DataFrame.unionByName, parts, assembled.withColumn("prediction", F.lit(0.0)).limit(0))
     return predicted.select(*TRACE_KEY, "step", (F.col("profile") + F.col("prediction")).alias("predict_value"))
 

@@ -13,7 +13,6 @@ from fleetcast.models.autoreg import forecast_autoreg
 from fleetcast.models.base import HORIZON, format_forecast
 from fleetcast.models.curves import forecast_additive
 from fleetcast.operators.registry import ADDITIVE, AUTO_ARIMA, AUTOREG, resolve_models
-from fleetcast.operators.series import to_series
 from fleetcast.schemas import SERIES_KEY
 
 # A model takes indexed series, their key columns and a horizon.
@@ -26,7 +25,7 @@ REGISTRY_MODELS: dict[str, Model] = {
 }
 
 
-def forecast_as_registered(readings: DataFrame, registry: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def forecast_as_registered(series: DataFrame, registry: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Forecast every series with its provider's model, in the layout of the forecast table.
 
     The choices, one row per provider, are collected first. Each model's branch of the plan then scans only
@@ -35,8 +34,8 @@ def forecast_as_registered(readings: DataFrame, registry: DataFrame, horizon: in
     providers_of: dict[str, list[str]] = {}
     for choice in resolve_models(registry).collect():
         providers_of.setdefault(choice.model, []).append(choice.provider)
-    forecasts = []
-    for name, providers in providers_of.items():
-        series = to_series(readings.where(F.col("provider").isin(providers)))
-        forecasts.append(format_forecast(REGISTRY_MODELS[name](series, SERIES_KEY, horizon)))
+    forecasts = [
+        format_forecast(REGISTRY_MODELS[name](series.where(F.col("provider").isin(providers)), SERIES_KEY, horizon))
+        for name, providers in providers_of.items()
+    ]
     return reduce(DataFrame.unionByName, forecasts)

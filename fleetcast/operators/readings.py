@@ -12,36 +12,50 @@ from pyspark.sql import functions as F
 from fleetcast.catalog import HOST_COLUMN, METRICS, TIME_COLUMN, Family, Metric, Scope, by_family, metric_scope
 from fleetcast.functions.numeric import finite
 from fleetcast.functions.timegrid import moment
+from fleetcast.schemas import SERIES_KEY
 
 LOOKBACK_MONTHS = 3
 
 
 def select_metrics(table: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-    """One row for each row of a family's wide table and each of the given metrics of that family."""
-    cells = ", ".join(f"'{metric.name}', {metric.column}" for metric in metrics)
-    return table.selectExpr(
-        f"'{metrics[0].provider}' AS provider",
-        f"{HOST_COLUMN} AS host_id",
-        f"'{metrics[0].family.name}' AS family",
-        f"{TIME_COLUMN} AS ts",
-        f"stack({len(metrics)}, {cells}) AS (metric, value)",
+    """``host_id``, ``ts`` and the given metrics' columns of their family's wide table.
+
+    Rows without a time or a host drop, and NaN and infinite values become null. Nothing else is cleaned:
+    repeated rows stay, and host names keep their case and white space.
+    """
+    return table.where(f"{HOST_COLUMN} IS NOT NULL AND {TIME_COLUMN} IS NOT NULL").select(
+        F.col(HOST_COLUMN).alias("host_id"),
+        F.col(TIME_COLUMN).alias("ts"),
+        *(finite(F.col(metric.column)).alias(metric.column) for metric in metrics),
     )
 
 
-def union_metric_families(tables: Mapping[Family, DataFrame], scope: Scope = METRICS) -> DataFrame:
-    """Stack the families' wide tables, so that one job covers every provider and metric.
+def unpivot_metrics(wide: DataFrame, metrics: Sequence[Metric], **columns: str) -> DataFrame:
+    """One row for each row of a family's wide frame and each metric.
 
-    Rows without a time or a host drop, and NaN and infinite values become null. Nothing else is cleaned:
-    repeated rows stay, and host names keep their case and white space.
+    A keyword names an output column and gives the wide one, with ``{}`` in the place of a metric's column.
     """
-    parts = [select_metrics(tables[family], metrics) for family, metrics in by_family(scope).items()]
-    return (
-        reduce(DataFrame.unionByName, parts)
-        .where(F.col("ts").isNotNull() & F.col("host_id").isNotNull())
-        .select("provider", "host_id", "metric", "family", "ts", finite(F.col("value")).alias("value"))
+    cells = []
+    for metric in metrics:
+        cells += [repr(metric.name), *(name.format(metric.column) for name in columns.values())]
+    return wide.selectExpr(
+        f"{metrics[0].provider!r} AS provider",
+        f"{metrics[0].family.name!r} AS family",
+        "host_id",
+        "ts",
+        f"stack({len(metrics)}, {', '.join(cells)}) AS (metric, {', '.join(columns)})",
     )
 
 
+def union_metric_families(tables: Mapping[Family, DataFrame], scope: Scope = METRICS) -> DataFrame:
+    """Stack the families' wide tables, so that one job covers every provider and metric."""
+    parts = [
+        unpivot_metrics(select_metrics(tables[family], metrics), metrics, value="{}")
+        for family, metrics in by_family(scope).items()
+    ]
+    return reduce(DataFrame.unionByName, parts).select(*SERIES_KEY, "family", "ts", "value")
+
+
 def measured(readings: DataFrame) -> DataFrame:
     """The rows of a long table that carry a value."""
     return readings.where(F.col("value").isNotNull())
@@ -52,12 +66,11 @@ def in_scope(scope: Scope) -> Column:
     return F.concat_ws("/", "provider", "metric").isin([str(metric) for metric in metric_scope(scope)])
 
 
-def known_at(readings: DataFrame, as_of: datetime | None) -> DataFrame:
-    """The readings up to and including ``as_of``; all of them if it is None."""
-    return readings if as_of is None else readings.where(F.col("ts") <= moment(as_of))
+def known_at(as_of: datetime) -> Column:
+    """True for readings up to and including ``as_of``."""
+    return F.col("ts") <= moment(as_of)
 
 
-def lookback(readings: DataFrame, as_of: datetime, months: int = LOOKBACK_MONTHS) -> DataFrame:
-    """The readings in ``(as_of - months, as_of]``, counted in calendar months."""
-    start = moment(as_of) - F.make_ym_interval(months=F.lit(months))
-    return known_at(readings, as_of).where(F.col("ts") > start)
+def lookback(as_of: datetime, months: int = LOOKBACK_MONTHS) -> Column:
+    """True for readings in ``(as_of - months, as_of]``, counted in calendar months."""
+    return known_at(as_of) & (F.col("ts") > moment(as_of) - F.make_ym_interval(months=F.lit(months)))

@@ -13,11 +13,14 @@ most 288 rows a day, like any other host. Only those rows are then brought toget
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetcast.catalog import Family, Scope, by_family
 from fleetcast.functions.timegrid import (
     STEP,
     STEPS_PER_DAY,
@@ -25,10 +28,11 @@ from fleetcast.functions.timegrid import (
     add_steps,
     bucket_number,
     bucket_start,
+    bucket_time,
     steps_between,
 )
 from fleetcast.functions.windows import Keys, in_order, whole
-from fleetcast.operators.readings import measured
+from fleetcast.operators.readings import measured, select_metrics, unpivot_metrics
 from fleetcast.schemas import SERIES_KEY
 
 HOLDOUT = STEPS_PER_DAY
@@ -44,6 +48,22 @@ def resample(readings: DataFrame, step: timedelta = STEP) -> DataFrame:
     )
 
 
+def resample_families(tables: Mapping[Family, DataFrame], scope: Scope, step: timedelta = STEP) -> DataFrame:
+    """The result of ``resample``, straight from the wide tables.
+
+    This is the one step that sees every raw row, so it unpivots only after it has aggregated: each row is
+    hashed and shuffled once, under a shorter key, which about halves the cost.
+    """
+    parts = []
+    for family, metrics in by_family(scope).items():
+        columns = [metric.column for metric in metrics]
+        totals = [F.expr(f"{of}({column}) AS {of}_{column}") for column in columns for of in ("avg", "count")]
+        readings = select_metrics(tables[family], metrics).withColumn("ts", bucket_start(F.col("ts"), step))
+        wide = readings.groupBy("host_id", "ts").agg(*totals)
+        parts.append(unpivot_metrics(wide, metrics, value="avg_{}", readings="count_{}"))
+    return measured(reduce(DataFrame.unionByName, parts)).select(*SERIES_KEY, "ts", "value", "readings")
+
+
 def regularize(buckets: DataFrame, step: timedelta = STEP) -> DataFrame:
     """Indexed series from resampled buckets, with empty buckets interpolated and marked ``is_filled``.
 
@@ -51,30 +71,27 @@ def regularize(buckets: DataFrame, step: timedelta = STEP) -> DataFrame:
     the observed buckets only and no calendar is joined in.
     """
     ordered, series = in_order(SERIES_KEY, "bucket"), whole(SERIES_KEY, "bucket")
-    bucket, first = F.col("bucket"), F.min("bucket").over(series)
-    segments = buckets.withColumn("bucket", bucket_number(F.col("ts"), step)).select(
-        *SERIES_KEY,
-        "ts",
-        "value",
-        (bucket - first).alias("position"),
-        (F.max("bucket").over(series) - first + 1).alias("points"),
-        F.coalesce(F.lead("bucket").over(ordered) - bucket, F.lit(1)).alias("length"),
-        (F.lead("value").over(ordered) - F.col("value")).alias("rise"),
+    bucket, first, offset, value = (F.col(name) for name in ("bucket", "first", "offset", "value"))
+    segments = buckets.select(*SERIES_KEY, bucket_number(F.col("ts"), step).alias("bucket"), value).withColumns(
+        {
+            "first": F.min(bucket).over(series),
+            "last": F.max(bucket).over(series),
+            "length": F.coalesce(F.lead(bucket).over(ordered) - bucket, F.lit(1)),
+            "rise": F.lead(value).over(ordered) - value,
+        }
     )
-    offset, value = F.col("offset"), F.col("value")
-    is_filled = offset > 0
-    return segments.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - 1))).select(
+    return segments.selectExpr("*", "explode(sequence(0, length - 1)) AS offset").select(
         *SERIES_KEY,
-        F.when(is_filled, add_steps(F.col("ts"), offset, step)).otherwise(F.col("ts")).alias("ts"),
-        F.when(is_filled, value + F.col("rise") * offset / F.col("length")).otherwise(value).alias("value"),
-        is_filled.alias("is_filled"),
-        (F.col("position") + offset).alias("position"),
-        "points",
+        bucket_time(bucket + offset, step).alias("ts"),
+        F.expr("if(offset = 0, value, value + rise * offset / length)").alias("value"),
+        (offset > 0).alias("is_filled"),
+        (bucket + offset - first).alias("position"),
+        (F.col("last") - first + 1).alias("points"),
     )
 
 
 def to_series(readings: DataFrame, step: timedelta = STEP) -> DataFrame:
-    """Indexed series from raw readings: resample, then fill the gaps."""
+    """Indexed series from a long table of raw readings: resample, then fill the gaps."""
     return regularize(resample(readings, step), step)
 
 

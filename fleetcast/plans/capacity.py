@@ -44,10 +44,10 @@ def fleet_sizing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_demand_forecast(spark: SparkSession, data_dir: str, as_of: datetime = FORECAST_RUN) -> DataFrame:
     """Tomorrow's CPU and memory demand of the hosts that last reported today, which do not peak together."""
     today = datetime.combine(as_of, time.min)
-    fits = fit_curve(full_series(spark, data_dir, CPU_AND_MEMORY), HARMONIC)
+    fits = fit_curve(full_series(spark, data_dir, CPU_AND_MEMORY), HARMONIC, horizon=2 * STEPS_PER_DAY)
     live = fits.where(F.col("last_ts").cast("date") == today.date())
     sized = sizing.attach_capacity(live, instance_specs(spark, data_dir), resource="metric")
-    rest_of_today = steps_between(F.col("last_ts"), moment(today + ONE_DAY)) - 1
+    rest_of_today = steps_between(F.col("last_ts"), moment(today + ONE_DAY)).cast("int") - 1
     steps = with_steps(sized, STEPS_PER_DAY).withColumn("step", F.col("step") + rest_of_today)
     return sizing.demand_curve(with_timestamp(project_curve(steps, HARMONIC)))
 

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetcast.catalog import METRICS, Scope
 from fleetcast.operators.readings import lookback
-from fleetcast.operators.series import to_series
 from fleetcast.sources import inputs
-from fleetcast.sources.metrics import read_metrics_parquet
+from fleetcast.sources.metrics import MetricSource
 
 ONE_DAY = timedelta(days=1)
 
@@ -32,12 +31,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def full_series(spark: SparkSession, data_dir: str, scope: Scope = METRICS) -> DataFrame:
     """Indexed 5-minute series over all readings."""
-    return to_series(read_metrics_parquet(spark, data_dir, scope))
+    return MetricSource(data_dir).read_series(spark, scope)
 
 
 def recent_series(spark: SparkSession, data_dir: str, as_of: datetime, scope: Scope = METRICS) -> DataFrame:
     """Indexed 5-minute series over the three months up to ``as_of``."""
-    return to_series(lookback(read_metrics_parquet(spark, data_dir, scope), as_of))
+    return MetricSource(data_dir).read_series(spark, scope, lookback(as_of))
 
 
 def usage_trace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from fleetcast.models.custom import forecast_last_day
 from fleetcast.operators import outlook
 from fleetcast.operators.readings import known_at, measured
 from fleetcast.operators.registry import assign_model
-from fleetcast.operators.series import at_least, to_series
+from fleetcast.operators.series import at_least
 from fleetcast.plans.dataset import (
     CPU_AND_MEMORY,
     FORECAST_RUN,
@@ -49,10 +49,9 @@ def forecast_overwrite(
     spark: SparkSession, data_dir: str, as_of: datetime = FORECAST_RUN, output: str | None = None
 ) -> DataFrame:
     """Publish VM CPU and memory as of yesterday, then republish only CPU; memory stays as it was."""
-    output, both = output or work_folder(spark, "forecasts"), ("vm/cpu", "vm/memory")
-    readings = read_metrics_parquet(spark, data_dir, both)
-    publish_first_order(known_at(readings, as_of - ONE_DAY), output, both)
-    publish_first_order(known_at(readings, as_of), output, ["vm/cpu"])
+    source, output = MetricSource(data_dir), output or work_folder(spark, "forecasts")
+    for run, scope in ((as_of - ONE_DAY, ["vm/cpu", "vm/memory"]), (as_of, ["vm/cpu"])):
+        publish_first_order(source.read_series(spark, scope, known_at(run)), output, scope)
     return forecast_table(output).read(spark)
 
 
@@ -60,10 +59,10 @@ def forecast_from_saved_models(
     spark: SparkSession, data_dir: str, as_of: datetime = FORECAST_RUN, output: str | None = None
 ) -> DataFrame:
     """Save CPU and memory models as of yesterday's run, and forecast from all readings without refitting."""
-    models = output or work_folder(spark, "models")
-    readings = read_metrics_parquet(spark, data_dir, CPU_AND_MEMORY)
-    train_models(known_at(readings, as_of - ONE_DAY), models, CPU_AND_MEMORY)
-    return forecast_with_saved_models(readings, models).drop("predict_min", "predict_max")
+    source, models = MetricSource(data_dir), output or work_folder(spark, "models")
+    train_models(source.read_series(spark, CPU_AND_MEMORY, known_at(as_of - ONE_DAY)), models, CPU_AND_MEMORY)
+    forecast = forecast_with_saved_models(source.read_buckets(spark, CPU_AND_MEMORY), models)
+    return forecast.drop("predict_min", "predict_max")
 
 
 def apply_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,12 +107,11 @@ def forecast_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_revision(spark: SparkSession, data_dir: str, as_of: datetime = FORECAST_RUN) -> DataFrame:
     """How predicted CPU and memory peaks moved since yesterday's run, and who is new or went quiet."""
-    readings = known_at(read_metrics_parquet(spark, data_dir, CPU_AND_MEMORY), as_of)
-    is_new = F.col("ts") > moment(as_of - ONE_DAY)
+    source, known_before, known_now = MetricSource(data_dir), known_at(as_of - ONE_DAY), known_at(as_of)
     return outlook.revise_peaks(
-        previous=curves.forecast_harmonic(to_series(readings.where(~is_new))),
-        current=curves.forecast_harmonic(to_series(readings)),
-        new_readings=readings.where(is_new),
+        previous=curves.forecast_harmonic(source.read_series(spark, CPU_AND_MEMORY, known_before)),
+        current=curves.forecast_harmonic(source.read_series(spark, CPU_AND_MEMORY, known_now)),
+        new_readings=source.read(spark, CPU_AND_MEMORY).where(known_now & ~known_before),
     )
 
 

@@ -6,7 +6,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetcast.catalog import FAMILIES
 from fleetcast.jobs import ingest
 from fleetcast.operators import census, deliveries
 from fleetcast.operators.readings import lookback
@@ -44,13 +43,12 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each metric's unusable rows, negative values, repeats and conflicts before modelling."""
-    source = MetricSource(data_dir)
-    return census.quality_report({family: source.read_family(spark, family) for family in FAMILIES})
+    return census.quality_report(MetricSource(data_dir).read_families(spark))
 
 
 def host_census(spark: SparkSession, data_dir: str, as_of: datetime = DECOMPOSITION_RUN) -> DataFrame:
     """List and count the hosts that reported each metric in the last three months."""
-    return census.host_census(lookback(read_metrics_parquet(spark, data_dir), as_of))
+    return census.host_census(read_metrics_parquet(spark, data_dir).where(lookback(as_of)))
 
 
 def approx_active_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

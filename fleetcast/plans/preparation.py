@@ -11,12 +11,12 @@ from fleetcast.operators import series, trace
 from fleetcast.operators.lags import lag_summary
 from fleetcast.plans.dataset import TRACE_END, full_series, usage_trace
 from fleetcast.schemas import HOST_KEY, SERIES, TRACE_KEY
-from fleetcast.sources.metrics import read_metrics_parquet
+from fleetcast.sources.metrics import MetricSource
 
 
 def resample_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average every host's irregular readings into 5-minute buckets."""
-    return series.resample(read_metrics_parquet(spark, data_dir))
+    return MetricSource(data_dir).read_buckets(spark)
 
 
 def regular_series(spark: SparkSession, data_dir: str) -> DataFrame:

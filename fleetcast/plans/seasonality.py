@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from fleetcast.jobs.decomposition import run_schedule, run_seasonality, seasonality_history
 from fleetcast.operators import calendar_effects, decomposition, periods, seasonal_insights, shapes, stl
 from fleetcast.operators.readings import lookback
-from fleetcast.operators.series import resample
 from fleetcast.plans.dataset import (
     CPU,
     CPU_AND_MEMORY,
@@ -24,14 +23,14 @@ from fleetcast.plans.dataset import (
 )
 from fleetcast.schemas import HOST_KEY
 from fleetcast.session import work_folder
-from fleetcast.sources.metrics import MetricSource, read_metrics_parquet
+from fleetcast.sources.metrics import MetricSource
 
 NETWORK_AND_DISK = ("vm/network-in", "vm/network-out", "vm/diskio-read", "vm/diskio-write")
 
 
 def eligible_periods(spark: SparkSession, data_dir: str, as_of: datetime = DECOMPOSITION_RUN) -> DataFrame:
     """Plan a decomposition: the periods that each series is long enough for, and their smoothers."""
-    return periods.eligible_periods(resample(lookback(read_metrics_parquet(spark, data_dir), as_of)))
+    return periods.eligible_periods(MetricSource(data_dir).read_buckets(spark, during=lookback(as_of)))
 
 
 def period_autocorrelation(spark: SparkSession, data_dir: str, as_of: datetime = DECOMPOSITION_RUN) -> DataFrame:
@@ -74,9 +73,8 @@ def decomposition_daily_runs(
 ) -> DataFrame:
     """Backfill the seasonality verdicts of the last daily runs, and return them as a history."""
     output = output or work_folder(spark, "decomposition")
-    readings = read_metrics_parquet(spark, data_dir, VM_CPU_AND_PODS)
     for days_ago in reversed(range(days)):
-        run_seasonality(readings, output, as_of - days_ago * ONE_DAY, VM_CPU_AND_PODS)
+        run_seasonality(spark, MetricSource(data_dir), output, as_of - days_ago * ONE_DAY, scope=VM_CPU_AND_PODS)
     return seasonality_history(spark, output).drop("run_id")
 
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetcast.catalog import METRICS, Family, Scope, by_family, metric_scope
+from fleetcast.catalog import METRICS, TIME_COLUMN, Family, Scope, by_family
 from fleetcast.operators.readings import union_metric_families
+from fleetcast.operators.series import regularize, resample_families
+from fleetcast.session import concurrently
 from fleetcast.sources.files import CSV_OPTIONS, read_file
 
 
@@ -28,25 +31,37 @@ class MetricSource:
         name = family.file_name if self.file_format == "csv" else f"{family.table}.parquet"
         return f"{self.location}/{name}"
 
-    def read_family(self, spark: SparkSession, family: Family) -> DataFrame:
-        """One family's wide table, typed by its declared schema."""
-        return read_file(spark, self.path(family), family.schema, self.file_format, **self.options)
+    def read_families(self, spark: SparkSession, scope: Scope = METRICS) -> dict[Family, DataFrame]:
+        """The wide tables that hold the scope, typed by their declared schemas. No other is opened."""
+
+        def read(family: Family) -> tuple[Family, DataFrame]:
+            return family, read_file(spark, self.path(family), family.schema, self.file_format, **self.options)
+
+        return dict(concurrently(spark, read, by_family(scope)))
 
     def read(self, spark: SparkSession, scope: Scope = METRICS) -> DataFrame:
-        """The long table of all metrics in scope. Families outside it are not opened."""
-        metrics = metric_scope(scope)
-        tables = {family: self.read_family(spark, family) for family in by_family(metrics)}
-        return union_metric_families(tables, metrics)
+        """The long table of the raw readings in scope."""
+        return union_metric_families(self.read_families(spark, scope), scope)
+
+    def read_buckets(self, spark: SparkSession, scope: Scope = METRICS, during: Column | None = None) -> DataFrame:
+        """The 5-minute means of the readings in scope. ``during``, a condition on ``ts``, reaches the scan."""
+        tables = self.read_families(spark, scope)
+        if during is not None:
+            tables = {key: wide.withColumn("ts", F.col(TIME_COLUMN)).where(during) for key, wide in tables.items()}
+        return resample_families(tables, scope)
+
+    def read_series(self, spark: SparkSession, scope: Scope = METRICS, during: Column | None = None) -> DataFrame:
+        """Those means as gapless indexed series, ready for the models."""
+        return regularize(self.read_buckets(spark, scope, during))
 
     def stream(self, spark: SparkSession, scope: Scope = METRICS) -> DataFrame:
-        """The same long table, as a stream of the files that arrive in each family's folder."""
-        metrics = metric_scope(scope)
+        """The long table of readings, as a stream of the files that arrive in each family's folder."""
         options = {**(CSV_OPTIONS if self.file_format == "csv" else {}), **self.options}
         streams = {
             family: spark.readStream.load(self.path(family), self.file_format, family.schema, **options)
-            for family in by_family(metrics)
+            for family in by_family(scope)
         }
-        return union_metric_families(streams, metrics)
+        return union_metric_families(streams, scope)
 
 
 def read_metrics_csv(spark: SparkSession, location: str, scope: Scope = METRICS, **options: str) -> DataFrame:
