@@ -64,6 +64,14 @@ def resample_families(tables: Mapping[Family, DataFrame], scope: Scope, step: ti
     return measured(reduce(DataFrame.unionByName, parts)).select(*SERIES_KEY, "ts", "value", "readings")
 
 
+def spread(frame: DataFrame, keys: Keys) -> DataFrame:
+    """Partition by series for work that is heavy for its size, such as filling gaps or fitting models.
+
+    The count is spelled out because adaptive execution sizes tasks by bytes, and would leave cores idle.
+    """
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def regularize(buckets: DataFrame, step: timedelta = STEP) -> DataFrame:
     """Indexed series from resampled buckets, with empty buckets interpolated and marked ``is_filled``.
 
@@ -72,7 +80,8 @@ def regularize(buckets: DataFrame, step: timedelta = STEP) -> DataFrame:
     """
     ordered, series = in_order(SERIES_KEY, "bucket"), whole(SERIES_KEY, "bucket")
     bucket, first, offset, value = (F.col(name) for name in ("bucket", "first", "offset", "value"))
-    segments = buckets.select(*SERIES_KEY, bucket_number(F.col("ts"), step).alias("bucket"), value).withColumns(
+    numbered = buckets.select(*SERIES_KEY, bucket_number(F.col("ts"), step).alias("bucket"), value)
+    segments = spread(numbered, SERIES_KEY).withColumns(
         {
             "first": F.min(bucket).over(series),
             "last": F.max(bucket).over(series),
