@@ -48,4 +48,4 @@ def read_algorithm_registry(spark: SparkSession, location: str, **options: str)
         return read_file(spark, location, schema, file_format, **options)
     table = spark.read.format("jdbc").options(url=location, dbtable=REGISTRY_TABLE).options(**options).load()
     require_columns(table.columns, schema, "the registry table")
-    return table.select(F.col(field.name).cast(field.dataType).alias(field.name) for field in schema)
+    return table.select([F.col(field.name).cast(field.dataType).alias(field.name) for field in schema])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetcast.catalog import Family
 from fleetcast.functions.timegrid import STEP
 from fleetcast.operators.series import to_series
 from fleetcast.schemas import SERIES
@@ -40,6 +42,15 @@ def series_of(spark: SparkSession, hosts: Mapping[str, Sequence], pair: str = "v
     return to_series(readings_of(spark, hosts, pair))
 
 
+def write_family_csv(folder: Path, family: Family, hosts: Mapping[str, Sequence]) -> None:
+    """The same readings as a family's CSV export, with equal values for all its metrics."""
+    lines = [",".join(family.schema.names)]
+    for host, values in hosts.items():
+        lines += [f"{START + i * STEP},{host}" + f",{value}" * len(family.metrics) for i, value in enumerate(values)]
+    (folder / family.file_name).mkdir(exist_ok=True)
+    (folder / family.file_name / "export.csv").write_text("\n".join(lines))
+
+
 def fetch(result: DataFrame, *order: str) -> pd.DataFrame:
     rows = result.toArrow().to_pandas()
     return rows.sort_values(list(order), ignore_index=True) if order else rows
