@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STEP = timedelta(minutes=5)
+HOUR = timedelta(hours=1)
 STEPS_PER_HOUR = 12
 STEPS_PER_DAY = 288
 STEPS_PER_WEEK = 2016

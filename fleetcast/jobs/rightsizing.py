@@ -12,7 +12,7 @@ from fleetcast.operators.lags import LAGS
 from fleetcast.operators.outlook import forecast_peak
 from fleetcast.operators.series import HOLDOUT, holdout_split, training_part
 from fleetcast.operators.sizing import InstanceSpec, recommend_specs, size_to_peak
-from fleetcast.operators.trace import trace_series
+from fleetcast.operators.trace import prepare_tail, resource_series, tail_as_one_host, trace_series
 from fleetcast.schemas import BOOLEAN, DOUBLE, HOST, HOST_KEY, INT, TRACE_KEY, struct
 from fleetcast.sources.inputs import read_instance_specs, read_usage_trace
 from fleetcast.sources.results import sizing_table, write_sizing
@@ -49,7 +49,7 @@ def size_single_instance(
     trace: DataFrame, spec: InstanceSpec = InstanceSpec(), lags: int = LAGS, holdout: int = HOLDOUT
 ) -> DataFrame:
     """Size one instance for the workload at the end of a trace, whichever hosts that came from."""
-    series = trace_series(trace.withColumns({name: F.lit("all") for name in HOST_KEY}))
+    series = resource_series(prepare_tail(tail_as_one_host(trace)))
     is_training = F.col("split_name") == "train"
     splits = (
         holdout_split(series, holdout)

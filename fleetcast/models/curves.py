@@ -87,27 +87,25 @@ def fit_curve_before_blocks(
     """For each ``block`` of consecutive points, the fit to all points of earlier blocks.
 
     The sums of a straight-trend curve add up over blocks, so all these fits together read each point once.
-    ``block_points`` is the block's own length. The fits carry no deviation.
+    ``actuals`` holds the block's own values in order, so keep blocks short. The fits carry no deviation.
     """
     if curve.changepoints:
         raise ValueError("knots move with the series' length, so their sums cannot be accumulated")
     products = _products(curve)
     blocks = series.groupBy(*keys, "block").agg(
         F.min("position").alias("points"),
-        F.count("*").alias("block_points"),
-        F.max_by("value", "position").alias("last_value"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
+        F.sort_array(F.collect_list(F.struct("position", "value")))["value"].alias("actuals"),
         *(F.expr(f"sum({product})").alias(f"sum{i}") for i, product in enumerate(products)),
     )
     earlier = so_far(keys, "block", ahead=-1)
+    low, high = F.min(F.array_min("actuals")).over(earlier), F.max(F.array_max("actuals")).over(earlier)
     sums = blocks.select(
         *keys,
         "block",
-        "block_points",
+        "actuals",
         "points",
-        F.last("last_value").over(earlier).alias("last_value"),
-        (F.max("high").over(earlier) - F.min("low").over(earlier)).alias("value_range"),
+        F.last(F.element_at("actuals", -1)).over(earlier).alias("last_value"),
+        (high - low).alias("value_range"),
         F.array(*(F.sum(f"sum{i}").over(earlier) for i in range(len(products)))).alias("sums"),
         F.lit(0.0).alias("variance"),
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions.matrices import matrix_udf
 from fleetcast.functions.timegrid import STEPS_PER_DAY, STEPS_PER_WEEK, bucket_number
+from fleetcast.operators.partitioning import never_broadcast
 from fleetcast.operators.periods import WEEK
 from fleetcast.operators.series import at_least
 from fleetcast.schemas import SERIES_KEY
@@ -40,7 +41,7 @@ def decompose_day_and_week(series: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("slot", *statistics))).alias("slots"))
         .select(*SERIES_KEY, solve(*(f"slots.{name}" for name in statistics)).alias("fit"))
     )
-    parts = slotted.join(fits, list(SERIES_KEY)).select(
+    parts = slotted.join(never_broadcast(fits), list(SERIES_KEY)).select(
         *SERIES_KEY,
         "ts",
         "value",

@@ -1,4 +1,4 @@
-"""What the daily decomposition says about a host: busy hours, anomalies, growth and its next day."""
+"""What shows once the daily cycle is set apart: busy hours, anomalies, shifts, growth and the next day."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions.numeric import TOLERANCE
 from fleetcast.functions.timegrid import STEPS_PER_DAY, add_steps
+from fleetcast.functions.windows import in_order, run_number, so_far
 from fleetcast.operators.decomposition import decompose, seasonal_profile, with_trend
 from fleetcast.operators.periods import DAY
 from fleetcast.operators.series import at_least
@@ -14,6 +15,8 @@ from fleetcast.schemas import PAIR_KEY, SERIES_KEY
 
 # Five days leave two whole days of trend and residuals.
 MIN_POINTS_FOR_TREND = 5 * STEPS_PER_DAY
+# In percentage points.
+MIN_LEVEL_SHIFT = 10.0
 
 
 def busy_hours(series: DataFrame) -> DataFrame:
@@ -55,6 +58,32 @@ def residual_anomalies(series: DataFrame, max_score: float = 3.0) -> DataFrame:
     )
 
 
+def level_shifts(series: DataFrame, min_shift: float = MIN_LEVEL_SHIFT) -> DataFrame:
+    """The moments from which a series ran a whole day at least ``min_shift`` above or below the day before.
+
+    Comparing whole days cancels the daily season. A step shows for hours around it, and is reported once,
+    where the two days differ most.
+    """
+    ordered, total, shift = in_order(SERIES_KEY), F.col("total"), F.col("shift")
+    earlier = total - F.col("value")
+    levels = {
+        "level_before": (earlier - F.lag(earlier, STEPS_PER_DAY).over(ordered)) / STEPS_PER_DAY,
+        "level_after": (F.lead(total, STEPS_PER_DAY - 1).over(ordered) - earlier) / STEPS_PER_DAY,
+    }
+    clearest = F.min_by(F.struct("ts", *levels, shift), F.struct(-F.round(F.abs(shift), 6), "position"))
+    return (
+        at_least(series, 2 * STEPS_PER_DAY)
+        .withColumn("total", F.sum("value").over(so_far(SERIES_KEY)))
+        .withColumns(levels)
+        .withColumn("shift", F.col("level_after") - F.col("level_before"))
+        .where(F.abs(shift) >= min_shift - TOLERANCE)
+        .withColumn("run", run_number(SERIES_KEY, "position"))
+        .groupBy(*SERIES_KEY, "run")
+        .agg(clearest.alias("clearest"))
+        .select(*SERIES_KEY, "clearest.*")
+    )
+
+
 def fastest_growing(series: DataFrame, places: int = 10) -> DataFrame:
     """For each provider and metric, the hosts whose trend rises most per day.
 

@@ -21,17 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.catalog import Family, Scope, by_family
-from fleetcast.functions.timegrid import (
-    STEP,
-    STEPS_PER_DAY,
-    STEPS_PER_HOUR,
-    add_steps,
-    bucket_number,
-    bucket_start,
-    bucket_time,
-    steps_between,
-)
+from fleetcast.functions.timegrid import STEP, STEPS_PER_DAY, bucket_number, bucket_start, bucket_time
 from fleetcast.functions.windows import Keys, in_order, whole
+from fleetcast.operators.partitioning import spread
 from fleetcast.operators.readings import measured, select_metrics, unpivot_metrics
 from fleetcast.schemas import SERIES_KEY
 
@@ -64,14 +56,6 @@ def resample_families(tables: Mapping[Family, DataFrame], scope: Scope, step: ti
     return measured(reduce(DataFrame.unionByName, parts)).select(*SERIES_KEY, "ts", "value", "readings")
 
 
-def spread(frame: DataFrame, keys: Keys) -> DataFrame:
-    """Partition by series for work that is heavy for its size, such as filling gaps or fitting models.
-
-    The count is spelled out because adaptive execution sizes tasks by bytes, and would leave cores idle.
-    """
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def regularize(buckets: DataFrame, step: timedelta = STEP) -> DataFrame:
     """Indexed series from resampled buckets, with empty buckets interpolated and marked ``is_filled``.
 
@@ -109,20 +93,6 @@ def at_least(series: DataFrame, points: int) -> DataFrame:
     return series.where(F.col("points") >= points)
 
 
-def find_gaps(buckets: DataFrame, min_buckets: int = STEPS_PER_HOUR, step: timedelta = STEP) -> DataFrame:
-    """Runs of at least ``min_buckets`` empty buckets inside a series, with the values on both sides."""
-    ordered = in_order(SERIES_KEY, "ts")
-    gap_end = F.lead("ts").over(ordered)
-    return buckets.select(
-        *SERIES_KEY,
-        add_steps(F.col("ts"), 1, step).alias("gap_start"),
-        gap_end.alias("gap_end"),
-        (steps_between(F.col("ts"), gap_end, step) - 1).alias("empty_buckets"),
-        F.col("value").alias("value_before"),
-        F.lead("value").over(ordered).alias("value_after"),
-    ).where(F.col("empty_buckets") >= min_buckets)
-
-
 def holdout_split(series: DataFrame, holdout: int = HOLDOUT) -> DataFrame:
     """Add ``split_name``: 'val' for the last ``holdout`` points of a series and 'train' for the others."""
     is_training = F.col("position") < F.col("points") - holdout

@@ -5,19 +5,23 @@ Specs grow with the fleet, so they are joined by host and never broadcast by for
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.functions.capacity import cpu_capacity, required_capacity
-from fleetcast.functions.numeric import finite
+from fleetcast.functions.numeric import TOLERANCE, finite
+from fleetcast.functions.timegrid import HOUR, add_steps, bucket_number, bucket_start
+from fleetcast.functions.windows import run_number
 from fleetcast.operators.census import PERCENTILE_ACCURACY
 from fleetcast.operators.trace import observed_usage
 from fleetcast.schemas import HOST_KEY, PAIR_KEY, TRACE_KEY
 
 # Each resource and the column of a recommended spec that holds its capacity.
 SPEC_COLUMNS = {"cpu": "cpu_res", "memory": "memory", "network": "network"}
+HEADROOMS_PCT = (0, 5, 10, 20, 30, 50, 100)
 
 
 @dataclass(frozen=True)
@@ -117,3 +121,43 @@ def demand_curve(forecast: DataFrame) -> DataFrame:
             F.sum(required_capacity(F.col("predict_value"), F.col("capacity"))).alias("demand"),
         )
     )
+
+
+def weigh_headroom(sizing: DataFrame, margins_pct: Sequence[int] = HEADROOMS_PCT) -> DataFrame:
+    """For each margin on top of the predicted peak: the capacity it takes, and the hosts it still leaves short.
+
+    ``sizing`` also has ``actual_peak_pct``, the peak that really came.
+    """
+    allowed_pct = F.col("peak_pct") * (1 + F.col("headroom_pct") / 100)
+    return (
+        sizing.where(F.col("capacity").isNotNull())
+        .withColumn("headroom_pct", F.explode(F.lit(list(margins_pct))))
+        .groupBy("provider", "resource", "headroom_pct")
+        .agg(
+            F.count("*").alias("hosts"),
+            F.count_if(F.col("actual_peak_pct") - allowed_pct > TOLERANCE).alias("hosts_short"),
+            F.sum("capacity").alias("capacity"),
+            F.sum(required_capacity(allowed_pct, F.col("capacity"))).alias("required"),
+        )
+    )
+
+
+def schedule_vcpus(cpu_forecast: DataFrame, specs: DataFrame) -> DataFrame:
+    """The whole vCPUs, at least one, that cover each host's upper CPU bound, in stretches of whole hours.
+
+    A forecast without bounds counts with its value. Hosts whose number of vCPUs is unknown drop.
+    """
+    hourly = (
+        cpu_forecast.withColumn("start_ts", bucket_start(F.col("timestamp"), HOUR))
+        .groupBy(*HOST_KEY, "start_ts")
+        .agg(F.max(F.coalesce("predict_max", "predict_value")).alias("usage_pct"))
+    )
+    needed = F.greatest(F.ceil(required_capacity(F.col("usage_pct"), F.col("vcpu")) - TOLERANCE), F.lit(1))
+    return (
+        hourly.join(specs.where(F.col("vcpu").isNotNull()), list(HOST_KEY))
+        .withColumns({"vcpu_needed": needed, "hour": bucket_number(F.col("start_ts"), HOUR)})
+        .withColumn("run", run_number([*HOST_KEY, "vcpu_needed"], "hour"))
+        .groupBy(*HOST_KEY, "vcpu", "vcpu_needed", "run")
+        .agg(F.min("start_ts").alias("start_ts"), add_steps(F.max("start_ts"), 1, HOUR).alias("end_ts"))
+        .select(*HOST_KEY, "start_ts", "end_ts", "vcpu", "vcpu_needed")
+    )

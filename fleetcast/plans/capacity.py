@@ -11,9 +11,11 @@ from fleetcast.functions.timegrid import STEPS_PER_DAY, moment, steps_between
 from fleetcast.jobs.rightsizing import resize_specs, run_rightsizing, size_single_instance
 from fleetcast.models.base import with_steps, with_timestamp
 from fleetcast.models.curves import HARMONIC, fit_curve, forecast_harmonic, project_curve
+from fleetcast.models.evaluation import against_holdout, peak_shortfall
 from fleetcast.models.first_order import forecast_first_order
 from fleetcast.operators import sizing
 from fleetcast.operators.outlook import forecast_peak
+from fleetcast.operators.trace import trace_series
 from fleetcast.plans.dataset import (
     CPU,
     CPU_AND_MEMORY,
@@ -24,7 +26,7 @@ from fleetcast.plans.dataset import (
     table_path,
     usage_trace,
 )
-from fleetcast.schemas import HOST_KEY
+from fleetcast.schemas import HOST_KEY, TRACE_KEY
 from fleetcast.session import work_folder
 
 
@@ -52,6 +54,19 @@ def fleet_demand_forecast(spark: SparkSession, data_dir: str, as_of: datetime =
     return sizing.demand_curve(with_timestamp(project_curve(steps, HARMONIC)))
 
 
+def scaling_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vCPUs each host needs through the hours of its next day, for platforms that resize on a timer."""
+    forecast = with_timestamp(forecast_harmonic(full_series(spark, data_dir, CPU)))
+    return sizing.schedule_vcpus(forecast, instance_specs(spark, data_dir))
+
+
+def headroom_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each safety margin on the predicted peak would have cost, and how many hosts it left too small."""
+    series = trace_series(usage_trace(spark, data_dir))
+    peaks = peak_shortfall(against_holdout(series, forecast_harmonic, TRACE_KEY), TRACE_KEY)
+    return sizing.weigh_headroom(sizing.attach_capacity(peaks, instance_specs(spark, data_dir)))
+
+
 def percentile_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host sized to about the 95th percentile of its usage, as a check on sizing by a single peak."""
     return sizing.size_to_percentile(usage_trace(spark, data_dir), instance_specs(spark, data_dir))

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.operators import series, trace
+from fleetcast.operators import outages, series, trace
 from fleetcast.operators.lags import lag_summary
 from fleetcast.plans.dataset import TRACE_END, full_series, usage_trace
 from fleetcast.schemas import HOST_KEY, SERIES, TRACE_KEY
@@ -26,12 +26,17 @@ def regular_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages of an hour or more, during which the models see only interpolated values."""
-    return series.find_gaps(resample_series(spark, data_dir))
+    return outages.find_gaps(resample_series(spark, data_dir))
+
+
+def outage_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a metric's hosts were in such an outage at the same time, and how many were reporting."""
+    return outages.outage_timeline(resample_series(spark, data_dir))
 
 
 def prepare_trace(spark: SparkSession, data_dir: str, as_of: datetime = TRACE_END) -> DataFrame:
     """Each host's newest trace rows, filled, timed a minute apart up to ``as_of``, with network use."""
-    prepared = trace.prepare_trace(usage_trace(spark, data_dir), as_of)
+    prepared = trace.prepare_tail(trace.tail_rows(usage_trace(spark, data_dir)), as_of)
     return prepared.select("seq", *HOST_KEY, "ts", *trace.USAGE_COLUMNS, "net")
 
 

@@ -98,6 +98,11 @@ def residual_anomalies(spark: SparkSession, data_dir: str, as_of: datetime = DEC
     return seasonal_insights.residual_anomalies(recent_series(spark, data_dir, as_of))
 
 
+def level_shifts(spark: SparkSession, data_dir: str, as_of: datetime = DECOMPOSITION_RUN) -> DataFrame:
+    """When a host's daily mean jumped by ten percentage points, which makes its older history misleading."""
+    return seasonal_insights.level_shifts(recent_series(spark, data_dir, as_of, PERCENTAGES))
+
+
 def fastest_growing_hosts(spark: SparkSession, data_dir: str, as_of: datetime = DECOMPOSITION_RUN) -> DataFrame:
     """The ten hosts per provider and percentage metric whose trend grows fastest."""
     return seasonal_insights.fastest_growing(recent_series(spark, data_dir, as_of, PERCENTAGES))
