@@ -35,6 +35,9 @@ SLOPE_CHANGE_PRIOR = 0.05
 NOTABLE_SLOPE_CHANGE = 0.01
 
 _REWEIGHTINGS = 40
+# These keep the penalties positive for a perfect fit, and finite for a change that has shrunk to nothing.
+_LEAST_NOISE = 1e-6
+_LEAST_CHANGE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -180,39 +183,45 @@ def _solve(
     curve: Curve,
     horizon: int,
 ) -> dict[str, np.ndarray]:
-    """Solve the normal equations, with time scaled to the series' length and values to its range."""
+    """Fit and continue the curves. Time is scaled to a series' length, and values to its mean and range."""
     n, unit = points[:, None], np.maximum(value_range, TOLERANCE)[:, None]
+    # The constant counts as a wave of frequency zero.
     periods, frequencies, phases = np.array([(0, 0, 0), *curve.waves]).T
-    first_ramp = len(periods)
-    gram = _mean_products(n, knots, frequencies, phases)
-    mean = sums[:, :1] / n
-    moments = np.hstack([sums[:, :first_ramp], sums[:, first_ramp:] / n]) / n
-    moments = (moments - mean * gram[:, 0]) / unit
-
-    # A season with too few cycles is cut out of the equations, which leaves its coefficients at zero.
-    in_use = np.hstack([n >= SEASON_CYCLES * periods, np.ones_like(knots, dtype=bool)])
-    gram, moments = gram * in_use[:, None] * in_use[:, :, None], moments * in_use
-    penalty = 1.0 - in_use
-
-    # Ridge fits whose penalties follow the last fit converge on the Laplace prior's (Figueiredo, 2003).
+    wave_sums, ramp_sums = np.hsplit(sums, [len(periods)])
+    gram, mean = _mean_products(n, knots, frequencies, phases), sums[:, :1] / n
+    moments = (np.hstack([wave_sums, ramp_sums / n]) / n - mean * gram[:, 0]) / unit
     total = variance[:, None] / unit**2
-    error, changes = total, np.ones_like(knots[:, 1:])
-    for _ in range(_REWEIGHTINGS if curve.changepoints else 1):
-        penalty[:, first_ramp + 1 :] = np.maximum(error, 1e-6) / (n * SLOPE_CHANGE_PRIOR * (changes + 1e-9))
-        fit = np.linalg.solve(gram + penalty[:, None] * np.eye(gram.shape[1]), moments[:, :, None])[:, :, 0]
-        error = total - np.vecdot(fit, moments + penalty * fit)[:, None]
-        changes = np.abs(fit[:, first_ramp + 1 :])
 
+    in_use = np.hstack([n >= SEASON_CYCLES * periods, np.ones_like(knots, dtype=bool)])
+    fit, error = _penalised_fit(gram, moments, total, n, in_use, curve.changepoints)
     # What is left of a perfect fit is the rounding of the sums, which the square root would magnify.
-    rounding = 1e-13 * np.sqrt(total * (total + (mean / unit) ** 2))
-    bends, ahead = fit[:, first_ramp:] * unit / n, np.arange(horizon)
+    error[error <= 1e-13 * np.sqrt(total * (total + (mean / unit) ** 2))] = 0
+
+    waves, ramps = np.hsplit(fit * unit, [len(periods)])
+    bends, ahead = ramps / n, np.arange(horizon)
     trend = mean + np.vecdot(bends, n - knots)[:, None] + bends.sum(axis=1, keepdims=True) * ahead
-    at_end = fit[:, :first_ramp] * unit * np.exp(1j * (frequencies * n - phases))
-    return {
-        "path": trend + (at_end @ np.exp(1j * np.outer(frequencies, ahead))).real,
-        "bends": bends,
-        "deviation": (np.sqrt(np.where(error > rounding, error, 0)) * unit)[:, 0],
-    }
+    season = (waves * np.exp(1j * (frequencies * n - phases))) @ np.exp(1j * np.outer(frequencies, ahead))
+    return {"path": trend + season.real, "bends": bends, "deviation": (np.sqrt(error) * unit)[:, 0]}
+
+
+def _penalised_fit(
+    gram: np.ndarray, moments: np.ndarray, total: np.ndarray, points: np.ndarray, in_use: np.ndarray, changepoints: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Coefficients and mean squared residual, with a Laplace prior on the last ``changepoints`` regressors.
+
+    Ridge fits whose penalties follow the previous fit converge on that estimate (Figueiredo, 2003).
+    Regressors that are not in use are cut out of the equations, which leaves their coefficients at zero.
+    """
+    gram, moments = gram * in_use[:, None] * in_use[:, :, None], moments * in_use
+    size, penalty = gram.shape[1], 1.0 - in_use
+    changes = np.s_[:, size - changepoints :]
+    fit, error = np.ones_like(moments), total
+    for _ in range(_REWEIGHTINGS if changepoints else 1):
+        noise = np.maximum(error, _LEAST_NOISE)
+        penalty[changes] = noise / (points * SLOPE_CHANGE_PRIOR * (np.abs(fit[changes]) + _LEAST_CHANGE))
+        fit = np.linalg.solve(gram + penalty[:, None] * np.eye(size), moments[:, :, None])[:, :, 0]
+        error = total - np.vecdot(fit, moments + penalty * fit)[:, None]
+    return fit, error
 
 
 def _mean_products(n: np.ndarray, knots: np.ndarray, frequencies: np.ndarray, phases: np.ndarray) -> np.ndarray:

@@ -28,7 +28,7 @@ _FEATURES = ["step", "profile", "day_ago", "week_ago", "last_value", "hour_surpr
 
 def forecast_pooled(series: DataFrame, trees: int = 8, depth: int = 5, seed: int = 0) -> DataFrame:
     """``step`` and ``predict_value`` for the next 288 points of each trace series of three days or more."""
-    examples = materialize(pooled_examples(at_least(series, MIN_HISTORY)))
+    examples = materialize(pooled_examples(at_least(series, MIN_HISTORY)), "resource", "is_future")
     resources = sorted(name for (name,) in examples.select("resource").distinct().collect())
     assembled = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
 
@@ -50,25 +50,17 @@ def pooled_examples(series: DataFrame) -> DataFrame:
     ``profile`` is the mean of the same time on earlier days. The label and the other features are distances
     from it, which is what lets hosts at different levels share their trees.
     """
-    position, points, value, profile = (F.col(name) for name in ("position", "points", "value", "profile"))
-    appended = F.sequence(F.lit(0), F.when(position == points - 1, STEPS_PER_DAY).otherwise(0))
-    extended = series.withColumn("ahead", F.explode(appended)).select(
-        *TRACE_KEY,
-        (position + F.col("ahead")).alias("position"),
-        (F.pmod(position + F.col("ahead") - points, STEPS_PER_DAY) + 1).cast("int").alias("step"),
-        F.when(F.col("ahead") == 0, value).alias("value"),
-    )
-
+    value, profile = F.col("value"), F.col("profile")
     ordered = in_order(TRACE_KEY)
     earlier_days = [F.lag("value", day * STEPS_PER_DAY).over(ordered) for day in range(1, _PROFILE_DAYS + 1)]
-    profiled = extended.withColumns(
+    profiled = _with_next_day(series).withColumns(
         {
             "profile": _mean_of_present(earlier_days),
             "day_ago": earlier_days[0],
             "week_ago": F.lag("value", STEPS_PER_WEEK).over(ordered),
             "last_value": F.lag("value").over(ordered),
         }
-    ).withColumn("surprises", F.sum(value - profile).over(so_far(TRACE_KEY, ahead=-1)))
+    )
 
     def mean_surprise(rows: int) -> Column:
         total = F.col("surprises") - F.coalesce(F.lag("surprises", rows).over(ordered), F.lit(0.0))
@@ -78,9 +70,8 @@ def pooled_examples(series: DataFrame) -> DataFrame:
         return F.last(F.when(F.col("step") == 1, F.col(name)), ignorenulls=True).over(so_far(TRACE_KEY))
 
     return (
-        profiled.withColumns(
-            {"hour_surprise": mean_surprise(STEPS_PER_HOUR), "day_surprise": mean_surprise(STEPS_PER_DAY)}
-        )
+        profiled.withColumn("surprises", F.sum(value - profile).over(so_far(TRACE_KEY, ahead=-1)))
+        .withColumns({"hour_surprise": mean_surprise(STEPS_PER_HOUR), "day_surprise": mean_surprise(STEPS_PER_DAY)})
         .withColumns({name: at_origin(name) for name in ("last_value", "hour_surprise", "day_surprise")})
         .where(profile.isNotNull())
         .withColumns({name: F.coalesce(name, profile) - profile for name in ("day_ago", "week_ago", "last_value")})
@@ -88,6 +79,18 @@ def pooled_examples(series: DataFrame) -> DataFrame:
     )
 
 
+def _with_next_day(series: DataFrame) -> DataFrame:
+    """Append 288 rows without a value to each series, and give every row its ``step`` within its day."""
+    position, points, ahead = F.col("position"), F.col("points"), F.col("ahead")
+    appended = F.sequence(F.lit(0), F.when(position == points - 1, STEPS_PER_DAY).otherwise(0))
+    return series.withColumn("ahead", F.explode(appended)).select(
+        *TRACE_KEY,
+        (position + ahead).alias("position"),
+        (F.pmod(position + ahead - points, STEPS_PER_DAY) + 1).cast("int").alias("step"),
+        F.when(ahead == 0, F.col("value")).alias("value"),
+    )
+
+
 def _mean_of_present(values: list[Column]) -> Column:
     total = sum(F.coalesce(value, F.lit(0.0)) for value in values)
     return F.try_divide(total, sum(value.isNotNull().cast("int") for value in values))

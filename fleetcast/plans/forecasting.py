@@ -5,10 +5,8 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetcast.catalog import METRICS
-from fleetcast.functions.timegrid import moment
 from fleetcast.jobs.forecast import forecast_with_saved_models, publish_first_order, run_forecast, train_models
 from fleetcast.models import arima, autoreg, curves, stationarity
 from fleetcast.models.base import format_forecast

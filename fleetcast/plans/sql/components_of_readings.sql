@@ -16,7 +16,8 @@ trends AS (
 ),
 seasons AS (
     SELECT provider, host_id, metric, period, t % p AS phase,
-           avg(value - trend) - avg(avg(value - trend)) OVER (PARTITION BY provider, host_id, metric, period) AS seasonal
+           avg(value - trend) - avg(avg(value - trend)) OVER (PARTITION BY provider, host_id, metric, period)
+               AS seasonal
     FROM trends
     GROUP BY 1, 2, 3, 4, 5
 )

@@ -1,6 +1,7 @@
 WITH readings AS (SELECT * FROM {recent_readings} WHERE provider = 'vm'),
 tasks AS (
-    SELECT unnest(['diskio-write', 'diskio-read', 'network-in', 'network-out', 'filesystem', 'cpu', 'memory']) AS metric,
+    SELECT unnest(['diskio-write', 'diskio-read', 'network-in', 'network-out', 'filesystem', 'cpu', 'memory'])
+               AS metric,
            unnest([1, 2, 3, 4, 5, 6, 7]) AS task_no
 )
 SELECT metric, task_no, 'success' AS status, if(task_no <= 3, 1, 2) AS attempt, count(n) AS hosts,

@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT *, epoch(arrived_at - ts) AS delay, ts::DATE + (ts::TIME > TIME '17:00:00')::INT + TIME '17:00:00' AS next_run
+    SELECT *, epoch(arrived_at - ts) AS delay,
+           ts::DATE + (ts::TIME > TIME '17:00:00')::INT + TIME '17:00:00' AS next_run
     FROM {file_lines} SEMI JOIN {file_columns} USING (file_name)
     WHERE verdict = 'good'
 )

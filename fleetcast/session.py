@@ -52,10 +52,12 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, where it outlives the loss of any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute a frame once into a table in the shared folder, where it outlives the loss of any executor."""
+    spark = frame.sparkSession
+    location = work_folder(spark, "intermediate")
+    frame.write.parquet(location, partitionBy=list(partition_by))
+    return spark.read.schema(frame.schema).parquet(location).select(*frame.columns)
 
 
 @contextmanager

@@ -33,6 +33,7 @@ def build(sample: Path, target: Path) -> None:
         for family in FAMILIES
         if family.name in ("cpu", "filesystem", "pod")
     }
+    additions["vm_network"] = [(ts, host, value, value / 3) for ts, host, value in _byte_counts()]
     additions |= {"metric_files": _files(), "usage_trace": _trace(), "instance_specs": _specs()}
     for name in {"algorithm_registry", *additions, *(family.table for family in FAMILIES)}:
         table = pq.read_table(sample / f"{name}.parquet")
@@ -40,13 +41,26 @@ def build(sample: Path, target: Path) -> None:
         pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)]), target / f"{name}.parquet")
 
 
-def _readings() -> list[tuple]:
-    rng = np.random.default_rng(7)
+def host(name: str, values, end: pd.Timestamp = END, every: int = 1) -> list[tuple]:
+    times = pd.date_range(end=end, periods=len(values), freq=every * STEP)
+    return [(ts, name, value) for ts, value in zip(times, values)]
 
-    def host(name: str, values, end: pd.Timestamp = END, every: int = 1) -> list[tuple]:
-        times = pd.date_range(end=end, periods=len(values), freq=every * STEP)
-        return [(ts, name, value) for ts, value in zip(times, values)]
 
+def _byte_counts() -> list[tuple]:
+    """Series that are hard on floating point: large, almost constant, or almost all interpolation."""
+    rng = np.random.default_rng(6)
+    rows = 3 * host("flat", [1234567.89] * 1500)
+    rows += host("straight", [1.1e6, 9.7e6], every=7000)
+    rows += host("offset", 1e7 + line_and_sine(1500) + rng.normal(0, 1, 1500))
+    rows += host("spikes", 3e6 * (rng.uniform(size=1500) < 0.004))
+    rows += host("step", [0.0] * 777 + [5e6] * 723)
+    rows += host("daily", rng.uniform(1e6, 2e6, 25), every=288)
+    rows += host("stray", [4e6], end=END - pd.Timedelta(days=200)) + host("stray", rng.normal(1e6, 1e4, 30))
+    return rows
+
+
+def _readings() -> list[tuple]:
+    rng = np.random.default_rng(7)
     rows = [(None, "no-time", 5.0), (END, None, 5.0), (None, None, None)]
     for points in (1, 2, 47, 48, 100, 101, 287, 288, 335, 336, 575, 576, 863, 864, 865, 1151, 1152, 1439, 1440):
         rows += host(f"length-{points}", line_and_sine(points) + rng.normal(0, 1, points))
@@ -74,7 +88,8 @@ def _readings() -> list[tuple]:
 
 def _files() -> list[tuple]:
     header, at = "datetime,host_name,mean_cpu_usage", "2024-04-30 12:00:00"
-    numbers = ["12.", ".5", "+1e2", "-0", "0", "1e999", "1d", "0x10", " 1", "1 ", "NaN", "Infinity", "", ".", "1_0", "٣"]
+    numbers = ["12.", ".5", "+1e2", "-0", "0"]
+    numbers += ["1e999", "1d", "0x10", " 1", "1 ", "NaN", "Infinity", "", ".", "1_0", "٣"]
     times = ["2024-02-30 00:00:00", "2024-5-1 0:0:0", "2024-05-01T00:00:00", "2024-05-01 24:00:00"]
     times += ["2024-05-01 00:00:60", "0000-01-01 00:00:00", "2024-05-01 00:00:00.0", "2024-03-10 02:30:00"]
     texts = [

@@ -160,7 +160,8 @@ def test_rightsizing_never_sees_held_out_points(spark, tmp_path, output):
 def test_resizing_keeps_the_hosts_that_a_later_trace_lacks(spark, output):
     specs = frame(spark, INSTANCE_SPECS, [("vm", host, 2, 2.0, 16.0, 10.0) for host in "abc"])
     for host, used in (("a", 50.0), ("b", 25.0)):
-        stored = rightsizing.resize_specs(frame(spark, USAGE_TRACE, [(1, "vm", host, used, *[None] * 3)]), specs, output)
+        trace = frame(spark, USAGE_TRACE, [(1, "vm", host, used, None, None, None)])
+        stored = rightsizing.resize_specs(trace, specs, output)
     assert_same(
         stored.select("host_id", "cpu_res", "memory", "resized"),
         [("a", 2, 16, True), ("b", 1, 16, True), ("c", 4, 16, False)],

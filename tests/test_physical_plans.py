@@ -21,6 +21,7 @@ def plan_of(frame, capsys, mode="simple") -> str:
     [
         forecasting.forecast_additive,
         forecasting.forecast_autoreg,
+        forecasting.forecast_auto_arima,
         forecasting.differencing_order,
         forecasting.apply_per_series,
         seasonality.seasonal_strength,
@@ -59,7 +60,8 @@ def test_the_lookback_reaches_every_scan(spark, data_dir, capsys):
 def test_each_registered_model_scans_only_its_own_provider(spark, data_dir, capsys):
     choices = "VALUES (1, 'openstack', 'Y', 'Autoreg'), (2, 'k8s', 'Y', 'Prophet')"
     registry = spark.sql(choices).toDF("algo_id", "pvdr_id", "usg_at", "algorithm_nm")
-    assert plan_of(forecast_as_registered(dataset.full_series(spark, data_dir), registry), capsys).count("FileScan") == 6
+    forecast = forecast_as_registered(dataset.full_series(spark, data_dir), registry)
+    assert plan_of(forecast, capsys).count("FileScan") == 6
 
 
 def test_a_scope_prunes_the_partitions_of_a_stored_table(spark, data_dir, tmp_path, capsys):
