@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcast.functions.windows import Keys
 from fleetcast.models.base import HORIZON
 from fleetcast.models.boosted import Boosting, forecast_boosted
 from fleetcast.models.curves import forecast_harmonic
@@ -34,15 +35,14 @@ def run_rightsizing(
     """
     sizes = read_instance_specs(spark, specs, file_format)
     series = trace_series(read_usage_trace(spark, trace, file_format))
-    peaks = predicted_peaks(series.join(sizes, list(HOST_KEY), "left_semi"), lags, holdout)
-    write_sizing(size_to_peak(peaks, sizes), output)
+    write_sizing(size_to_peak(predicted_peaks(series, TRACE_KEY, lags, holdout), sizes), output)
     return sizing_table(output).read(spark)
 
 
-def predicted_peaks(series: DataFrame, lags: int = LAGS, holdout: int = HOLDOUT) -> DataFrame:
-    """``peak_pct``, the highest boosted-tree forecast of each trace series."""
-    forecast = forecast_boosted(training_part(series, holdout), TRACE_KEY, holdout or HORIZON, Boosting(lags))
-    return forecast_peak(forecast, TRACE_KEY)
+def predicted_peaks(series: DataFrame, keys: Keys, lags: int = LAGS, holdout: int = HOLDOUT) -> DataFrame:
+    """``peak_pct``, the highest boosted-tree forecast of each series."""
+    forecast = forecast_boosted(training_part(series, holdout), keys, holdout or HORIZON, Boosting(lags))
+    return forecast_peak(forecast, keys)
 
 
 def size_single_instance(
@@ -59,7 +59,7 @@ def size_single_instance(
             F.max(F.when(~is_training, F.col("value"))).alias("actual_peak_pct"),
         )
     )
-    sizing = size_to_peak(predicted_peaks(series, lags, holdout), spec)
+    sizing = size_to_peak(predicted_peaks(series, ["resource"], lags, holdout), spec)
     return splits.join(sizing, "resource").select(*splits.columns, "capacity", "peak_pct", "required")
 
 

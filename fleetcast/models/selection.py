@@ -6,8 +6,8 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from fleetcast.catalog import Metric, Scope, metric_scope
 from fleetcast.models.arima import forecast_auto_arima
 from fleetcast.models.autoreg import forecast_autoreg
 from fleetcast.models.base import HORIZON, format_forecast
@@ -25,17 +25,17 @@ REGISTRY_MODELS: dict[str, Model] = {
 }
 
 
-def forecast_as_registered(series: DataFrame, registry: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Forecast every series with its provider's model, in the layout of the forecast table.
+def forecast_as_registered(
+    read_series: Callable[[Scope], DataFrame], scope: Scope, registry: DataFrame, horizon: int = HORIZON
+) -> DataFrame:
+    """Forecast every series in scope with its provider's model, in the layout of the forecast table.
 
-    The choices, one row per provider, are collected first. Each model's branch of the plan then scans only
-    the tables of its own providers, and a model that nobody chose costs nothing.
+    The choices, one row per provider, are collected first. Each model's branch of the plan then reads only
+    its own part of the scope, and a model that nobody chose costs nothing.
     """
-    providers_of: dict[str, list[str]] = {}
-    for choice in resolve_models(registry).collect():
-        providers_of.setdefault(choice.model, []).append(choice.provider)
-    forecasts = [
-        format_forecast(REGISTRY_MODELS[name](series.where(F.col("provider").isin(providers)), SERIES_KEY, horizon))
-        for name, providers in providers_of.items()
-    ]
-    return reduce(DataFrame.unionByName, forecasts)
+    model_of = {choice.provider: choice.model for choice in resolve_models(registry).collect()}
+    scope_of: dict[str, list[Metric]] = {}
+    for metric in metric_scope(scope):
+        scope_of.setdefault(model_of[metric.provider], []).append(metric)
+    forecasts = [REGISTRY_MODELS[name](read_series(metrics), SERIES_KEY, horizon) for name, metrics in scope_of.items()]
+    return reduce(DataFrame.unionByName, map(format_forecast, forecasts))

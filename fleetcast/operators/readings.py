@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetcast.catalog import HOST_COLUMN, METRICS, TIME_COLUMN, Family, Metric, Scope, by_family, metric_scope
 from fleetcast.functions.numeric import finite
 from fleetcast.functions.timegrid import moment
-from fleetcast.schemas import SERIES_KEY
+from fleetcast.schemas import PAIR_KEY, SERIES_KEY
 
 LOOKBACK_MONTHS = 3
 
@@ -35,25 +35,22 @@ def unpivot_metrics(wide: DataFrame, metrics: Sequence[Metric], **columns: str)
 
     A keyword names an output column and gives the wide one, with ``{}`` in the place of a metric's column.
     """
+    # The provider is generated too. As a constant, Spark would drop it from window keys but not from an
+    # explicit partitioning, and shuffle a second time because the two no longer match.
     cells = []
     for metric in metrics:
-        cells += [repr(metric.name), *(name.format(metric.column) for name in columns.values())]
-    return wide.selectExpr(
-        f"{metrics[0].provider!r} AS provider",
-        f"{metrics[0].family.name!r} AS family",
-        "host_id",
-        "ts",
-        f"stack({len(metrics)}, {', '.join(cells)}) AS (metric, {', '.join(columns)})",
-    )
+        cells += [repr(metric.provider), repr(metric.name), *(name.format(metric.column) for name in columns.values())]
+    outputs = ", ".join([*PAIR_KEY, *columns])
+    return wide.selectExpr("host_id", "ts", f"stack({len(metrics)}, {', '.join(cells)}) AS ({outputs})")
 
 
 def union_metric_families(tables: Mapping[Family, DataFrame], scope: Scope = METRICS) -> DataFrame:
     """Stack the families' wide tables, so that one job covers every provider and metric."""
-    parts = [
-        unpivot_metrics(select_metrics(tables[family], metrics), metrics, value="{}")
-        for family, metrics in by_family(scope).items()
-    ]
-    return reduce(DataFrame.unionByName, parts).select(*SERIES_KEY, "family", "ts", "value")
+    parts = []
+    for family, metrics in by_family(scope).items():
+        readings = unpivot_metrics(select_metrics(tables[family], metrics), metrics, value="{}")
+        parts.append(readings.select(*SERIES_KEY, F.lit(family.name).alias("family"), "ts", "value"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def measured(readings: DataFrame) -> DataFrame:

@@ -25,9 +25,9 @@ def host_shard() -> Column:
     return F.pmod(F.xxhash64(*HOST_KEY), F.lit(HOST_SHARDS)).cast("int")
 
 
-def with_week(frame: DataFrame) -> DataFrame:
-    """Add ``week``, the partition of a reading. Corrections come within days, and so touch one or two."""
-    return frame.withColumn("week", F.trunc(F.col("ts").cast("date"), "week"))
+def with_day(frame: DataFrame) -> DataFrame:
+    """Add ``day``, the partition of a reading. New and corrected readings touch only the last few."""
+    return frame.withColumn("day", F.col("ts").cast("date"))
 
 
 def literal_row(spark: SparkSession, schema: StructType, **values: object) -> DataFrame:

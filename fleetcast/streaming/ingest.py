@@ -12,13 +12,13 @@ from fleetcast.operators.deliveries import delivered_readings, quarantined
 from fleetcast.operators.readings import measured
 from fleetcast.schemas import BIGINT, DATE, QUARANTINE, SERIES, struct
 from fleetcast.session import cached
-from fleetcast.sources.tables import ParquetTable, with_week
+from fleetcast.sources.tables import ParquetTable, with_day
 from fleetcast.streaming.runner import start
 
 
 def series_table(output: str) -> ParquetTable:
-    """The distinct readings so far, by week and by the batch that first brought them."""
-    return ParquetTable(f"{output}/series", struct(SERIES, week=DATE, batch_id=BIGINT), ("week", "batch_id"))
+    """The distinct readings so far, by day and by the batch that first brought them."""
+    return ParquetTable(f"{output}/series", struct(SERIES, day=DATE, batch_id=BIGINT), ("day", "batch_id"))
 
 
 def quarantine_table(output: str) -> ParquetTable:
@@ -32,9 +32,9 @@ def start_ingest(files: DataFrame, output: str, every: str | None = None) -> Str
 
 
 def ingest_batch(output: str, files: DataFrame, batch_id: int) -> None:
-    """Store the readings that no earlier batch had. Only the weeks they fall in are searched."""
+    """Store the readings that no earlier batch had. Only the days they fall in are searched."""
     series, batch = series_table(output), F.lit(batch_id)
-    readings = with_week(measured(delivered_readings(files)).select(*SERIES.names).distinct())
+    readings = with_day(measured(delivered_readings(files)).select(*SERIES.names).distinct())
     with cached(readings):
         earlier = series.touched_by(readings).where(F.col("batch_id") < batch)
         new = readings.join(earlier, SERIES.names, "left_anti")

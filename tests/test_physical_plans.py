@@ -1,6 +1,7 @@
 """The properties of physical plans on which the jobs' behaviour at scale rests."""
 
 import re
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -24,6 +25,7 @@ def plan_of(frame, capsys, mode="simple") -> str:
         forecasting.forecast_auto_arima,
         forecasting.differencing_order,
         forecasting.apply_per_series,
+        forecasting.filesystem_days_to_full,
         seasonality.seasonal_strength,
         seasonality.residual_anomalies,
         seasonality.decompose_stl,
@@ -60,7 +62,7 @@ def test_the_lookback_reaches_every_scan(spark, data_dir, capsys):
 def test_each_registered_model_scans_only_its_own_provider(spark, data_dir, capsys):
     choices = "VALUES (1, 'openstack', 'Y', 'Autoreg'), (2, 'k8s', 'Y', 'Prophet')"
     registry = spark.sql(choices).toDF("algo_id", "pvdr_id", "usg_at", "algorithm_nm")
-    forecast = forecast_as_registered(dataset.full_series(spark, data_dir), registry)
+    forecast = forecast_as_registered(partial(dataset.full_series, spark, data_dir), ["vm", "pod"], registry)
     assert plan_of(forecast, capsys).count("FileScan") == 6
 
 
