@@ -20,6 +20,7 @@ from fleetcast.plans import accuracy, capacity, forecasting, ingestion, preparat
 from fleetcast.session import get_session
 from fleetcast.sources import inputs
 from fleetcast.sources.metrics import MetricSource
+from fleetcast.sources.results import export_forecasts, forecast_table
 from fleetcast.streaming.ingest import start_ingest
 from fleetcast.streaming.monitoring import start_breach_watch, start_host_status
 from fleetcast.streaming.peaks import start_peak_sizing
@@ -45,6 +46,7 @@ _OPTIONS = {
     "--specs": {"required": True, "help": "instance specs"},
     "--registry": {"required": True, "help": "algorithm registry: a jdbc: URL, or a CSV or Parquet export"},
     "--forecasts": {"required": True, "help": "stored forecast table"},
+    "--sink": {"required": True, "help": "format name of a Spark connector, such as json or es"},
     "--format": {"choices": ("parquet", "csv"), "default": "parquet", "help": "format of the input"},
     "--scope": {"nargs": "+", "default": PROVIDERS, "help": "providers or pairs, such as: pod vm/cpu"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the moment of the run, on the readings' clock"},
@@ -88,6 +90,7 @@ def _parser() -> ArgumentParser:
     metrics = ("--metrics", "--format", "--scope")
     run = ("--as-of", "--token", "--method")
     add("forecast", _forecast, *metrics, "--registry", "--as-of", "--horizon", scope=forecast.DAILY_SCOPE)
+    add("export", _export, "--forecasts", "--scope", "--sink")
     add("decompose", _decompose, *metrics, *run)
     add("decompose-in-turn", _decompose_in_turn, *metrics, *run, "--max-tasks", scope=decomposition.SCHEDULE)
     add("rightsize", _rightsize, "--trace", "--specs", "--format", "--lags", "--holdout")
@@ -120,6 +123,11 @@ def _forecast(spark: SparkSession, args: Namespace) -> None:
     forecast.run_forecast(spark, source, args.registry, args.output, args.scope, args.as_of, args.horizon, options)
 
 
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Copy published forecasts to one target per pair; write the output like forecast-{provider}-{metric}."""
+    export_forecasts(forecast_table(args.forecasts).read(spark), args.scope, args.sink, args.output)
+
+
 def _decompose(spark: SparkSession, args: Namespace) -> None:
     """Split the last three months into trend, season and residual, and store the run."""
     as_of = args.as_of or decomposition.latest_run(datetime.now())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions.numeric import TOLERANCE
 from fleetcast.functions.timegrid import STEPS_PER_DAY, add_steps
-from fleetcast.functions.windows import in_order, run_number, so_far
+from fleetcast.functions.windows import in_order, so_far
 from fleetcast.operators.decomposition import decompose, seasonal_profile, with_trend
 from fleetcast.operators.periods import DAY
 from fleetcast.operators.series import at_least
@@ -61,11 +61,11 @@ def residual_anomalies(series: DataFrame, max_score: float = 3.0) -> DataFrame:
 def level_shifts(series: DataFrame, min_shift: float = MIN_LEVEL_SHIFT) -> DataFrame:
     """The moments from which a series ran a whole day at least ``min_shift`` above or below the day before.
 
-    Comparing whole days cancels the daily season. A step shows for hours around it, and is reported once,
-    where the two days differ most.
+    Comparing whole days cancels the daily season. A step shows for hours around it, so such moments of one
+    direction count as one episode until a day passes without any. It is reported where the days differ most.
     """
     ordered, total, shift = in_order(SERIES_KEY), F.col("total"), F.col("shift")
-    earlier = total - F.col("value")
+    direction, earlier = [*SERIES_KEY, "is_rise"], total - F.col("value")
     levels = {
         "level_before": (earlier - F.lag(earlier, STEPS_PER_DAY).over(ordered)) / STEPS_PER_DAY,
         "level_after": (F.lead(total, STEPS_PER_DAY - 1).over(ordered) - earlier) / STEPS_PER_DAY,
@@ -77,8 +77,10 @@ def level_shifts(series: DataFrame, min_shift: float = MIN_LEVEL_SHIFT) -> DataF
         .withColumns(levels)
         .withColumn("shift", F.col("level_after") - F.col("level_before"))
         .where(F.abs(shift) >= min_shift - TOLERANCE)
-        .withColumn("run", run_number(SERIES_KEY, "position"))
-        .groupBy(*SERIES_KEY, "run")
+        .withColumn("is_rise", shift > 0)
+        .withColumn("pause", F.col("position") - F.lag("position").over(in_order(direction)))
+        .withColumn("episode", F.count_if(F.col("pause") > STEPS_PER_DAY).over(so_far(direction)))
+        .groupBy(*direction, "episode")
         .agg(clearest.alias("clearest"))
         .select(*SERIES_KEY, "clearest.*")
     )

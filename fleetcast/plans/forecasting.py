@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetcast.catalog import METRICS
-from fleetcast.jobs.forecast import forecast_with_saved_models, publish_first_order, run_forecast, train_models
+from fleetcast.jobs.forecast import forecast_with_saved_models, publish_forecasts, run_forecast, train_models
 from fleetcast.models import arima, autoreg, curves, stationarity
 from fleetcast.models.base import format_forecast
 from fleetcast.models.custom import forecast_last_day
+from fleetcast.models.first_order import forecast_first_order
 from fleetcast.operators import outlook
 from fleetcast.operators.readings import known_at, measured
 from fleetcast.operators.registry import assign_model
@@ -49,7 +50,7 @@ def forecast_overwrite(
     """Publish VM CPU and memory as of yesterday, then republish only CPU; memory stays as it was."""
     source, output = MetricSource(data_dir), output or work_folder(spark, "forecasts")
     for run, scope in ((as_of - ONE_DAY, ["vm/cpu", "vm/memory"]), (as_of, ["vm/cpu"])):
-        publish_first_order(source.read_series(spark, scope, known_at(run)), output, scope)
+        publish_forecasts(source.read_series(spark, scope, known_at(run)), forecast_first_order, output, scope)
     return forecast_table(output).read(spark)
 
 

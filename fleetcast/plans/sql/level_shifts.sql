@@ -8,7 +8,15 @@ shifted AS (
     WINDOW w AS (PARTITION BY provider, host_id, metric ORDER BY t)
     QUALIFY t BETWEEN 288 AND n - 288 AND abs(shift) >= 10 - 1e-6
 ),
-runs AS (SELECT *, t - row_number() OVER (PARTITION BY provider, host_id, metric ORDER BY t) AS run FROM shifted)
+starts AS (
+    SELECT *, count(*) OVER w = 0 AS is_start
+    FROM shifted
+    WINDOW w AS (PARTITION BY provider, host_id, metric, shift > 0 ORDER BY t RANGE 288 PRECEDING EXCLUDE CURRENT ROW)
+),
+episodes AS (
+    SELECT *, max(t) FILTER (is_start) OVER (PARTITION BY provider, host_id, metric, shift > 0 ORDER BY t) AS episode
+    FROM starts
+)
 SELECT provider, host_id, metric, ts, level_before, level_after, shift
-FROM runs
-QUALIFY row_number() OVER (PARTITION BY provider, host_id, metric, run ORDER BY round(abs(shift), 6) DESC, t) = 1
+FROM episodes
+QUALIFY row_number() OVER (PARTITION BY provider, host_id, metric, episode ORDER BY round(abs(shift), 6) DESC, t) = 1

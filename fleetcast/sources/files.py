@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -57,8 +59,25 @@ def read_file(
 
 def list_folder(spark: SparkSession, folder: str) -> frozenset[str]:
     """The names in a folder of any Hadoop file system; none if the folder does not exist."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         return frozenset()
     return frozenset(status.getPath().getName() for status in file_system.listStatus(path))
+
+
+def write_flag(spark: SparkSession, location: str, is_set: bool) -> None:
+    """Keep a yes or no in a file, as one byte or none."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, True)) as stream:
+        stream.writeBytes("Y" if is_set else "")
+
+
+def read_flag(spark: SparkSession, location: str) -> bool:
+    """What ``write_flag`` left; no if it never ran."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).getLen() > 0
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -9,7 +9,6 @@ from fleetcast import schemas
 from fleetcast.catalog import Scope, metric_scope
 from fleetcast.operators.readings import in_scope
 from fleetcast.operators.trace import RESOURCES
-from fleetcast.session import cached
 from fleetcast.sources.tables import ParquetTable
 
 _RUN_PARTITIONS = ("run_id", *schemas.PAIR_KEY)
@@ -49,11 +48,13 @@ def export_forecasts(forecasts: DataFrame, scope: Scope, sink: str, target: str,
     """Replace one target per pair through any Spark connector, such as one search index for each.
 
     ``sink`` is the connector's format name and ``target`` a template like ``forecast-{provider}-{metric}``.
+    Pass a stored table, so that each pair reads only its own partition.
     """
-    with cached(forecasts):
-        for metric in metric_scope(scope):
-            name = target.format(provider=metric.provider, metric=metric.name)
-            forecasts.where(in_scope([metric])).write.save(name, sink, "overwrite", **options)
+    targets = {metric: target.format(provider=metric.provider, metric=metric.name) for metric in metric_scope(scope)}
+    if len(set(targets.values())) < len(targets):
+        raise ValueError(f"several pairs would overwrite each other in '{target}'")
+    for metric, name in targets.items():
+        forecasts.where(in_scope([metric])).write.save(name, sink, "overwrite", **options)
 
 
 def write_decomposition(table: ParquetTable, rows: DataFrame, run_id: str, scope: Scope) -> None:

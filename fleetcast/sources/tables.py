@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from fleetcast.schemas import HOST_KEY
 from fleetcast.session import cached
-from fleetcast.sources.files import list_folder
+from fleetcast.sources.files import list_folder, read_flag, write_flag
 
 HOST_SHARDS = 16
 
@@ -48,7 +48,7 @@ class ParquetTable:
         """The stored rows, if any. Values for the leading partition columns spare listing the rest."""
         folder = self._folder(partition)
         if not list_folder(spark, folder):
-            return literal_row(spark, self.schema).limit(0)
+            return self._no_rows(spark)
         return spark.read.schema(self.schema).option("basePath", self.location).parquet(folder).to(self.schema)
 
     def append(self, rows: DataFrame) -> None:
@@ -67,8 +67,7 @@ class ParquetTable:
         writer.parquet(self.location, "overwrite", list(self.partition_by))
         for folder, files in before.items():
             if files and files == list_folder(spark, folder):
-                no_rows = literal_row(spark, self.schema).drop(*self.partition_by).limit(0)
-                no_rows.write.parquet(folder, "overwrite")
+                self._no_rows(spark).drop(*self.partition_by).write.parquet(folder, "overwrite")
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Gather rows by partition to get few, large files. Spark splits partitions that are too big."""
@@ -85,9 +84,25 @@ class ParquetTable:
         return self.read(changes.sparkSession).where(partition.isin(touched))
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the touched partitions as ``combine(their stored rows, changes)``."""
+        """Rewrite the touched partitions as ``combine(their stored rows, changes)``.
+
+        Those rows exist nowhere else, and swapping partitions is not atomic. So the result is first saved
+        beside the table, and a merge that was killed during the swap is finished by the next one.
+        """
+        spark = changes.sparkSession
+        # Spark skips folders that start with an underscore when it reads the table.
+        saved, is_swapping = f"{self.location}/_merge/rows", f"{self.location}/_merge/is_swapping"
+
+        def swap() -> None:
+            self.replace(self.clustered(spark.read.schema(self.schema).parquet(saved)))
+            write_flag(spark, is_swapping, False)
+
+        if read_flag(spark, is_swapping):
+            swap()
         with cached(changes):
-            self.replace(self.clustered(combine(self.touched_by(changes), changes)))
+            combine(self.touched_by(changes), changes).to(self.schema).write.parquet(saved, "overwrite")
+        write_flag(spark, is_swapping, True)
+        swap()
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert ``changes``, each in the place of the stored row with the same key."""
@@ -96,6 +111,9 @@ class ParquetTable:
             lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new),
         )
 
+    def _no_rows(self, spark: SparkSession) -> DataFrame:
+        return literal_row(spark, self.schema).limit(0)
+
     def _folder(self, values: Sequence[str]) -> str:
         parts = (f"{name}={value}" for name, value in zip(self.partition_by, values))
         return "/".join([self.location, *parts])

@@ -3,11 +3,13 @@
 import numpy as np
 import pytest
 
+from fleetcast.functions.timegrid import STEP
 from fleetcast.operators.decomposition import decompose, seasonal_strength, strength_of_components
 from fleetcast.operators.periods import DAY, WEEK, Period
+from fleetcast.operators.seasonal_insights import level_shifts
 from fleetcast.operators.shapes import cluster_profiles, daily_profiles
 from fleetcast.operators.stl import decompose_stl
-from tests.helpers import assert_same, fetch, series_of
+from tests.helpers import START, assert_same, fetch, series_of
 
 
 @pytest.mark.parametrize("steps, length", [(7, 21), (24, 73), (288, 865), (2016, 6049)])
@@ -54,6 +56,14 @@ def test_stl_follows_a_curved_trend_through_noise(spark):
     assert np.abs(parts.trend - trend).mean() < 0.2 and np.abs(parts.seasonal - season).mean() < 0.25
 
 
+def test_a_level_shift_is_reported_once_and_a_daily_swing_never(spark):
+    t = np.arange(3000)
+    swing = 50 + 30 * np.sin(2 * np.pi * t / 288) + np.random.default_rng(3).normal(0, 2, len(t))
+    shifts = level_shifts(series_of(spark, {"steady": swing, "moved": swing + 25 * (t >= 1000) - 18 * (t >= 2000)}))
+    expected = [("moved", START + 1000 * STEP, 25), ("moved", START + 2000 * STEP, -18)]
+    assert_same(shifts.select("host_id", "ts", "shift"), expected, tolerance=0.5)
+
+
 @pytest.mark.parametrize("peaks", [[6], [6, 18], [0, 6, 12, 18]])
 def test_hosts_of_one_shape_share_a_cluster_at_any_level(spark, peaks):
     hours = np.arange(864) // 12

@@ -1,5 +1,6 @@
 """Readers with declared schemas, and tables that are replaced by partition."""
 
+import shutil
 from datetime import datetime
 
 import pytest
@@ -92,6 +93,8 @@ def test_forecasts_are_exported_to_one_target_per_pair(spark, tmp_path):
         rows = forecasts(spark, cpu=cpu, memory=2.0)
         export_forecasts(rows, ["vm/cpu", "vm/memory"], "json", str(tmp_path / "{provider}-{metric}"))
     assert_same(spark.read.json(str(tmp_path / "vm-cpu")).select("metric", "predict_value"), [("cpu", 3.0)])
+    with pytest.raises(ValueError, match="overwrite each other"):
+        export_forecasts(rows, ["vm"], "json", str(tmp_path / "{provider}"))
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
@@ -103,6 +106,26 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
     assert table.read(spark, "b").inputFiles() == untouched
 
 
+def test_a_merge_killed_while_swapping_partitions_loses_nothing(spark, table, monkeypatch):
+    def die_between_delete_and_rename(*_):
+        shutil.rmtree(f"{table.location}/part=a")
+        raise InterruptedError
+
+    table.upsert(frame(spark, table.schema, [("a", 1, 10), ("a", 2, 20)]), ["key"])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ParquetTable, "replace", die_between_delete_and_rename)
+        table.upsert(frame(spark, table.schema, [("a", 2, 21)]), ["key"])
+    table.upsert(frame(spark, table.schema, [("b", 3, 30)]), ["key"])
+    assert_same(table.read(spark), [("a", 1, 10), ("a", 2, 21), ("b", 3, 30)])
+
+
+def test_a_finished_merge_is_not_replayed_over_later_writes(spark, table):
+    table.upsert(frame(spark, table.schema, [("a", 1, 10)]), ["key"])
+    table.replace(frame(spark, table.schema, [("a", 2, 20)]))
+    table.upsert(frame(spark, table.schema, []), ["key"])
+    assert_same(table.read(spark), [("a", 2, 20)])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.replace(frame(spark, table.schema, [("a", 1, 10)]))
     rows = spark.range(0, 4, numPartitions=4).select(
