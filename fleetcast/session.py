@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# These help speed only; results are the same in any session.
+# These help speed and memory use; results are the same in any session.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
-    # A year of one series stays in a window's plain buffer, instead of moving to the spillable one.
+    # A year of one series stays in a window's plain buffer. The spillable one costs megabytes per frame.
     "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
     # A job over all families generates more classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
