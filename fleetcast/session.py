@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# A year of one series stays in a window's plain buffer. The spillable one costs megabytes per frame.
+WINDOW_BUFFER, WINDOW_BUFFER_ROWS = "spark.sql.windowExec.buffer.in.memory.threshold", "131072"
+
 # These help speed and memory use; results are the same in any session.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
-    # A year of one series stays in a window's plain buffer. The spillable one costs megabytes per frame.
-    "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
+    WINDOW_BUFFER: WINDOW_BUFFER_ROWS,
     # A job over all families generates more classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -70,6 +72,19 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def series_sized_windows(spark: SparkSession) -> Iterator[None]:
+    """Use the larger window buffer for the enclosed actions, unless the session has chosen a size."""
+    if spark.conf.get(WINDOW_BUFFER, None) is not None:
+        yield
+        return
+    spark.conf.set(WINDOW_BUFFER, WINDOW_BUFFER_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.unset(WINDOW_BUFFER)
+
+
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side, each with the caller's job group and properties."""
     with ThreadPoolExecutor() as pool:

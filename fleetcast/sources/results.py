@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetcast import schemas
 from fleetcast.catalog import Scope, metric_scope
 from fleetcast.operators.readings import in_scope
 from fleetcast.operators.trace import RESOURCES
+from fleetcast.session import series_sized_windows
 from fleetcast.sources.tables import ParquetTable
 
 _RUN_PARTITIONS = ("run_id", *schemas.PAIR_KEY)
@@ -36,7 +36,8 @@ def sizing_table(location: str) -> ParquetTable:
 
 def replace_pairs(table: ParquetTable, rows: DataFrame, scope: Scope) -> None:
     """Replace all that a table partitioned by provider and metric holds for the pairs in scope."""
-    table.replace(rows, covering=[(metric.provider, metric.name) for metric in metric_scope(scope)])
+    with series_sized_windows(rows.sparkSession):
+        table.replace(rows, covering=[(metric.provider, metric.name) for metric in metric_scope(scope)])
 
 
 def write_forecasts(forecasts: DataFrame, location: str, scope: Scope) -> None:
@@ -59,10 +60,7 @@ def export_forecasts(forecasts: DataFrame, scope: Scope, sink: str, target: str,
 
 def write_decomposition(table: ParquetTable, rows: DataFrame, run_id: str, scope: Scope) -> None:
     """Store rows under a run id. Repeating the run replaces them, and other runs stay as they are."""
-    table.replace(
-        rows.withColumn("run_id", F.lit(run_id)),
-        covering=[(run_id, metric.provider, metric.name) for metric in metric_scope(scope)],
-    )
+    replace_pairs(table.partition(run_id), rows, scope)
 
 
 def write_sizing(sizing: DataFrame, location: str) -> None:

@@ -51,6 +51,12 @@ class ParquetTable:
             return self._no_rows(spark)
         return spark.read.schema(self.schema).option("basePath", self.location).parquet(folder).to(self.schema)
 
+    def partition(self, value: str) -> ParquetTable:
+        """The part with one value of the first partition column, as a table without that column."""
+        first, *others = self.partition_by
+        schema = StructType([field for field in self.schema if field.name != first])
+        return ParquetTable(self._folder([value]), schema, others)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to those stored."""
         rows.select(*self.schema.names).write.parquet(self.location, "append", list(self.partition_by))

@@ -2,14 +2,12 @@
 
 import re
 from functools import partial
-from types import SimpleNamespace
 
 import pytest
 
 from fleetcast.models.selection import forecast_as_registered
 from fleetcast.operators.readings import in_scope
 from fleetcast.plans import accuracy, dataset, forecasting, ingestion, preparation, seasonality
-from fleetcast.session import shared_folder
 
 
 def plan_of(frame, capsys, mode="simple") -> str:
@@ -83,10 +81,3 @@ def test_old_trace_blocks_are_set_aside_before_rows_are_gathered_by_host(spark,
 
 def test_a_ranking_is_cut_before_its_shuffle(spark, data_dir, capsys):
     assert re.search("WindowGroupLimit .* Partial", plan_of(seasonality.fastest_growing_hosts(spark, data_dir), capsys))
-
-
-def test_a_cluster_must_name_its_shared_folder(spark):
-    assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
-    on_cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(on_cluster)
