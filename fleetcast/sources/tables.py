@@ -106,7 +106,7 @@ class ParquetTable:
         if read_flag(spark, is_swapping):
             swap()
         with cached(changes):
-            combine(self.touched_by(changes), changes).to(self.schema).write.parquet(saved, "overwrite")
+            combine(self.touched_by(changes), changes).select(*self.schema.names).write.parquet(saved, "overwrite")
         write_flag(spark, is_swapping, True)
         swap()
 

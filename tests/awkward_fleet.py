@@ -92,6 +92,7 @@ def _files() -> list[tuple]:
     numbers += ["1e999", "1d", "0x10", " 1", "1 ", "NaN", "Infinity", "", ".", "1_0", "٣"]
     times = ["2024-02-30 00:00:00", "2024-5-1 0:0:0", "2024-05-01T00:00:00", "2024-05-01 24:00:00"]
     times += ["2024-05-01 00:00:60", "0000-01-01 00:00:00", "2024-05-01 00:00:00.0", "2024-03-10 02:30:00"]
+    times += ["0001-01-01 00:00:00", "1582-10-10 00:00:00", "9999-12-31 23:59:59"]
     texts = [
         ("cpu.csv", ""),
         ("cpu.csv", "\n"),

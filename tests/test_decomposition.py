@@ -9,7 +9,7 @@ from fleetcast.operators.periods import DAY, WEEK, Period
 from fleetcast.operators.seasonal_insights import level_shifts
 from fleetcast.operators.shapes import cluster_profiles, daily_profiles
 from fleetcast.operators.stl import decompose_stl
-from tests.helpers import START, assert_same, fetch, series_of
+from tests.helpers import START, assert_same, fetch, frame, series_of
 
 
 @pytest.mark.parametrize("steps, length", [(7, 21), (24, 73), (288, 865), (2016, 6049)])
@@ -71,3 +71,10 @@ def test_hosts_of_one_shape_share_a_cluster_at_any_level(spark, peaks):
     clusters = fetch(cluster_profiles(daily_profiles(series_of(spark, hosts | {"flat": [1.0] * 864}))))
     assert sorted(clusters.groupby("cluster_id").peak_hour.apply(list)) == [[peak, peak] for peak in peaks]
     np.testing.assert_allclose(clusters.distance, 0, atol=1e-8)
+
+
+def test_rare_shapes_get_clusters_beside_a_crowd_of_copies(spark):
+    shapes = np.eye(24).tolist()
+    profiles = frame(spark, "profile array<double>", zip([shapes[0]] * 500 + shapes[1:4]))
+    sizes = cluster_profiles(profiles).groupBy("cluster_id").count()
+    assert_same(sizes.select("count"), [(500,), (1,), (1,), (1,)])

@@ -146,6 +146,14 @@ def test_files_can_be_merged_again_and_out_of_order(spark, output):
     )
 
 
+def test_readings_from_a_faulty_clock_are_merged_once_too(spark, output):
+    days = ["0001-01-01", "1582-10-10", "1970-01-01", "9999-12-31"]
+    files = frame(spark, METRIC_FILES, [cpu_file(1, 9, *(f"{day} 00:00:00,a,1" for day in days))])
+    for _ in range(2):
+        merged = ingest.merge_files(files, output)
+        assert_same(merged.select("ts"), [(datetime.fromisoformat(day),) for day in days])
+
+
 def test_rightsizing_never_sees_held_out_points(spark, tmp_path, output):
     usage = [25.0, 50.0] * 100 + [90.0] * 40
     trace, specs = str(tmp_path / "trace"), str(tmp_path / "specs")

@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -126,6 +127,18 @@ def test_a_finished_merge_is_not_replayed_over_later_writes(spark, table):
     assert_same(table.read(spark), [("a", 2, 20)])
 
 
+def test_tasks_that_die_halfway_through_a_write_leave_no_rows_behind(spark, table):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    rows = [(part, key, 1) for part in "ab" for key in range(50)]
+    table.replace(frame(spark, table.schema, rows).repartition(3).mapInArrow(die_once, table.schema))
+    table.upsert(frame(spark, table.schema, [("b", 49, 2)]).mapInArrow(die_once, table.schema), ["part", "key"])
+    assert_same(table.read(spark), [*rows[:-1], ("b", 49, 2)])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.replace(frame(spark, table.schema, [("a", 1, 10)]))
     rows = spark.range(0, 4, numPartitions=4).select(
