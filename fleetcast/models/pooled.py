@@ -26,7 +26,7 @@ _PROFILE_DAYS = 5
 _FEATURES = ["step", "profile", "day_ago", "week_ago", "last_value", "hour_surprise", "day_surprise"]
 
 
-def forecast_pooled(series: DataFrame, trees: int = 8, depth: int = 5, seed: int = 0) -> DataFrame:
+def forecast_pooled(series: DataFrame, trees: int = 6, depth: int = 4, seed: int = 0) -> DataFrame:
     """``step`` and ``predict_value`` for the next 288 points of each trace series of three days or more."""
     examples = materialize(pooled_examples(at_least(series, MIN_HISTORY)), "resource", "is_future")
     resources = sorted(name for (name,) in examples.select("resource").distinct().collect())

@@ -49,6 +49,28 @@ def quality_report(tables: Mapping[Family, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (_family_quality(table, family) for family, table in tables.items()))
 
 
+def shared_names(readings: DataFrame, min_share: float = 0.2, min_moments: int = 10) -> DataFrame:
+    """The series that often report several different values at once, as clones under one name do.
+
+    Corrected readings do so too, but only at a few moments in a hundred; hence the two thresholds.
+    ``machines`` is the mean number of values at a moment, and ``most_machines`` the highest.
+    """
+    values = F.col("values")
+    return (
+        measured(readings)
+        .groupBy(*SERIES_KEY, "ts")
+        .agg(F.count_distinct("value").alias("values"))
+        .groupBy(*SERIES_KEY)
+        .agg(
+            F.count("*").alias("moments"),
+            F.count_if(values > 1).alias("contested_moments"),
+            F.avg(values).alias("machines"),
+            F.max(values).alias("most_machines"),
+        )
+        .where(F.col("contested_moments") >= F.greatest(min_share * F.col("moments"), F.lit(min_moments)))
+    )
+
+
 def active_hosts(readings: DataFrame, days: int = 7) -> DataFrame:
     """Estimated distinct hosts of each metric per day, and over the ``days`` that end with it.
 

@@ -1,4 +1,4 @@
-"""Read forecasts for what operations needs from them: peaks, saturation, revisions and full disks."""
+"""What operations needs to see coming: peaks, saturation, revised forecasts, full disks and leaks."""
 
 from __future__ import annotations
 
@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast.functions.numeric import TOLERANCE
-from fleetcast.functions.timegrid import STEPS_PER_DAY, add_steps, bucket_number, bucket_start
-from fleetcast.functions.windows import Keys, run_number
+from fleetcast.functions.timegrid import (
+    STEPS_PER_DAY,
+    STEPS_PER_HOUR,
+    add_steps,
+    bucket_number,
+    bucket_start,
+    steps_between,
+)
+from fleetcast.functions.windows import Keys, in_order, run_number, so_far
 from fleetcast.operators.readings import measured
 from fleetcast.operators.series import at_least
 from fleetcast.schemas import SERIES_KEY
@@ -18,6 +25,8 @@ FULL_PCT = 100.0
 MIN_GROWTH = 0.001
 
 _PEAK_TIE = 1e-9
+_MIN_CLIMB_HOURS = 6
+_MIN_CLIMB_BUCKETS = 12
 
 
 def forecast_peak(forecast: DataFrame, keys: Keys = SERIES_KEY, name: str = "peak_pct") -> DataFrame:
@@ -90,6 +99,37 @@ def days_to_full(series: DataFrame) -> DataFrame:
     return lines.withColumn("days_to_full", F.when(growth >= MIN_GROWTH, remaining))
 
 
+def steady_climbs(buckets: DataFrame, min_rise: float = 5.0, min_fit: float = 0.9) -> DataFrame:
+    """Stretches of six hours or more in which a percentage rose along a line, as leaking memory does.
+
+    A drop of ``min_rise`` from one bucket to the next is taken for a restart and ends the stretch. ``min_fit``
+    is the share of variance that the line must explain. Only observed buckets count, since any interpolated
+    gap is a perfect line. A climb that ``is_ongoing`` has ``hours_to_full``.
+    """
+    ordered, value, growth = in_order(SERIES_KEY, "bucket"), F.col("value"), F.col("growth_per_hour")
+    stretches = (
+        buckets.withColumn("bucket", bucket_number(F.col("ts")))
+        .withColumns({"fall": F.lag(value).over(ordered) - value, "is_last": F.lead(value).over(ordered).isNull()})
+        .withColumn("restarts", F.count_if(F.col("fall") > min_rise + TOLERANCE).over(so_far(SERIES_KEY, "bucket")))
+        .groupBy(*SERIES_KEY, "restarts")
+        .agg(
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("last_ts"),
+            F.max_by(value, "bucket").alias("last_value"),
+            (F.regr_slope(value, "bucket") * STEPS_PER_HOUR).alias("growth_per_hour"),
+            F.bool_or("is_last").alias("is_ongoing"),
+            ((F.count("*") >= _MIN_CLIMB_BUCKETS) & (F.regr_r2(value, "bucket") >= min_fit)).alias("is_steady"),
+        )
+    )
+    hours = steps_between(F.col("start_ts"), F.col("last_ts")) / STEPS_PER_HOUR
+    remaining = F.greatest((FULL_PCT - F.col("last_value")) / growth, F.lit(0.0))
+    return (
+        stretches.where(F.col("is_steady") & (hours >= _MIN_CLIMB_HOURS) & (growth * hours >= min_rise))
+        .withColumn("hours_to_full", F.when(F.col("is_ongoing"), remaining))
+        .drop("restarts", "is_steady")
+    )
+
+
 def bound_breaches(readings: DataFrame, forecast: DataFrame) -> DataFrame:
     """The readings that fall in a forecast bucket and outside its bounds. Works on a stream of readings.
 

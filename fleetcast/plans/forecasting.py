@@ -120,6 +120,11 @@ def saturation_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.saturation_windows(format_forecast(curves.forecast_harmonic(series)))
 
 
+def memory_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where memory climbed steadily between restarts, which no larger instance would cure."""
+    return outlook.steady_climbs(MetricSource(data_dir).read_buckets(spark, ["vm/memory", "pod/memory"])).drop("metric")
+
+
 def filesystem_days_to_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each VM's filesystem has left at its present growth."""
     return outlook.days_to_full(full_series(spark, data_dir, ["vm/filesystem"])).drop("provider", "metric")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetcast.jobs import ingest
 from fleetcast.operators import census, deliveries
 from fleetcast.operators.readings import lookback
-from fleetcast.plans.dataset import DECOMPOSITION_RUN, metric_files
+from fleetcast.plans.dataset import CPU, DECOMPOSITION_RUN, metric_files
 from fleetcast.session import work_folder
 from fleetcast.sources.metrics import MetricSource, read_metrics_parquet
 
@@ -51,6 +51,11 @@ def host_census(spark: SparkSession, data_dir: str, as_of: datetime = DECOMPOSIT
     return census.host_census(read_metrics_parquet(spark, data_dir).where(lookback(as_of)))
 
 
+def cloned_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host names that several machines share, judged by CPU. Their forecast is an average that sizes none."""
+    return census.shared_names(read_metrics_parquet(spark, data_dir, CPU)).drop("metric")
+
+
 def approx_active_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow fleet growth and pod churn: estimated hosts per metric, by day and by trailing week."""
     return census.active_hosts(read_metrics_parquet(spark, data_dir))

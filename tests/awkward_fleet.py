@@ -76,6 +76,8 @@ def _readings() -> list[tuple]:
     rows += host("explosive", 1.05 ** np.arange(120))
     rows += host("alternating", 50 + 20 * (-1.0) ** np.arange(400) + rng.normal(0, 1, 400))
     rows += host("jumps-at-the-end", [20.0] * 99 + [60.0])
+    rows += host("leaking", 20 + 0.2 * (np.arange(500) % 200) + rng.normal(0, 0.3, 500))
+    rows += host("cloned", rng.uniform(0, 100, 30)) + host("cloned", rng.uniform(0, 100, 20))
     rows += host("near-saturation", 45 + line_and_sine(900) + rng.normal(0, 1, 900))
     rows += host("reports-tomorrow", rng.uniform(0, 100, 700), end=END + pd.Timedelta(days=1))
     rows += host("past-midnight", line_and_sine(700) + rng.normal(0, 1, 700), end=END.normalize())

@@ -28,6 +28,24 @@ def arima(spark, data_dir):
     return fetch(forecasting.forecast_auto_arima(spark, data_dir), *FORECAST_KEY)
 
 
+@pytest.fixture(scope="module")
+def by_model(spark, data_dir, additive, arima):
+    """The forecasts of all three models, each under its ``choice``."""
+    autoreg = fetch(forecasting.forecast_autoreg(spark, data_dir))
+    forecasts = {"Prophet": additive, "Auto arima": arima, "Autoreg": autoreg}
+    return pd.concat(rows.assign(choice=name) for name, rows in forecasts.items())
+
+
+@pytest.fixture(scope="module")
+def scores(spark, data_dir):
+    return fetch(accuracy.best_model_per_series(spark, data_dir))
+
+
+def assert_same_forecasts(result, expected):
+    expected = expected[FORECAST.names].sort_values(list(FORECAST_KEY), ignore_index=True)
+    pd.testing.assert_frame_equal(fetch(result, *FORECAST_KEY), expected, rtol=1e-8)
+
+
 def fitted_forecasts(forecast, series, model):
     """Check what holds for every model, and return the values and forecast rows of the fitted series."""
     groups, fitted = forecast.groupby(list(SERIES_KEY)), []
@@ -81,21 +99,20 @@ def test_order_search_explains_the_arima_forecast(spark, data_dir, arima):
     assert search[search.verdict == "winner"][columns].values.tolist() == chosen.values.tolist()
 
 
-def test_fleet_job_publishes_each_providers_model(spark, data_dir, additive, arima):
-    autoreg = fetch(forecasting.forecast_autoreg(spark, data_dir))
-    by_model = {"Prophet": additive, "Auto arima": arima, "Autoreg": autoreg}
-    choices = forecasting.assign_models(spark, data_dir).select("provider", "model").distinct().collect()
-    expected = pd.concat(by_model[model].query(f"provider == '{provider}'") for provider, model in choices)
-    pd.testing.assert_frame_equal(
-        fetch(forecasting.forecast_fleet_job(spark, data_dir), *FORECAST_KEY),
-        expected[FORECAST.names].sort_values(list(FORECAST_KEY), ignore_index=True),
-        rtol=1e-8,
-    )
+def test_fleet_job_publishes_each_providers_model(spark, data_dir, by_model):
+    choices = fetch(forecasting.assign_models(spark, data_dir)).rename(columns={"model": "choice"})
+    assert_same_forecasts(forecasting.forecast_fleet_job(spark, data_dir), by_model.merge(choices))
+
+
+def test_each_series_is_forecast_by_its_own_winner(spark, data_dir, by_model, scores):
+    winners = scores[scores.is_best].rename(columns={"model": "winner"})
+    rows = by_model.query("provider == 'pod' or metric == 'cpu'").merge(winners, how="left")
+    expected = rows[rows.choice == rows.winner.fillna("Prophet")]
+    assert_same_forecasts(accuracy.forecast_with_best_model(spark, data_dir), expected)
 
 
-def test_best_model_usually_beats_the_last_value(spark, data_dir):
+def test_best_model_usually_beats_the_last_value(data_dir, scores):
     series = {key: y.to_numpy() for key, y in brute.metric_series(data_dir, VM_CPU_AND_PODS).items()}
-    scores = fetch(accuracy.best_model_per_series(spark, data_dir))
     groups = scores.groupby(list(SERIES_KEY))
     assert groups.groups.keys() == {key for key, y in series.items() if len(y) >= 864 and np.ptp(y[:-288]) >= 1e-6}
     for key, rows in groups:
