@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.functions.timegrid import STEPS_PER_HOUR, bucket_number, bucket_time
@@ -33,17 +33,16 @@ def outage_timeline(buckets: DataFrame, min_buckets: int = STEPS_PER_HOUR) -> Da
     Many hosts down at once points to the collector rather than to the hosts. Series only emit their changes
     of state, which are netted per bucket before a running sum, so the window sees no more than the calendar.
     """
-    before, after = F.col("empty_before"), F.col("empty_after")
-    changes = [
-        F.when(
-            empty.isNull() | (empty >= min_buckets),
-            F.struct(at.alias("at"), F.lit(sign).alias("up"), (-sign * empty.isNotNull().cast("int")).alias("down")),
-        )
-        for empty, at, sign in ((before, F.col("bucket"), 1), (after, F.col("bucket") + 1, -1))
-    ]
+    bucket, before, after = F.col("bucket"), F.col("empty_before"), F.col("empty_after")
+
+    def change(at: Column, up: int, down: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(up).alias("up"), F.lit(down).alias("down"))
+
+    starts = F.when(before.isNull(), change(bucket, 1, 0)).when(before >= min_buckets, change(bucket, 1, -1))
+    stops = F.when(after.isNull(), change(bucket + 1, -1, 0)).when(after >= min_buckets, change(bucket + 1, -1, 1))
     netted = (
         _with_neighbours(buckets)
-        .select(*PAIR_KEY, F.inline(F.array(*changes)))
+        .select(*PAIR_KEY, F.inline(F.array(starts, stops)))
         .where(F.col("at").isNotNull())
         .groupBy(*PAIR_KEY, "at")
         .agg(F.sum("up").alias("up"), F.sum("down").alias("down"))

@@ -33,7 +33,8 @@ def select_metrics(table: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
 def unpivot_metrics(wide: DataFrame, metrics: Sequence[Metric], **columns: str) -> DataFrame:
     """One row for each row of a family's wide frame and each metric.
 
-    A keyword names an output column and gives the wide one, with ``{}`` in the place of a metric's column.
+    A keyword names an output column and its wide source, with ``{}`` for the metric's own column name:
+    ``value="avg_{}"`` takes the CPU metric's value from ``avg_mean_cpu_usage``.
     """
     # The provider is generated too. As a constant, Spark would drop it from window keys but not from an
     # explicit partitioning, and shuffle a second time because the two no longer match.
