@@ -1,4 +1,4 @@
-"""The two places where Spark's size estimates mislead it about series, which are small until expanded."""
+"""The places where Spark's size estimates mislead it, as with series, which are small until expanded."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from fleetcast.functions.windows import Keys
 
+# Rows of a few numbers each that make a hash table of some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
 
 def spread(frame: DataFrame, keys: Keys) -> DataFrame:
     """Partition by ``keys`` for work that is heavy for its size, such as filling gaps or fitting models.
@@ -18,3 +21,8 @@ def spread(frame: DataFrame, keys: Keys) -> DataFrame:
 def never_broadcast(frame: DataFrame) -> DataFrame:
     """Mark a join side that grows with the fleet and whose generated rows and arrays Spark cannot foresee."""
     return frame.hint("merge")
+
+
+def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
+    """Broadcast a narrow join side that was counted and found small; a larger one is joined by shuffle."""
+    return frame.hint("broadcast") if rows <= BROADCAST_ROWS else never_broadcast(frame)

@@ -10,7 +10,8 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -54,13 +55,25 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute a frame once into a table in the shared folder, where it outlives the loss of any executor."""
+    """Compute a frame once into a table in the shared folder, where it outlives the loss of any executor.
+
+    The table gets a new folder of its own, which is removed when the application ends.
+    """
     spark = frame.sparkSession
     location = work_folder(spark, "intermediate")
     frame.write.parquet(location, partitionBy=list(partition_by))
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(frame.schema).parquet(location).select(*frame.columns)
 
 
+def materialize_counted(frame: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows written, or of those among them that meet a condition."""
+    seen = Observation()
+    stored = materialize(frame.observe(seen, F.count_if(F.lit(True) if where is None else where).alias("rows")))
+    return stored, seen.get.get("rows", 0)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame cached while several actions use it, and release it afterwards."""
