@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 # Text that a task works on at once. Its working arrays are a small multiple of this, or of one longer text.
 SLICE_BYTES = 4 << 20
@@ -24,24 +26,33 @@ def unused_name(frame: DataFrame, stem: str) -> str:
     return stem
 
 
-def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
-    """Add each field of ``struct`` as a column, in place of any column of the same name."""
-    name = unused_name(frame, "fields")
-    packed = frame.withColumn(name, struct)
-    return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
-
-
 def version(*columns: str) -> Column:
     """Tells apart rows that repeat an id with different contents, by default with different texts."""
     return F.hash(*(columns or ["text"]))
 
 
-def attach(docs: DataFrame, facts: DataFrame, fact: str) -> tuple[DataFrame, str]:
-    """Join one column of ``facts``, keyed by ``doc_id`` and ``version``, and say which name it was given."""
-    id_name, version_name, name = (unused_name(docs, stem) for stem in ("fact_id", "fact_version", fact))
-    facts = facts.select("doc_id", "version", fact).toDF(id_name, version_name, name)
-    same = (F.col("doc_id") == F.col(id_name)) & (version() == F.col(version_name))
-    return docs.join(facts, same, "left").drop(id_name, version_name), name
+def rewrite(
+    docs: DataFrame, findings: DataFrame, edit: Callable[[pa.Scalar, pa.Scalar], tuple], report: str
+) -> DataFrame:
+    """Replace ``text`` where there is a finding, and add the list column that ``report`` declares, else empty.
+
+    ``findings`` has ``doc_id``, ``version`` and one more column. ``edit`` takes a text and that column's value, and
+    returns the new text and its report. Texts without a finding never leave the JVM.
+    """
+    schema = StructType.fromDDL(f"text string, {report}")
+    result, report_name = to_arrow_type(schema), schema.names[1]
+
+    @F.arrow_udf(schema)
+    def edit_texts(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array([edit(text, each) if each.is_valid else (None, []) for text, each in zip(texts, found)], result)
+
+    names = [unused_name(docs, stem) for stem in ("found_id", "found_version", "finding", "edited")]
+    found_id, found_version, finding, edited = map(F.col, names)
+    joined = docs.join(findings.toDF(*names[:3]), (F.col("doc_id") == found_id) & (version() == found_version), "left")
+    # Without the mark, Spark would edit again for a filter on the new text.
+    edits = edit_texts.asNondeterministic()(F.when(finding.isNotNull(), F.col("text")), finding)
+    columns = {"text": F.coalesce(edited.text, "text"), report_name: edited[report_name]}
+    return joined.withColumn(names[3], edits).withColumns(columns).drop(*names)
 
 
 class _WithCode:
@@ -57,12 +68,12 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole rows of about ``SLICE_BYTES`` each."""
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch into runs of whole rows of about ``size`` bytes each."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(texts):
-        stop = int(np.searchsorted(ends, ends[start] + SLICE_BYTES))
+        stop = int(np.searchsorted(ends, ends[start] + size))
         yield slice(start, stop)
         start = stop
 

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.llm import bpe, main_text, packing, quality
+from fleetcast.llm import bpe, jaccard, licenses, line_dedup, main_text, packing, pii, quality, substring_dedup, vector_search
 from fleetcast.plans.dataset import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 
+VECTOR_SCALE = 256
+QUERY_EVERY = 50
+NEIGHBOURS = 5
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables in a dataset folder."""
@@ -36,6 +40,42 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product after quantization."""
+    quantized = vector_search.quantize("embedding", VECTOR_SCALE).alias("vector")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantized)
+    return vector_search.top_k(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, and the first document of its group of near duplicates."""
+    return jaccard.jaccard_components(read_table(spark, data_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and where."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents")).select("doc_id", "licenses", "matches")
+
+
+def _listed(spans: Column | str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the patterns found, and all spans."""
+    base = F.filter("spans", lambda span: span.base)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return pii.find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, pii.BASE_KINDS),
+        F.sha2(_listed(base), 256).alias("base_sha256"),
+        _listed("spans").alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, and whether the cutoffs certified for its language keep it."""
     verdicts = quality.judge(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
@@ -43,12 +83,26 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "reason")
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the passages that occurred before, and where they were."""
+    edited = substring_dedup.dedup_substrings(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return edited.select("doc_id", "text", removed.alias("n_removed_chars"), "removed_spans")
+
+
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
     articles = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
     return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the blocks of lines that it shares with earlier documents, and their numbers."""
+    edited = line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
+    removed = F.size("removed_lines").cast("long")
+    return edited.select("doc_id", "text", removed.alias("n_removed_lines"), "removed_lines")
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of the documents goes, with a checksum in place of its ids, which so are never shuffled."""
     pieces = packing.cut_pieces(docs, packing.FileTokenizer(vocabulary_path(TOKENIZER_FILE, tokenizer_dir)), END_ID)
