@@ -13,9 +13,10 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from fleetcast.llm.frames import cut_bytes, joined_bytes, share, text_slices
 from fleetcast.llm.perfect_hash import PerfectHash
@@ -68,8 +69,9 @@ class Encoder:
 
     def encode_words(self, words: pa.Array) -> pa.Array:
         """The binary ids of each string."""
-        split = regex.compile(SPLIT_PATTERN).findall
-        pieces = pa.array(map(split, words.to_pylist()), pa.list_(pa.string()), size=len(words))
+        # Python's own pattern libraries follow other Unicode versions than tiktoken does, and split new letters apart.
+        split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+        pieces = pa.array([[piece for piece, _ in split(word)] for word in words.to_pylist()], pa.list_(pa.string()))
         coded = pieces.flatten().cast(pa.binary()).dictionary_encode()
         distinct = pack_ids([self.encode_pretoken(piece) for piece in coded.dictionary.to_pylist()])
         ids, offsets = joined_bytes(distinct.take(coded.indices))

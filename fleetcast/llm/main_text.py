@@ -45,6 +45,7 @@ SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 PARAGRAPH_CHARS = 25
 PROSE_CHARS = 80
 SIBLING_SHARE = 0.2
+SIBLING_POINTS = 10
 LINK_LIST_DENSITY = 0.5
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -52,11 +53,13 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 @dataclass(slots=True)
 class _Tally:
-    """What lies under one element."""
+    """What lies under one element. ``own_points`` come from its own paragraphs, or those of the one child it wraps."""
 
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
+    own_points: float = 0.0
+    has_headline: bool = False
 
     @property
     def link_density(self) -> float:
@@ -75,7 +78,8 @@ def _furniture(page: Page) -> list[bool]:
     """Whether each element is, or lies in, something that is never part of the article.
 
     Sites wrap whole pages in a form, or in an element named like "with-sidebar". Such a mark is ignored on an element
-    that holds most of the page's text as well as its headline or main landmark.
+    that holds most of the page's text as well as its headline or main landmark. An article's own header keeps its
+    headline, and an article within an article is a reader's comment.
     """
     chars, holds_article = [0] * len(page.elements), [False] * len(page.elements)
     for block in page.blocks:
@@ -85,14 +89,16 @@ def _furniture(page: Page) -> list[bool]:
         holds_article[index] |= element.tag in ("h1", "main") or element.role == "main"
         holds_article[element.parent] |= holds_article[index]
 
-    furniture = [False] * len(page.elements)
+    furniture, in_article = [False] * len(page.elements), [False] * len(page.elements)
     for index, element in enumerate(page.elements[1:], 1):
-        words = _name_words(element)
+        above = page.elements[element.parent]
+        in_article[index] = in_article[element.parent] or above.tag == "article"
         declared = element.tag in FURNITURE_TAGS or element.role in FURNITURE_ROLES
-        marked = declared or not FURNITURE_WORDS.isdisjoint(words)
-        may_wrap = element.tag == "form" or not declared
-        wraps_page = may_wrap and holds_article[index] and 2 * chars[index] > chars[0]
-        furniture[index] = furniture[element.parent] or (marked and not wraps_page)
+        is_reply = element.tag == "article" and in_article[index] and 2 * chars[index] <= chars[0]
+        marked = declared or is_reply or not FURNITURE_WORDS.isdisjoint(_name_words(element))
+        wraps_page = (element.tag == "form" or not declared) and holds_article[index] and 2 * chars[index] > chars[0]
+        is_headline = element.tag == "h1" and above.tag == "header" and in_article[index]
+        furniture[index] = furniture[above.parent if is_headline else element.parent] or (marked and not wraps_page)
     return furniture
 
 
@@ -117,20 +123,26 @@ def _tallies(page: Page, furniture: list[bool]) -> list[_Tally]:
                 break
             if page.elements[index].tag not in FLOW_TAGS:
                 tallies[index].points += points * SHARES[step]
+                tallies[index].own_points += points * (step == 0)
+                tallies[index].has_headline |= step == 0 and owner.tag == "h1"
                 step += 1
             index = page.elements[index].parent
     for index in range(len(tallies) - 1, 0, -1):
         above = tallies[page.elements[index].parent]
         above.chars += tallies[index].chars
         above.link_chars += tallies[index].link_chars
+    for index in range(len(tallies) - 1, 0, -1):
+        above = tallies[page.elements[index].parent]
+        above.own_points += tallies[index].own_points * (above.chars == tallies[index].chars)
     return tallies
 
 
 def _score(element: Element, tally: _Tally) -> float:
-    """An element's points, more if it calls itself content, less for its links."""
+    """An element's points, more if it calls itself content or has prose under a headline, less for its links."""
     if not tally.points:
         return 0.0
     hints = 2 * (element.tag == "article") + _is_landmark(element) + bool(CONTENT_WORDS & _name_words(element))
+    hints += 2 * (tally.has_headline and tally.chars >= 2 * PROSE_CHARS)
     return (tally.points * (1 + hints / 4) + 3 * hints) * (1 - tally.link_density)
 
 
@@ -158,7 +170,8 @@ def _joins_article(sibling: Element, tally: _Tally, score: float, best: Element,
         return tally.link_density == 0
     if sibling.tag in PARAGRAPHS:
         return tally.link_density <= (0.25 if tally.chars >= PROSE_CHARS else 0)
-    return score >= max(SIBLING_SHARE * top, 5)
+    # A thread of comments or a row of teasers scores through its many small boxes, and has no paragraphs of its own.
+    return tally.own_points * (1 - tally.link_density) >= max(SIBLING_SHARE * top, SIBLING_POINTS)
 
 
 def main_text(html: str) -> str:
@@ -172,13 +185,13 @@ def main_text(html: str) -> str:
 
     kept = [index == best for index in range(len(page.elements))]
     for index, (element, tally) in enumerate(zip(page.elements, tallies)):
-        if index in (0, best) or furniture[index]:
+        if index in (0, best) or not tally.chars:
             continue
         is_sibling = element.parent == container.parent
         if kept[element.parent] or is_sibling and _joins_article(element, tally, scores[index], container, top):
             is_group = element.tag not in PARAGRAPHS and (children[index] > 1 or tally.link_chars == tally.chars)
             kept[index] = not (is_group and tally.link_density > LINK_LIST_DENSITY)
-    return "\n".join(block.text for block in page.blocks if kept[block.owner])
+    return "\n".join(block.text for block in page.blocks if kept[block.owner] and not furniture[block.owner])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,17 +59,26 @@ def model_spans(model: SegmentCrf, texts: list[str]) -> Iterator[tuple[int, Span
         yield stretches[tokens.stretch[start]][0], Span(KINDS[kind], int(tokens.starts[start]), int(tokens.ends[end - 1]))
 
 
-def _all_spans(model: SegmentCrf, texts: list[str]) -> Iterator[list[tuple]]:
-    found = [[(*span, True) for span in base_spans(text)] for text in texts]
-    for index, span in model_spans(model, texts):
-        found[index].append((*span, False))
-    for spans in found:
-        kept, covered = [], 0
-        for kind, start, end, is_base in sorted(spans, key=lambda span: (span[1], not span[3])):
-            if is_base or end > covered:
-                kept.append((kind, start, end, is_base))
-                covered = max(covered, end)
-        yield sorted(kept, key=lambda span: (span[1], KINDS.index(span[0])))
+def _without_covered(spans: list[tuple]) -> list[tuple]:
+    kept, covered = [], 0
+    for kind, start, end, is_base in sorted(spans, key=lambda span: (span[1], not span[3])):
+        if is_base or end > covered:
+            kept.append((kind, start, end, is_base))
+            covered = max(covered, end)
+    return sorted(kept, key=lambda span: (span[1], KINDS.index(span[0])))
+
+
+def _tagged(model: SegmentCrf, batch: pa.Array) -> Iterator[tuple[str, list[tuple]]]:
+    """Each text with its spans as (kind, start, end, whether it is a base span)."""
+    for texts in (batch[rows].fill_null("").to_pylist() for rows in text_slices(batch, _TAGGED_BYTES)):
+        found = [[(*span, True) for span in base_spans(text)] for text in texts]
+        for index, span in model_spans(model, texts):
+            found[index].append((*span, False))
+        yield from zip(texts, map(_without_covered, found))
+
+
+def _shared_model(docs: DataFrame, model: SegmentCrf | None) -> Broadcast:
+    return share(docs.sparkSession, model or fit_model(planted_examples(docs, TRAINING_EXAMPLES)))
 
 
 def find_personal_data(docs: DataFrame, model: SegmentCrf | None = None) -> DataFrame:
@@ -78,37 +88,36 @@ def find_personal_data(docs: DataFrame, model: SegmentCrf | None = None) -> Data
     are added unless a base span covers them. Without a ``model``, one is fitted on examples planted in ``docs``.
     A null or empty text has no spans. Time is linear in the length of a text, and equal texts get equal spans.
     """
-    shared = share(docs.sparkSession, model or fit_model(planted_examples(docs, TRAINING_EXAMPLES)))
+    shared = _shared_model(docs, model)
     span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "base": pa.bool_()})
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int, base: boolean>>")
     def personal_spans(texts: pa.Array) -> pa.Array:
-        slices = (texts[rows].fill_null("").to_pylist() for rows in text_slices(texts, _TAGGED_BYTES))
-        return pa.array([spans for part in slices for spans in _all_spans(shared.value, part)], pa.list_(span))
+        return pa.array([spans for _, spans in _tagged(shared.value, texts)], pa.list_(span))
 
-    # Without the mark, Spark would tag again for every filter or Python function that reads the spans.
+    # Without the mark, Spark would tag again for a filter on the spans.
     return docs.withColumn("spans", personal_spans.asNondeterministic()("text"))
 
 
-def _masked(text: str, spans: list[dict]) -> str:
+def _masked(text: str, spans: list[tuple]) -> str:
     parts, done = [], 0
-    for span in spans:
-        if span["start"] >= done:
-            parts += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
-        done = max(done, span["end"])
+    for kind, start, end, _ in spans:
+        if start >= done:
+            parts += [text[done:start], f"[{kind.upper()}]"]
+        done = max(done, end)
     return "".join(parts) + text[done:]
 
 
-def mask(found: DataFrame) -> DataFrame:
-    """Replace each of the ``spans`` in ``text`` by its kind, as in ``[EMAIL]``; overlapping ones become the first.
+def mask_personal_data(docs: DataFrame, model: SegmentCrf | None = None) -> DataFrame:
+    """Replace in ``text`` each span that ``find_personal_data`` gives by its kind, as in ``[EMAIL]``.
 
-    A text without spans, null or not, is unchanged.
+    Overlapping spans become one, named after the first. A text without spans, null or not, is unchanged.
     """
+    shared = _shared_model(docs, model)
 
     @F.arrow_udf("string")
-    def mask_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = ((text.as_py(), each.as_py()) for text, each in zip(texts, spans))
-        return pa.array([text and _masked(text, each) for text, each in rows], pa.string())
+    def masked_texts(texts: pa.Array) -> pa.Array:
+        changed = [_masked(text, spans) if spans else None for text, spans in _tagged(shared.value, texts)]
+        return pa.array(changed, pa.string())
 
-    masked = mask_spans(F.when(F.size("spans") > 0, F.col("text")), "spans")
-    return found.withColumn("text", F.coalesce(masked, "text"))
+    return docs.withColumn("text", F.coalesce(masked_texts("text"), "text"))
