@@ -72,12 +72,14 @@ def patience_diff(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[Match]:
 
 
 def _aligned_lines(shared: list[dict]) -> list[int]:
-    """The aligned line numbers of the later document, given where each shared line is in both documents."""
-    later, earlier = (
-        sorted((number, line) for line, places in enumerate(shared) for number in places[side])
-        for side in ("numbers", "first_numbers")
-    )
-    return [later[i][0] for i, _ in patience_diff([line for _, line in later], [line for _, line in earlier])]
+    """Where the later document has the aligned lines, given where each shared line is in both documents."""
+
+    def in_order(side: str) -> list[int]:
+        return [line for _, line in sorted((number, line) for line, at in enumerate(shared) for number in at[side])]
+
+    later = in_order("numbers")
+    aligned = {later[place] for place, _ in patience_diff(later, in_order("first_numbers"))}
+    return [number for line in aligned for number in shared[line]["numbers"]]
 
 
 def matched_lines(docs: DataFrame, rare_documents: int = RARE_DOCUMENTS) -> DataFrame:
@@ -130,7 +132,7 @@ def dedup_lines(
 
     Lines are compared without the white space around them. Blank lines match nothing, and go only from within a
     block. A block under ``min_block_chars`` is taken for chance and stays. The first document with a line always
-    keeps it, however often it repeats it, and a later full copy is left blank.
+    keeps it, however often it repeats it. A later one loses all its copies of an aligned line, and may be left blank.
 
     Null and empty texts and rows without an id are unchanged. Rows with the same id and text are one document and get
     the same result; different texts under one id are separate documents, in the order of their hashes.
