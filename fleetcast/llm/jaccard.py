@@ -93,33 +93,41 @@ def _shared_postings(sets: DataFrame) -> DataFrame:
     return materialize(postings.withColumn("holders", holders).where("common OR holders > 1").drop("common", "holders"))
 
 
-def _whole_sets(docs: DataFrame, postings: DataFrame, width: int) -> DataFrame:
-    """All shingles of the sets that share enough to be in a link."""
+def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those pairs of ``one`` and ``other`` that link. Only their documents are shingled again, and shuffled."""
 
     @F.arrow_udf("array<long>")
     def shingle_sets(texts: pa.Array) -> pa.Array:
         return pa.array([shingle_set(text, width) for text in utf8(texts)], _SHINGLES)
 
-    wanted = postings.groupBy(F.col("id").alias("doc_id")).count().where("count > 1").drop("count")
-    texts = docs.join(broadcast_if_few(*materialize_counted(wanted)), "doc_id", "left_semi")
-    return materialize(texts.select("doc_id", shingle_sets("text").alias("shingles")))
+    pairs, count = materialize_counted(pairs)
+    wanted = broadcast_if_few(pairs.select(F.explode(F.array("one", "other")).alias("doc_id")).distinct(), 2 * count)
+    sets = materialize(docs.join(wanted, "doc_id", "left_semi").select("doc_id", shingle_sets("text").alias("set")))
 
+    sides = [never_broadcast(sets.toDF(side, f"{side}_set")) for side in ("one", "other")]
+    overlap = F.size(F.array_intersect("one_set", "other_set"))
+    needed = _needed_overlap(F.size("one_set").cast("long"), F.size("other_set"), percent)
+    return pairs.join(sides[0], "one").join(sides[1], "other").where(overlap >= needed).select("one", "other")
 
-def _verified(pairs: DataFrame, whole_sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs of ``one`` and ``other`` that link."""
-    sides = [never_broadcast(whole_sets.toDF(side, f"{side}_set")) for side in ("one", "other")]
-    overlap = F.size(F.array_intersect("one_set", "other_set")).cast("long")
-    sizes = F.size("one_set").cast("long") + F.size("other_set")
-    compared = pairs.join(sides[0], "one").join(sides[1], "other")
-    return compared.where((100 + percent) * overlap >= percent * sizes).select("one", "other")
 
+def _needed_overlap(size: Column, other_size: Column, percent: int) -> Column:
+    return F.ceil(percent * (size + other_size) / (100 + percent))
 
-def _pairs_with_centres(postings: DataFrame) -> DataFrame:
+
+def _may_link(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sets' sizes allow a link with these as the places of their first or second common shingle."""
+    room = F.least(a.size - F.greatest(a.place - 1, F.lit(0)), b.size - F.greatest(b.place - 1, F.lit(0)))
+    return room >= _needed_overlap(a.size, b.size, percent)
+
+
+def _pairs_with_centres(postings: DataFrame, percent: int) -> DataFrame:
     """Each set on a crowded list, paired with the one that has the fewest rarer shingles before the list's own."""
-    lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min(F.struct("place", "id")).alias("centre"))
-    centres = lists.where(F.col("length") > CROWDED_LIST).select("shingle", F.col("centre.id").alias("other"))
+    own = F.struct("place", "id", "size")
+    lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min(own).alias("centre"))
+    centres = lists.where(F.col("length") > CROWDED_LIST).drop("length")
     pairs = postings.join(broadcast_if_few(*materialize_counted(centres)), "shingle")
-    return pairs.select(F.col("id").alias("one"), "other").where("one != other").distinct()
+    pairs = pairs.where((F.col("id") != F.col("centre.id")) & _may_link(own, F.col("centre"), percent))
+    return pairs.select("id", "centre.id").toDF("one", "other").distinct()
 
 
 def _open_prefixes(postings: DataFrame, connected: DataFrame) -> DataFrame:
@@ -187,13 +195,12 @@ def _candidates(signatures: DataFrame, boundary: int, percent: int) -> DataFrame
     listed = signatures.select("key", F.pmod(F.xxhash64("id"), "blocks").alias("block"), F.struct("*").alias("b"))
 
     a, b = F.col("a"), F.col("b")
-    needed, larger = F.ceil(percent * (a.size + b.size) / (100 + percent)), F.greatest(a.size, b.size)
+    needed, larger = _needed_overlap(a.size, b.size, percent), F.greatest(a.size, b.size)
     is_new = (a.component != b.component) & (~b.probe | (a.id < b.id)) & ((a.weight == 2) | (larger > boundary))
-    is_early = (a.place <= a.size - needed + 1) & (b.place <= b.size - needed + 1)
     shares_enough = F.least(a.shared, b.shared) >= needed - F.ceil(percent * larger / 100) + 2
     return (
         probes.join(never_broadcast(listed), ["key", "block"])
-        .where(is_new & (needed <= F.least(a.size, b.size)) & is_early & shares_enough)
+        .where(is_new & _may_link(a, b, percent) & shares_enough)
         .groupBy(F.greatest(a.id, b.id).alias("one"), F.least(a.id, b.id).alias("other"))
         .agg(F.sum(a.weight).alias("overlap"))
         .where("overlap >= 2")
@@ -218,12 +225,11 @@ def jaccard_components(
     described = _describe(docs, width, percent)
     sets = described.where("doc_id IS NOT NULL AND size > 0")
     postings = _shared_postings(sets)
-    whole_sets = _whole_sets(docs, postings, width)
 
-    connected = connected_components(_verified(_pairs_with_centres(postings), whole_sets, percent))
+    connected = connected_components(_verified(_pairs_with_centres(postings, percent), docs, width, percent))
     prefixes = _open_prefixes(postings, connected)
     boundary = cheapest_boundary(prefixes) if boundary is None else boundary
-    links = _verified(_candidates(_signatures(prefixes, boundary, percent), boundary, percent), whole_sets, percent)
+    links = _verified(_candidates(_signatures(prefixes, boundary, percent), boundary, percent), docs, width, percent)
 
     equal = sets.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")).where("rows > 1")
     copies = sets.join(materialize(equal), "digest").select("doc_id", "first")
