@@ -59,4 +59,5 @@ COMPONENTS = struct(
     resid=DOUBLE,
 )
 SEASONALITY = struct(RUN, HOST, metric=STRING, period=STRING, strength=DOUBLE, is_seasonal=BOOLEAN)
+RUN_SETTINGS = struct(RUN, lookback_months=INT, step_seconds=INT, cycles=INT, threshold=DOUBLE, method=STRING)
 SIZING = struct(HOST, resource=STRING, capacity=DOUBLE, peak_pct=DOUBLE, required=DOUBLE)

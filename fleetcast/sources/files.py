@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Iterable
 from contextlib import closing
+from functools import reduce
+from operator import or_
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 CSV_OPTIONS = {
     "header": "true",
-    # Check every file's header, so that one with another column order fails instead of being misread.
+    # Check every file's header, so that one without the declared columns fails instead of being misread.
     "enforceSchema": "false",
     # A field that does not parse becomes null, and the rest of its line is kept.
     "mode": "PERMISSIVE",
     "escape": '"',
 }
 
+_FILE_PATH = "_metadata.file_path"
+_GLOB_SIGNS = re.compile(r"[\\*?\[\]{}]")
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that its schema declares."""
@@ -38,13 +47,67 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType, **options:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """The declared columns of a headed CSV file or folder, found by name and typed at the scan."""
+    """The declared columns of a headed CSV file or folder, found by each file's own header and typed at the scan.
+
+    Files with the same header share a scan, so large files are still split over many tasks.
+    """
+    options, declared = CSV_OPTIONS | options, {field.name: field for field in schema}
+
+    def scan(sample: str, files: Column) -> DataFrame:
+        header = spark.read.options(**options).csv(sample).columns
+        require_columns(header, schema, sample)
+        layout = StructType([declared.get(name.lower(), StructField(name, StringType())) for name in header])
+        return spark.read.schema(layout).options(**options).csv(path).where(files).select(*schema.names)
+
+    groups = _files_by_header(spark, path, schema, options)
+    if len(groups) < 2:
+        return scan(path, F.lit(True))
+    # The largest group also gets any file without a usable header, and refuses it.
+    own_files = [F.col(_FILE_PATH).isin(files) for files in groups[1:]]
+    samples = [_GLOB_SIGNS.sub(r"\\\g<0>", unquote(files[0])) for files in groups]
+    return reduce(DataFrame.unionByName, map(scan, samples, [~reduce(or_, own_files), *own_files]))
+
+
+def stream_csv(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
+    """The same for the files that arrive in a folder. Each is read whole, and has one record on each line.
+
+    A column that a file lacks is null, so that one bad file does not stop the stream. Keep brackets, braces and
+    wildcards out of file names: Spark's file streams read a batch that has such a name more than once.
+    """
     options = CSV_OPTIONS | options
-    header = spark.read.options(**options).csv(path).columns
-    require_columns(header, schema, path)
-    declared = {field.name: field for field in schema}
-    layout = StructType([declared.get(name.lower(), StructField(name, StringType())) for name in header])
-    return spark.read.schema(layout).options(**options).csv(path).select(*schema.names)
+    separator = options.get("sep", options.get("delimiter", ","))
+    outside_quotes = rf'\Q{separator}\E(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+    names = F.split(F.lower(F.col("lines")[0]), outside_quotes)
+    header = F.transform(names, lambda name: F.btrim(name, F.lit('"\ufeff')))
+    fields = F.split("line", outside_quotes)
+    in_declared_order = F.array(*(F.get("fields", F.col("places")[index]) for index in range(len(schema))))
+    record = F.from_csv(F.array_join(in_declared_order, separator, ""), schema.toDDL(), options)
+    return (
+        spark.readStream.options(**options)
+        .text(folder, wholetext=True)
+        .select(F.split("value", r"\r?\n").alias("lines"))
+        .withColumn("places", F.array(*(F.array_position(header, name).cast("int") - 1 for name in schema.names)))
+        .select("places", F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"))
+        .select("places", fields.alias("fields"))
+        # Behind a generator, the record is not parsed again for every filter on it.
+        .select(F.inline(F.array(record)))
+    )
+
+
+def _files_by_header(spark: SparkSession, path: str, schema: StructType, options: dict[str, str]) -> list[list[str]]:
+    """The files that name all declared columns, grouped by the line that does, largest group first."""
+    lines = spark.read.options(**options).text(path).where("_metadata.file_block_start = 0")
+    for name in schema.names:
+        lines = lines.where(F.lower("value").contains(name))
+    headers = (
+        lines.select(_FILE_PATH, "value", F.monotonically_increasing_id().alias("place"))
+        .groupBy("file_path")
+        .agg(F.min_by("value", "place"))
+    )
+    groups = defaultdict(list)
+    for file, header in headers.collect():
+        groups[header].append(file)
+    return sorted(groups.values(), key=len, reverse=True)
 
 
 def read_file(
@@ -57,25 +120,41 @@ def read_file(
     return readers[file_format](spark, path, schema, **options)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder, on any Hadoop file system."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
 def list_folder(spark: SparkSession, folder: str) -> frozenset[str]:
-    """The names in a folder of any Hadoop file system; none if the folder does not exist."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return frozenset()
-    return frozenset(status.getPath().getName() for status in file_system.listStatus(path))
+    """The names in a folder; none if the folder does not exist."""
+    return frozenset(status.getPath().getName() for status in _statuses(spark, folder))
+
+
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The same names, each with its size in bytes."""
+    return {status.getPath().getName(): status.getLen() for status in _statuses(spark, folder)}
 
 
-def write_flag(spark: SparkSession, location: str, is_set: bool) -> None:
-    """Keep a yes or no in a file, as one byte or none."""
+def write_note(spark: SparkSession, location: str, note: str) -> None:
+    """Keep a short line of ASCII in a file."""
     file_system, path = _locate(spark, location)
     with closing(file_system.create(path, True)) as stream:
-        stream.writeBytes("Y" if is_set else "")
+        stream.writeBytes(note)
 
 
-def read_flag(spark: SparkSession, location: str) -> bool:
-    """What ``write_flag`` left; no if it never ran."""
+def read_note(spark: SparkSession, location: str) -> str:
+    """What ``write_note`` left; empty if it never ran."""
     file_system, path = _locate(spark, location)
-    return file_system.exists(path) and file_system.getFileStatus(path).getLen() > 0
+    if not file_system.exists(path):
+        return ""
+    with closing(file_system.open(path)) as stream:
+        return stream.readLine() or ""
+
+
+def _statuses(spark: SparkSession, folder: str) -> Iterable[JavaObject]:
+    file_system, path = _locate(spark, folder)
+    return file_system.listStatus(path) if file_system.exists(path) else ()
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

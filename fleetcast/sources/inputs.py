@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast import schemas
@@ -27,16 +27,41 @@ def read_instance_specs(spark: SparkSession, path: str, file_format: str = "parq
     return read_file(spark, path, schemas.INSTANCE_SPECS, file_format)
 
 
-def read_metric_files(spark: SparkSession, path: str) -> DataFrame:
-    """Delivered CSV files, one row with the whole text for each delivery."""
+def read_metric_files(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Delivered CSV files, one row with the whole text for each, from a table of them or from a folder of the files.
+
+    In a folder, at any depth, a file goes by the last name on its path that ends in ``.csv``. It arrived when it was
+    last modified, unless folders named ``arrived_at=...`` and ``file_id=...`` on its path say otherwise.
+    """
+    if file_format == "csv":
+        return _as_deliveries(spark.read.text(path, wholetext=True, recursiveFileLookup=True))
     return read_parquet(spark, path, schemas.METRIC_FILES)
 
 
-def stream_metric_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The deliveries as a stream of the Parquet files that arrive in a folder."""
+def stream_metric_files(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
+    """The deliveries as a stream of what arrives in a folder, in either form."""
+    if file_format == "csv":
+        return _as_deliveries(spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True))
     return spark.readStream.schema(schemas.METRIC_FILES).parquet(folder)
 
 
+def _as_deliveries(texts: DataFrame) -> DataFrame:
+    path = F.col("_metadata.file_path")
+
+    def on_path(name: str) -> Column:
+        # The path is a URL, and the folder's name is escaped once more within it.
+        return F.try_url_decode(F.try_url_decode(F.regexp_extract(path, f"/{name}=([^/]+)/", 1)))
+
+    name = F.regexp_extract(path, r".*/(?:file_name=)?([^/]+\.csv)(/|$)", 1)
+    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return texts.select(
+        F.coalesce(on_path("file_id").try_cast("long"), F.xxhash64(path)),
+        F.coalesce(F.nullif(name, F.lit("")), "_metadata.file_name"),
+        F.coalesce(on_path("arrived_at").try_cast("timestamp_ntz"), modified),
+        "value",
+    ).toDF(*schemas.METRIC_FILES.names)
+
+
 def read_algorithm_registry(spark: SparkSession, location: str, **options: str) -> DataFrame:
     """The operators' model choices, from a ``jdbc:`` URL or from an export as CSV or Parquet.
 

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.catalog import METRICS, TIME_COLUMN, Family, Scope, by_family
+from fleetcast.functions.timegrid import STEP
 from fleetcast.operators.readings import union_metric_families
 from fleetcast.operators.series import regularize, resample_families
 from fleetcast.session import concurrently
-from fleetcast.sources.files import CSV_OPTIONS, read_file
+from fleetcast.sources.files import read_file, stream_csv
 
 
 @dataclass(frozen=True)
@@ -43,25 +45,30 @@ class MetricSource:
         """The long table of the raw readings in scope."""
         return union_metric_families(self.read_families(spark, scope), scope)
 
-    def read_buckets(self, spark: SparkSession, scope: Scope = METRICS, during: Column | None = None) -> DataFrame:
-        """The 5-minute means of the readings in scope. ``during``, a condition on ``ts``, reaches the scan."""
+    def read_buckets(
+        self, spark: SparkSession, scope: Scope = METRICS, during: Column | None = None, step: timedelta = STEP
+    ) -> DataFrame:
+        """The bucket means of the readings in scope. ``during``, a condition on ``ts``, reaches the scan."""
         tables = self.read_families(spark, scope)
         if during is not None:
             tables = {key: wide.withColumn("ts", F.col(TIME_COLUMN)).where(during) for key, wide in tables.items()}
-        return resample_families(tables, scope)
+        return resample_families(tables, scope, step)
 
-    def read_series(self, spark: SparkSession, scope: Scope = METRICS, during: Column | None = None) -> DataFrame:
+    def read_series(
+        self, spark: SparkSession, scope: Scope = METRICS, during: Column | None = None, step: timedelta = STEP
+    ) -> DataFrame:
         """Those means as gapless indexed series, ready for the models."""
-        return regularize(self.read_buckets(spark, scope, during))
+        return regularize(self.read_buckets(spark, scope, during, step), step)
 
     def stream(self, spark: SparkSession, scope: Scope = METRICS) -> DataFrame:
         """The long table of readings, as a stream of the files that arrive in each family's folder."""
-        options = {**(CSV_OPTIONS if self.file_format == "csv" else {}), **self.options}
-        streams = {
-            family: spark.readStream.load(self.path(family), self.file_format, family.schema, **options)
-            for family in by_family(scope)
-        }
-        return union_metric_families(streams, scope)
+
+        def arriving(family: Family) -> DataFrame:
+            if self.file_format == "csv":
+                return stream_csv(spark, self.path(family), family.schema, **self.options)
+            return spark.readStream.load(self.path(family), self.file_format, family.schema, **self.options)
+
+        return union_metric_families({family: arriving(family) for family in by_family(scope)}, scope)
 
 
 def read_metrics_csv(spark: SparkSession, location: str, scope: Scope = METRICS, **options: str) -> DataFrame:

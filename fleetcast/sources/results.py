@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fleetcast import schemas
-from fleetcast.catalog import Scope, metric_scope
+from fleetcast.catalog import PROVIDERS, Scope, metric_scope
 from fleetcast.operators.readings import in_scope
 from fleetcast.operators.trace import RESOURCES
 from fleetcast.session import series_sized_windows
@@ -29,6 +29,11 @@ def seasonality_table(location: str) -> ParquetTable:
     return ParquetTable(f"{location}/seasonality", schemas.SEASONALITY, _RUN_PARTITIONS)
 
 
+def settings_table(location: str) -> ParquetTable:
+    """The settings of every decomposition run stored under ``location``."""
+    return ParquetTable(f"{location}/settings", schemas.RUN_SETTINGS, ("run_id",))
+
+
 def sizing_table(location: str) -> ParquetTable:
     """The required capacity of each host and resource."""
     return ParquetTable(location, schemas.SIZING, ("resource",))
@@ -66,3 +71,10 @@ def write_decomposition(table: ParquetTable, rows: DataFrame, run_id: str, scope
 def write_sizing(sizing: DataFrame, location: str) -> None:
     """Replace the stored sizing of all resources."""
     sizing_table(location).replace(sizing, covering=[(resource,) for resource in RESOURCES])
+
+
+def write_report(rows: DataFrame, location: str) -> DataFrame:
+    """Store a table with a few rows per host in the place of the last run's for the same providers, and return it."""
+    table = ParquetTable(location, rows.schema.toNullable(), ("provider",))
+    table.replace(rows, covering=[(provider,) for provider in PROVIDERS])
+    return table.read(rows.sparkSession)

@@ -1,4 +1,4 @@
-"""Partitioned Parquet tables that are replaced or upserted one partition at a time.
+"""Partitioned Parquet tables that are replaced or merged one partition at a time.
 
 Writes use Spark's dynamic partition overwrite: tasks write to a staging folder, and partitions are
 swapped only when the whole job has succeeded. A lost executor or a failed job leaves the table as it was.
@@ -15,14 +15,12 @@ from pyspark.sql.types import StructType
 
 from fleetcast.schemas import HOST_KEY
 from fleetcast.session import cached
-from fleetcast.sources.files import list_folder, read_flag, write_flag
+from fleetcast.sources.files import exists, list_folder, read_note, write_note
 
-HOST_SHARDS = 16
+SHARDS_SETTING, HOST_SHARDS = "spark.fleetcast.shards", 16
 
-
-def host_shard() -> Column:
-    """The partition of a host, in tables that hold a few rows for each."""
-    return F.pmod(F.xxhash64(*HOST_KEY), F.lit(HOST_SHARDS)).cast("int")
+# Spark skips names that start with an underscore when it reads a table.
+_SAVED_ROWS, _IS_SWAPPING = "_merge/rows", "_merge/is_swapping"
 
 
 def with_day(frame: DataFrame) -> DataFrame:
@@ -46,7 +44,7 @@ class ParquetTable:
 
     def read(self, spark: SparkSession, *partition: str) -> DataFrame:
         """The stored rows, if any. Values for the leading partition columns spare listing the rest."""
-        folder = self._folder(partition)
+        folder = self.folder(partition)
         if not list_folder(spark, folder):
             return self._no_rows(spark)
         return spark.read.schema(self.schema).option("basePath", self.location).parquet(folder).to(self.schema)
@@ -55,10 +53,11 @@ class ParquetTable:
         """The part with one value of the first partition column, as a table without that column."""
         first, *others = self.partition_by
         schema = StructType([field for field in self.schema if field.name != first])
-        return ParquetTable(self._folder([value]), schema, others)
+        return ParquetTable(self.folder([value]), schema, others)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to those stored."""
+        self.finish_merge(rows.sparkSession)
         rows.select(*self.schema.names).write.parquet(self.location, "append", list(self.partition_by))
 
     def replace(self, rows: DataFrame, covering: Iterable[Sequence[str]] = ()) -> None:
@@ -68,7 +67,7 @@ class ParquetTable:
         it has no rows for them, so that they do not go on serving an earlier run's result.
         """
         spark = rows.sparkSession
-        before = {folder: list_folder(spark, folder) for folder in map(self._folder, covering)}
+        before = {folder: list_folder(spark, folder) for folder in map(self.folder, covering)}
         writer = rows.select(*self.schema.names).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.location, "overwrite", list(self.partition_by))
         for folder, files in before.items():
@@ -79,47 +78,60 @@ class ParquetTable:
         """Gather rows by partition to get few, large files. Spark splits partitions that are too big."""
         return rows.hint("rebalance", *self.partition_by)
 
+    def sharded(self, rows: DataFrame) -> DataFrame:
+        """Add ``shard`` by this table's number of shards, which ``SHARDS_SETTING`` fixes when it is first used."""
+        spark, location = rows.sparkSession, f"{self.location}/_shards"
+        if not (shards := read_note(spark, location)):
+            write_note(spark, location, shards := spark.conf.get(SHARDS_SETTING, str(HOST_SHARDS)))
+        return rows.withColumn("shard", F.pmod(F.xxhash64(*HOST_KEY), F.lit(int(shards))).cast("int"))
+
+    def partition_values(self) -> Column:
+        """A row's partition, as it is written in the names of the folders."""
+        return F.array(*(F.col(name).cast("string") for name in self.partition_by))
+
+    def read_partitions(self, spark: SparkSession, partitions: Iterable[Sequence[str]]) -> DataFrame:
+        """The stored rows of some partitions. No other folder is listed."""
+        self.finish_merge(spark)
+        folders = [folder for folder in map(self.folder, partitions) if exists(spark, folder)]
+        if not folders:
+            return self._no_rows(spark)
+        return spark.read.schema(self.schema).option("basePath", self.location).parquet(*folders).to(self.schema)
+
     def touched_by(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the partitions in which ``changes`` fall; no other file is read.
+        """The stored rows of the partitions in which ``changes`` fall.
 
         Only the partition values are collected, which is one short row for each folder of the table.
         """
-        names = [name for name in self.partition_by if name in changes.columns]
-        partition = F.concat_ws("/", *(F.col(name).cast("string") for name in names))
-        touched = [value for (value,) in changes.select(partition).distinct().collect()]
-        return self.read(changes.sparkSession).where(partition.isin(touched))
+        touched = [values for (values,) in changes.select(self.partition_values()).distinct().collect()]
+        return self.read_partitions(changes.sparkSession, touched)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the touched partitions as ``combine(their stored rows, changes)``.
+        """Rewrite the touched partitions as ``combine(their stored rows, changes)``. For large changes only."""
+        with cached(changes):
+            self.rewrite(combine(self.touched_by(changes), changes))
 
-        Those rows exist nowhere else, and swapping partitions is not atomic. So the result is first saved
-        beside the table, and a merge that was killed during the swap is finished by the next one.
-        """
-        spark = changes.sparkSession
-        # Spark skips folders that start with an underscore when it reads the table.
-        saved, is_swapping = f"{self.location}/_merge/rows", f"{self.location}/_merge/is_swapping"
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace partitions by rows that were computed from them.
 
-        def swap() -> None:
+        Those rows exist nowhere else, and swapping partitions is not atomic. So they are first saved beside the
+        table, and a swap that was killed is finished before the table is next changed.
+        """
+        rows.select(*self.schema.names).write.parquet(f"{self.location}/{_SAVED_ROWS}", "overwrite")
+        write_note(rows.sparkSession, f"{self.location}/{_IS_SWAPPING}", "yes")
+        self.finish_merge(rows.sparkSession)
+
+    def finish_merge(self, spark: SparkSession) -> None:
+        """Swap in the saved rows of a rewrite, if there are any, and leave no second copy of them."""
+        saved, is_swapping = f"{self.location}/{_SAVED_ROWS}", f"{self.location}/{_IS_SWAPPING}"
+        if read_note(spark, is_swapping):
             self.replace(self.clustered(spark.read.schema(self.schema).parquet(saved)))
-            write_flag(spark, is_swapping, False)
-
-        if read_flag(spark, is_swapping):
-            swap()
-        with cached(changes):
-            combine(self.touched_by(changes), changes).select(*self.schema.names).write.parquet(saved, "overwrite")
-        write_flag(spark, is_swapping, True)
-        swap()
-
-    def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
-        """Insert ``changes``, each in the place of the stored row with the same key."""
-        self.merge(
-            changes.select(*self.schema.names),
-            lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new),
-        )
+            write_note(spark, is_swapping, "")
+            self._no_rows(spark).write.parquet(saved, "overwrite")
 
     def _no_rows(self, spark: SparkSession) -> DataFrame:
         return literal_row(spark, self.schema).limit(0)
 
-    def _folder(self, values: Sequence[str]) -> str:
+    def folder(self, values: Sequence[str]) -> str:
+        """Where the partition with these values of the leading partition columns is kept."""
         parts = (f"{name}={value}" for name, value in zip(self.partition_by, values))
         return "/".join([self.location, *parts])

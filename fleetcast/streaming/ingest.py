@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetcast.operators.deliveries import delivered_readings, quarantined
+from fleetcast.operators.deliveries import delivered_readings, known_lines, quarantined
 from fleetcast.operators.readings import measured
 from fleetcast.schemas import BIGINT, DATE, QUARANTINE, SERIES, struct
 from fleetcast.session import cached
+from fleetcast.sources.changes import ChangeTable
 from fleetcast.sources.tables import ParquetTable, with_day
 from fleetcast.streaming.runner import start
 
 
-def series_table(output: str) -> ParquetTable:
-    """The distinct readings so far, by day and by the batch that first brought them."""
-    return ParquetTable(f"{output}/series", struct(SERIES, day=DATE, batch_id=BIGINT), ("day", "batch_id"))
+def series_table(output: str) -> ChangeTable:
+    """The distinct readings so far, by day."""
+    return ChangeTable(ParquetTable(f"{output}/series", struct(SERIES, day=DATE), ("day",)), SERIES.names)
 
 
 def quarantine_table(output: str) -> ParquetTable:
@@ -33,10 +34,6 @@ def start_ingest(files: DataFrame, output: str, every: str | None = None) -> Str
 
 def ingest_batch(output: str, files: DataFrame, batch_id: int) -> None:
     """Store the readings that no earlier batch had. Only the days they fall in are searched."""
-    series, batch = series_table(output), F.lit(batch_id)
-    readings = with_day(measured(delivered_readings(files)).select(*SERIES.names).distinct())
-    with cached(readings):
-        earlier = series.touched_by(readings).where(F.col("batch_id") < batch)
-        new = readings.join(earlier, SERIES.names, "left_anti")
-        series.replace(series.clustered(new.withColumn("batch_id", batch)))
-    quarantine_table(output).replace(quarantined(files).withColumn("batch_id", batch))
+    with cached(known_lines(files)) as lines:
+        series_table(output).add_new(with_day(measured(delivered_readings(lines)).select(*SERIES.names)))
+        quarantine_table(output).replace(quarantined(files, lines).withColumn("batch_id", F.lit(batch_id)))

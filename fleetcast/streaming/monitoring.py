@@ -7,23 +7,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetcast.operators.census import host_status, mark_silent
 from fleetcast.operators.outlook import bound_breaches
-from fleetcast.schemas import BIGINT, DOUBLE, HOST, INT, SERIES, SERIES_KEY, STRING, TIMESTAMP, struct
+from fleetcast.schemas import BIGINT, DATE, DOUBLE, HOST, INT, SERIES, SERIES_KEY, STRING, TIMESTAMP, struct
+from fleetcast.sources.changes import ChangeTable, newest_by
 from fleetcast.sources.results import forecast_table
-from fleetcast.sources.tables import ParquetTable, host_shard
+from fleetcast.sources.tables import ParquetTable, with_day
 from fleetcast.streaming.runner import start
 
 
-def host_table(output: str) -> ParquetTable:
-    """The activity and latest value of every series seen so far."""
+def host_table(output: str) -> ChangeTable:
+    """The activity and latest value of every series seen so far. Each change of a row adds to its readings."""
     activity = struct(readings=BIGINT, first_ts=TIMESTAMP, last_ts=TIMESTAMP, latest_value=DOUBLE, shard=INT)
-    return ParquetTable(f"{output}/hosts", struct(HOST, struct(metric=STRING), activity), ("shard",))
+    files = ParquetTable(f"{output}/hosts", struct(HOST, struct(metric=STRING), activity), ("shard",))
+    return ChangeTable(files, SERIES_KEY, newest_by("readings"))
 
 
 def start_host_status(readings: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep a live census. The state is one row per series, and changed rows are upserted."""
+    """Keep a live census. The state is one row per series, and only changed rows are written."""
+    table = host_table(output)
 
     def store(changed: DataFrame, _batch_id: int) -> None:
-        host_table(output).upsert(changed.withColumn("shard", host_shard()), SERIES_KEY)
+        table.add(table.files.sharded(changed))
 
     return start(host_status(readings).writeStream.outputMode("update").foreachBatch(store), output, every)
 
@@ -33,20 +36,25 @@ def read_host_status(spark: SparkSession, output: str) -> DataFrame:
     return mark_silent(host_table(output).read(spark).drop("shard"))
 
 
-def breach_table(output: str) -> ParquetTable:
+def breach_table(output: str) -> ChangeTable:
     """The distinct readings found outside their bounds."""
-    schema = struct(SERIES, predict_value=DOUBLE, predict_min=DOUBLE, predict_max=DOUBLE, side=STRING)
-    return ParquetTable(f"{output}/breaches", schema, ())
+    schema = struct(SERIES, predict_value=DOUBLE, predict_min=DOUBLE, predict_max=DOUBLE, side=STRING, day=DATE)
+    return ChangeTable(ParquetTable(f"{output}/breaches", schema, ("day",)), SERIES.names)
 
 
-def start_breach_watch(
-    readings: DataFrame, forecasts: str, output: str, every: str | None = None
-) -> StreamingQuery:
-    """Report readings outside the bounds of the forecast table stored at ``forecasts``.
+def start_breach_watch(readings: DataFrame, forecasts: str, output: str, every: str | None = None) -> StreamingQuery:
+    """Report readings outside the bounds of the forecast that is published at ``forecasts`` when they arrive."""
 
-    The state holds only breaches, and only within one forecast's horizon: start a new watch with each newly
-    published forecast.
-    """
-    published = forecast_table(forecasts).read(readings.sparkSession)
-    breaches = bound_breaches(readings, published).dropDuplicates(SERIES.names)
-    return start(breaches.writeStream.format("parquet").option("path", breach_table(output).location), output, every)
+    def judge(batch: DataFrame) -> None:
+        breach_table(output).add_new(with_day(bound_breaches(batch, forecast_table(forecasts).read(batch.sparkSession))))
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        try:
+            judge(batch)
+        except Exception as error:
+            # The forecast may be republished between listing its files and reading them.
+            if "FILE_NOT_EXIST" not in str(error):
+                raise
+            judge(batch)
+
+    return start(readings.writeStream.foreachBatch(store), output, every)

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from fleetcast.functions.windows import so_far, whole
+from fleetcast.functions.capacity import required_capacity
+from fleetcast.functions.windows import Keys, so_far, whole
 from fleetcast.operators.sizing import size_to_peak
 from fleetcast.operators.trace import observed_usage
 from fleetcast.schemas import BIGINT, DOUBLE, HOST, INT, STRING, TRACE_KEY, struct
-from fleetcast.sources.tables import ParquetTable, host_shard
+from fleetcast.sources.changes import ChangeTable
+from fleetcast.sources.tables import ParquetTable
 from fleetcast.streaming.runner import start
 
 # Usages this close to the peak count as reaching it.
@@ -22,10 +24,10 @@ PEAK_TIE = 1e-9
 PEAK_SIZING = struct(HOST, resource=STRING, peak_pct=DOUBLE, peak_seq=BIGINT, capacity=DOUBLE, required=DOUBLE)
 
 
-def peak_table(output: str) -> ParquetTable:
+def peak_table(output: str) -> ChangeTable:
     """The sizing of each host and resource, with the ``contenders`` for being first to reach the peak."""
-    contenders = ArrayType(struct(value=DOUBLE, seq=BIGINT))
-    return ParquetTable(f"{output}/sizing", struct(PEAK_SIZING, contenders=contenders, shard=INT), ("shard",))
+    schema = struct(PEAK_SIZING, contenders=ArrayType(struct(value=DOUBLE, seq=BIGINT)), batch_id=BIGINT, shard=INT)
+    return ChangeTable(ParquetTable(f"{output}/sizing", schema, ("shard",)), TRACE_KEY, _highest)
 
 
 def start_peak_sizing(
@@ -35,16 +37,18 @@ def start_peak_sizing(
     return start(trace.writeStream.foreachBatch(partial(size_batch, specs, output)), output, every)
 
 
-def size_batch(specs: DataFrame, output: str, trace: DataFrame, _batch_id: int) -> None:
-    """Merge a batch's peaks with the stored ones. Maxima and minima are unchanged by a second merge."""
+def size_batch(specs: DataFrame, output: str, trace: DataFrame, batch_id: int) -> None:
+    """Store the sizing by a batch's own peaks. The table folds it with that of other batches."""
+    table, sized = peak_table(output), size_to_peak(_settle_peaks(_near_peak(observed_usage(trace)), TRACE_KEY), specs)
+    table.add(table.files.sharded(sized).withColumn("batch_id", F.lit(batch_id).cast("long")))
 
-    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        changed = arrived.select(*TRACE_KEY).distinct()
-        earlier = stored.join(changed, list(TRACE_KEY)).select(*TRACE_KEY, "shard", F.inline("contenders"))
-        resized = size_to_peak(_settle_peaks(earlier.unionByName(arrived)), specs)
-        return stored.join(changed, list(TRACE_KEY), "left_anti").unionByName(resized)
 
-    peak_table(output).merge(_near_peak(observed_usage(trace)).withColumn("shard", host_shard()), combine)
+def _highest(rows: DataFrame, keys: Keys) -> DataFrame:
+    """The peak over all batches, at the capacity of the newest. Maxima and minima ignore a batch that came twice."""
+    newest = F.max(F.struct("batch_id", "capacity")).over(whole(keys, "seq"))
+    contenders = rows.select(*keys, "batch_id", "capacity", F.inline("contenders")).withColumn("newest", newest)
+    peaks = _settle_peaks(contenders, keys, "newest").select("*", "newest.*")
+    return peaks.withColumn("required", required_capacity(F.col("peak_pct"), F.col("capacity")))
 
 
 def _near_peak(usage: DataFrame) -> DataFrame:
@@ -67,18 +71,18 @@ def _near_peak(usage: DataFrame) -> DataFrame:
     return near.drop("level")
 
 
-def _settle_peaks(contenders: DataFrame) -> DataFrame:
+def _settle_peaks(contenders: DataFrame, keys: Keys, *carried: str) -> DataFrame:
     """The peak of each series and the first row to tie with it.
 
     A slightly higher peak may yet put that row out of reach, so the rows that would then follow it are kept.
     """
     value = F.col("value")
-    best_before = F.max(value).over(so_far(TRACE_KEY, "seq", ahead=-1))
-    ties = F.max(value).over(whole(TRACE_KEY, "seq")) - value <= PEAK_TIE
+    best_before = F.max(value).over(so_far(keys, "seq", ahead=-1))
+    ties = F.max(value).over(whole(keys, "seq")) - value <= PEAK_TIE
     return (
         contenders.withColumn("contends", ties & (best_before.isNull() | (value > best_before)))
         .where("contends")
-        .groupBy(*TRACE_KEY, "shard")
+        .groupBy(*keys, *carried)
         .agg(
             F.max(value).alias("peak_pct"),
             F.min("seq").alias("peak_seq"),

@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,6 +52,11 @@ def write_family_csv(folder: Path, family: Family, hosts: Mapping[str, Sequence]
     (folder / family.file_name / "export.csv").write_text("\n".join(lines))
 
 
+def rows_by_file(folder: str) -> dict[Path, int]:
+    """The size of every Parquet file under a folder, hidden ones included."""
+    return {file: pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet")}
+
+
 def fetch(result: DataFrame, *order: str) -> pd.DataFrame:
     rows = result.toArrow().to_pandas()
     return rows.sort_values(list(order), ignore_index=True) if order else rows

@@ -10,13 +10,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fleetcast.operators.registry import resolve_models
-from fleetcast.schemas import ALGORITHM_REGISTRY, FORECAST, INT, STRING, struct
+from fleetcast.schemas import ALGORITHM_REGISTRY, FORECAST, HOST, HOST_KEY, INT, STRING, struct
+from fleetcast.sources.changes import FEW_WRITES, ChangeTable, newest_by
 from fleetcast.sources.files import MissingColumnsError
-from fleetcast.sources.inputs import REGISTRY_TABLE, read_algorithm_registry, read_usage_trace
-from fleetcast.sources.metrics import read_metrics_csv, read_metrics_parquet
+from fleetcast.sources.inputs import REGISTRY_TABLE, read_algorithm_registry, read_metric_files, read_usage_trace
+from fleetcast.sources.metrics import MetricSource, read_metrics_csv, read_metrics_parquet
 from fleetcast.sources.results import export_forecasts, forecast_table, write_forecasts
-from fleetcast.sources.tables import ParquetTable
-from tests.helpers import START, assert_same, frame
+from fleetcast.sources.tables import SHARDS_SETTING, ParquetTable
+from fleetcast.streaming.runner import start
+from tests.helpers import START, assert_same, frame, rows_by_file
 
 NOON = datetime(2024, 5, 1, 12)
 
@@ -44,13 +46,31 @@ def test_csv_columns_are_found_by_name_and_typed(spark, tmp_path):
     assert_same(readings, [("a ", NOON, 1.5), ("b", NOON, None), ("c", NOON, None)])
 
 
-def test_csv_files_with_different_headers_fail_instead_of_being_misread(spark, tmp_path):
-    folder = tmp_path / "pod.csv"
-    folder.mkdir()
-    for name, columns in (("a", "mean_cpu_usage,mean_memory_usage"), ("b", "mean_memory_usage,mean_cpu_usage")):
-        (folder / f"{name}.csv").write_text(f"datetime,host_name,{columns}\n{NOON},a,1,2\n")
-    with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE"):
-        read_metrics_csv(spark, str(tmp_path), ["pod"]).collect()
+def test_csv_files_are_read_by_their_own_headers_in_batch_and_in_a_stream(spark, tmp_path):
+    files = {
+        "a.csv": f"datetime,host_name,mean_cpu_usage,mean_memory_usage\n{NOON},a,1,2\n",
+        "b (1).csv": f'mean_memory_usage,HOST_NAME,zone,datetime,mean_cpu_usage\r\n4,"b,""c",z,{NOON},3\r\n',
+        "c.csv": f"datetime,host_name,mean_memory_usage,mean_cpu_usage\n\n{NOON},c,n/a,5",
+    }
+    (tmp_path / "pod.csv").mkdir()
+    for name, text in files.items():
+        (tmp_path / "pod.csv" / name).write_text(text)
+    source, output = MetricSource(str(tmp_path), "csv"), str(tmp_path / "output")
+    start(source.stream(spark, ["pod"]).writeStream.option("path", f"{output}/rows"), output).awaitTermination()
+
+    values = {"a": (1, 2), 'b,"c': (3, 4), "c": (5, None)}
+    expected = [(host, NOON, *cell) for host, pair in values.items() for cell in zip(("cpu", "memory"), pair)]
+    for readings in (source.read(spark, ["pod"]), spark.read.parquet(f"{output}/rows")):
+        assert_same(readings.select("host_id", "ts", "metric", "value"), expected)
+
+
+def test_deliveries_are_read_from_a_folder_of_files(spark, tmp_path):
+    for folder, text in (("monday", "plain"), ("arrived_at=2024-05-01 12%3A00%3A00/file_id=7", "labelled")):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "cpu.csv").write_text(text)
+    labelled, plain = read_metric_files(spark, str(tmp_path), "csv").orderBy("csv_text").collect()
+    assert labelled == (7, "cpu.csv", NOON, "labelled")
+    assert plain.file_name == "cpu.csv" and plain.arrived_at > NOON
 
 
 def test_a_family_that_lacks_a_column_is_refused(spark, tmp_path):
@@ -98,13 +118,51 @@ def test_forecasts_are_exported_to_one_target_per_pair(spark, tmp_path):
         export_forecasts(rows, ["vm"], "json", str(tmp_path / "{provider}"))
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
+def upsert(table, changes, key):
+    table.merge(changes, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new))
+
+
+def test_a_merge_rewrites_only_the_partitions_it_touches_and_keeps_no_second_copy(spark, table):
     assert table.read(spark).isEmpty()
-    table.upsert(frame(spark, table.schema, [("a", 1, 10), ("a", 2, 20), ("b", 3, 30)]), ["key"])
+    upsert(table, frame(spark, table.schema, [("a", 1, 10), ("a", 2, 20), ("b", 3, 30)]), ["key"])
     untouched = table.read(spark, "b").inputFiles()
-    table.upsert(frame(spark, table.schema, [("a", 2, 21), ("c", 4, 40)]), ["key"])
+    upsert(table, frame(spark, table.schema, [("a", 2, 21), ("c", 4, 40)]), ["key"])
     assert_same(table.read(spark), [("a", 1, 10), ("a", 2, 21), ("b", 3, 30), ("c", 4, 40)])
     assert table.read(spark, "b").inputFiles() == untouched
+    assert sum(rows_by_file(table.location).values()) == 4
+
+
+def test_a_hundred_changed_hosts_among_a_hundred_thousand_write_a_hundred_rows(spark, tmp_path):
+    files = ParquetTable(str(tmp_path), struct(HOST, version=INT, shard=INT), ("shard",))
+    hosts = ChangeTable(files, HOST_KEY, newest_by("version"))
+
+    def change(count, version):
+        rows = spark.range(count).selectExpr("'vm' AS provider", "string(id) AS host_id", f"{version} AS version")
+        hosts.add(files.sharded(rows))
+        return rows_by_file(files.location)
+
+    before, after = change(100_000, 1), change(100, 2)
+    assert before.items() <= after.items() and sum(after.values()) == 100_100
+    assert_same(hosts.read(spark).groupBy("version").count(), [(1, 99_900), (2, 100)])
+
+
+def test_a_table_keeps_the_number_of_shards_that_it_began_with(spark, table):
+    hosts = spark.range(99).selectExpr("'vm' AS provider", "string(id) AS host_id")
+    spark.conf.set(SHARDS_SETTING, 3)
+    table.sharded(hosts)
+    spark.conf.unset(SHARDS_SETTING)
+    assert_same(table.sharded(hosts).select("shard").distinct(), [(0,), (1,), (2,)])
+
+
+def test_changes_are_compacted_once_they_outweigh_their_partition(spark, table):
+    changes = ChangeTable(table, ["key"], newest_by("value"))
+    changes.add(frame(spark, table.schema, [("a", 2, 0), ("b", 3, 0)]))
+    untouched = table.read(spark, "b").inputFiles()
+    for value in range(FEW_WRITES):
+        changes.add(frame(spark, table.schema, [("a", 1, value)]))
+    changes.add(frame(spark, table.schema, []))
+    assert_same(table.read(spark), [("a", 1, FEW_WRITES - 1), ("a", 2, 0), ("b", 3, 0)])
+    assert len(table.read(spark, "a").inputFiles()) == 1 and table.read(spark, "b").inputFiles() == untouched
 
 
 def test_a_merge_killed_while_swapping_partitions_loses_nothing(spark, table, monkeypatch):
@@ -112,18 +170,18 @@ def test_a_merge_killed_while_swapping_partitions_loses_nothing(spark, table, mo
         shutil.rmtree(f"{table.location}/part=a")
         raise InterruptedError
 
-    table.upsert(frame(spark, table.schema, [("a", 1, 10), ("a", 2, 20)]), ["key"])
+    upsert(table, frame(spark, table.schema, [("a", 1, 10), ("a", 2, 20)]), ["key"])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(ParquetTable, "replace", die_between_delete_and_rename)
-        table.upsert(frame(spark, table.schema, [("a", 2, 21)]), ["key"])
-    table.upsert(frame(spark, table.schema, [("b", 3, 30)]), ["key"])
+        upsert(table, frame(spark, table.schema, [("a", 2, 21)]), ["key"])
+    upsert(table, frame(spark, table.schema, [("b", 3, 30)]), ["key"])
     assert_same(table.read(spark), [("a", 1, 10), ("a", 2, 21), ("b", 3, 30)])
 
 
 def test_a_finished_merge_is_not_replayed_over_later_writes(spark, table):
-    table.upsert(frame(spark, table.schema, [("a", 1, 10)]), ["key"])
+    upsert(table, frame(spark, table.schema, [("a", 1, 10)]), ["key"])
     table.replace(frame(spark, table.schema, [("a", 2, 20)]))
-    table.upsert(frame(spark, table.schema, []), ["key"])
+    upsert(table, frame(spark, table.schema, []), ["key"])
     assert_same(table.read(spark), [("a", 2, 20)])
 
 
@@ -135,7 +193,7 @@ def test_tasks_that_die_halfway_through_a_write_leave_no_rows_behind(spark, tabl
 
     rows = [(part, key, 1) for part in "ab" for key in range(50)]
     table.replace(frame(spark, table.schema, rows).repartition(3).mapInArrow(die_once, table.schema))
-    table.upsert(frame(spark, table.schema, [("b", 49, 2)]).mapInArrow(die_once, table.schema), ["part", "key"])
+    upsert(table, frame(spark, table.schema, [("b", 49, 2)]).mapInArrow(die_once, table.schema), ["part", "key"])
     assert_same(table.read(spark), [*rows[:-1], ("b", 49, 2)])
 
 

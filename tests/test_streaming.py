@@ -1,19 +1,22 @@
 """Streams reach the batch result across restarts, late rows and batches that are tried twice."""
 
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from fleetcast.catalog import CPU, FAMILIES
 from fleetcast.models.base import format_forecast
 from fleetcast.models.first_order import forecast_first_order
 from fleetcast.operators.series import to_series
 from fleetcast.schemas import FORECAST, INSTANCE_SPECS, METRIC_FILES, SERIES, USAGE_TRACE
+from fleetcast.sources.metrics import MetricSource
 from fleetcast.sources.results import write_forecasts
 from fleetcast.streaming import ingest, monitoring, peaks, refresh, resample
 from tests.awkward_fleet import line_and_sine
-from tests.helpers import START, assert_same, frame, readings_of
+from tests.helpers import START, assert_same, frame, readings_of, rows_by_file, write_family_csv
 
 
 @pytest.fixture
@@ -59,7 +62,47 @@ def test_refresh_republishes_touched_pairs_only(spark, deliver, output):
     in_one_run = format_forecast(forecast_first_order(to_series(processor.union(correction).union(memory))))
     assert_same(published.read(spark), in_one_run.toArrow())
     assert published.read(spark, "vm", "memory").inputFiles() == untouched
-    assert refresh.received_table(output).read(spark).count() == 401
+    assert_same(refresh.received_table(output).read(spark).agg(F.count("*"), F.sum("readings")), [(400, 401)])
+
+
+def test_a_delivery_for_one_host_refits_that_host_only_and_from_buckets(spark, deliver, output):
+    refitted = []
+
+    def recording(series, scope):
+        refitted.append(dict(series.groupBy("host_id").count().collect()))
+        return refresh.by_first_order(series, scope)
+
+    start = partial(refresh.start_refresh, forecaster=recording)
+    deliver(start, cpu(spark, *((host, minute, 1.0) for host in "abc" for minute in range(50))))
+    deliver(start, cpu(spark, ("b", 50, 7.0)))
+    assert refitted[-1] == {"b": 11}
+    assert sum(rows_by_file(f"{output}/received").values()) == 2 * 31
+    published = refresh.refreshed_table(output).read(spark).groupBy("host_id", "predict_value").count()
+    assert_same(published, [("a", 1, 288), ("b", 7, 288), ("c", 1, 288)])
+
+
+def test_delivered_files_correct_the_history_and_their_own_forecasts(spark, tmp_path, output):
+    registry, inbox = tmp_path / "registry.csv", tmp_path / "inbox"
+    registry.write_text("algo_id,pvdr_id,usg_at,algorithm_nm\n1,openstack,Y,Autoreg\n2,k8s,Y,Autoreg\n")
+    inbox.mkdir()
+    for family in FAMILIES:
+        write_family_csv(tmp_path, family, {"a": line_and_sine(99), "b": [1.0, 2.0]} if family is CPU else {})
+
+    def published_after(**texts):
+        for folder, text in texts.items():
+            (inbox / folder).mkdir()
+            (inbox / folder / "cpu.csv").write_text(text)
+        locations = (MetricSource(str(tmp_path), "csv"), str(inbox), str(registry), output)
+        refresh.start_delivery_refresh(spark, *locations, delivery_format="csv").awaitTermination()
+        rows = refresh.delivered_forecast_table(output).read(spark)
+        return rows.groupBy("host_id", "model", "delivered", F.expr("if(model = 'Naive', predict_value, 0)")).count()
+
+    kept = ("a", "Autoreg", 0, 0, 288)
+    assert_same(published_after(), [kept, ("b", "Naive", 0, 2, 288)])
+    # The damaged file and line are made up for the test.
+    good = f"mean_cpu_usage,host_name,datetime\n5,b,{at(5)}\nbroken\n6,c,{at(0)}\n"
+    expected = [kept, ("b", "Naive", 1, 5, 288), ("c", "Naive", 1, 6, 288)]
+    assert_same(published_after(first=good, again=good, damaged="x,y\n1"), expected)
 
 
 def test_late_rows_correct_their_buckets(spark, deliver, output):
@@ -102,6 +145,22 @@ def test_each_breach_is_reported_once(spark, deliver, tmp_path, output):
     assert_same(breaches, [("a", at(4), 7, "above"), ("a", at(0), 3, "below")])
 
 
+def test_a_running_watch_picks_up_a_republished_forecast(spark, tmp_path, output):
+    forecasts, inbox = str(tmp_path / "forecasts"), tmp_path / "inbox"
+    inbox.mkdir()
+    readings = spark.readStream.schema(SERIES).parquet(str(inbox))
+    watch = monitoring.start_breach_watch(readings, forecasts, output, every="0.2 seconds")
+    try:
+        for minute, upper in enumerate([6.0, 9.0, 5.0]):
+            bounds = [("vm", "a", "cpu", START, 4.0, 3.0, upper, "Harmonic")]
+            write_forecasts(frame(spark, FORECAST, bounds), forecasts, ["vm/cpu"])
+            cpu(spark, ("a", minute, 7.0)).write.parquet(str(inbox), "append")
+            watch.processAllAvailable()
+    finally:
+        watch.stop()
+    assert_same(monitoring.breach_table(output).read(spark).select("ts", "predict_max"), [(at(0), 6), (at(2), 5)])
+
+
 def test_a_slightly_higher_peak_moves_on_to_the_next_tie(spark, deliver, output):
     specs = frame(spark, INSTANCE_SPECS, [("vm", host, 4, 2.0, 16.0, 10.0) for host in "ab"])
 
