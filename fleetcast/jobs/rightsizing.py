@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.functions.windows import Keys
 from fleetcast.models.base import HORIZON
-from fleetcast.models.boosted import Boosting, forecast_boosted
+from fleetcast.models.boosted import forecast_boosted, forecast_boosted_in_parts
 from fleetcast.models.curves import forecast_harmonic
-from fleetcast.operators.lags import LAGS
+from fleetcast.models.lag_trees import Boosting
+from fleetcast.operators.instance_sizes import choose_sizes, with_assumed_specs
 from fleetcast.operators.outlook import forecast_peak
 from fleetcast.operators.series import HOLDOUT, holdout_split, training_part
 from fleetcast.operators.sizing import InstanceSpec, recommend_specs, size_to_peak
-from fleetcast.operators.trace import prepare_tail, resource_series, tail_as_one_host, trace_series
+from fleetcast.operators.trace import TAIL_ROWS, trace_series, whole_trace_series
 from fleetcast.schemas import BOOLEAN, DOUBLE, HOST, HOST_KEY, INT, TRACE_KEY, struct
 from fleetcast.sources.inputs import read_instance_specs, read_usage_trace
-from fleetcast.sources.results import sizing_table, write_sizing
-from fleetcast.sources.tables import ParquetTable, host_shard
+from fleetcast.sources.results import sizing_table, write_report, write_sizing
+from fleetcast.sources.tables import ParquetTable
 
 
 def run_rightsizing(
@@ -25,42 +25,70 @@ def run_rightsizing(
     trace: str,
     specs: str,
     output: str,
-    lags: int = LAGS,
+    trees: Boosting = Boosting(),
     holdout: int = HOLDOUT,
+    tail: int = TAIL_ROWS,
     file_format: str = "parquet",
 ) -> DataFrame:
     """Size every host with a spec to its boosted-tree peak, and return the stored sizing table.
 
-    The trees forecast the last ``holdout`` points without having seen them; with 0, the next 288.
+    ``trees`` holds the lags and the other settings of the model, which sees each host's newest ``tail`` rows. It
+    forecasts the last ``holdout`` points without having seen them; with 0, the next 288.
     """
     sizes = read_instance_specs(spark, specs, file_format)
-    series = trace_series(read_usage_trace(spark, trace, file_format))
-    write_sizing(size_to_peak(predicted_peaks(series, TRACE_KEY, lags, holdout), sizes), output)
+    series = trace_series(read_usage_trace(spark, trace, file_format), tail).join(sizes, list(HOST_KEY), "left_semi")
+    forecast = forecast_boosted(training_part(series, holdout), TRACE_KEY, holdout or HORIZON, trees)
+    write_sizing(size_to_peak(forecast_peak(forecast, TRACE_KEY), sizes), output)
     return sizing_table(output).read(spark)
 
 
-def predicted_peaks(series: DataFrame, keys: Keys, lags: int = LAGS, holdout: int = HOLDOUT) -> DataFrame:
-    """``peak_pct``, the highest boosted-tree forecast of each series."""
-    forecast = forecast_boosted(training_part(series, holdout), keys, holdout or HORIZON, Boosting(lags))
-    return forecast_peak(forecast, keys)
-
-
 def size_single_instance(
-    trace: DataFrame, spec: InstanceSpec = InstanceSpec(), lags: int = LAGS, holdout: int = HOLDOUT
+    trace: DataFrame,
+    spec: InstanceSpec = InstanceSpec(),
+    trees: Boosting = Boosting(),
+    holdout: int = HOLDOUT,
+    tail: int = TAIL_ROWS,
 ) -> DataFrame:
-    """Size one instance for the workload at the end of a trace, whichever hosts that came from."""
-    series = resource_series(prepare_tail(tail_as_one_host(trace)))
+    """Size one instance for the workload in the last ``tail`` rows of a trace, whichever hosts they came from."""
+    series, keys = whole_trace_series(trace, tail), ["resource"]
     is_training = F.col("split_name") == "train"
     splits = (
         holdout_split(series, holdout)
-        .groupBy("resource")
+        .groupBy(*keys)
         .agg(
             F.count_if(is_training).alias("train_points"),
             F.max(F.when(~is_training, F.col("value"))).alias("actual_peak_pct"),
         )
     )
-    sizing = size_to_peak(predicted_peaks(series, ["resource"], lags, holdout), spec)
-    return splits.join(sizing, "resource").select(*splits.columns, "capacity", "peak_pct", "required")
+    forecast = forecast_boosted_in_parts(training_part(series, holdout), keys, holdout or HORIZON, trees)
+    sizing = size_to_peak(forecast_peak(forecast, keys), spec)
+    return splits.join(sizing, keys).select(*splits.columns, "capacity", "peak_pct", "required")
+
+
+def run_instance_sizing(
+    spark: SparkSession,
+    trace: str,
+    specs: str,
+    output: str,
+    assumed: InstanceSpec = InstanceSpec(),
+    tail: int = TAIL_ROWS,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Store for each host of a trace the smallest size that its provider runs and that covers its coming peaks.
+
+    A host without a spec is taken to have had the ``assumed`` one.
+    """
+    usage, known = read_usage_trace(spark, trace, file_format), read_instance_specs(spark, specs, file_format)
+    peaks = forecast_peak(forecast_harmonic(trace_series(usage, tail), TRACE_KEY), TRACE_KEY)
+    hosts = with_assumed_specs(usage.select(*HOST_KEY).distinct(), known, assumed)
+    needs = recommend_specs(hosts, peaks, "spec_assumed").select(
+        *HOST_KEY,
+        "spec_assumed",
+        F.col("cpu_res").alias("required_cpu"),
+        F.col("memory").alias("required_memory"),
+        F.col("network").alias("required_network"),
+    )
+    return write_report(choose_sizes(needs, known), output)
 
 
 def spec_table(location: str) -> ParquetTable:
@@ -82,5 +110,5 @@ def resize_specs(trace: DataFrame, specs: DataFrame, output: str) -> DataFrame:
 
     peaks = forecast_peak(forecast_harmonic(trace_series(trace), TRACE_KEY), TRACE_KEY)
     table = spec_table(output)
-    table.merge(recommend_specs(specs, peaks).withColumn("shard", host_shard()), combine)
+    table.merge(table.sharded(recommend_specs(specs, peaks)), combine)
     return table.read(trace.sparkSession).drop("shard")

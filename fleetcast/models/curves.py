@@ -15,13 +15,13 @@ from datetime import timedelta
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.functions.matrices import matrix_udf
 from fleetcast.functions.numeric import TOLERANCE
 from fleetcast.functions.timegrid import STEP, STEPS_PER_DAY, STEPS_PER_WEEK, add_steps
-from fleetcast.functions.windows import Keys, so_far
+from fleetcast.functions.windows import Keys, in_order, so_far
 from fleetcast.models.base import HORIZON, MIN_POINTS, series_summary, with_forecast, with_steps
 from fleetcast.operators.registry import ADDITIVE as ADDITIVE_NAME
 from fleetcast.schemas import SERIES_KEY
@@ -33,7 +33,10 @@ KNOT_PERCENT = 80
 # Slope changes are measured in ranges of the series per length of the series.
 SLOPE_CHANGE_PRIOR = 0.05
 NOTABLE_SLOPE_CHANGE = 0.01
+# High, because each series has many knots to choose from.
+MIN_T_VALUE = 5.0
 
+_NOISE_LAGS = (1, 12, 72)
 _REWEIGHTINGS = 40
 # These keep the penalties positive for a perfect fit, and finite for a change that has shrunk to nothing.
 _LEAST_NOISE = 1e-6
@@ -77,11 +80,7 @@ def fit_curve(series: DataFrame, curve: Curve, keys: Keys = SERIES_KEY, horizon:
     ``path`` continues the curve over the horizon, ``bends`` holds the change of slope at each knot, and
     ``deviation`` is the root mean squared residual.
     """
-    products = ", ".join(f"sum({product})" for product in _products(curve))
-    sums = series.groupBy(*keys).agg(
-        *series_summary(), F.expr(f"array({products})").alias("sums"), F.var_pop("value").alias("variance")
-    )
-    return _with_fit(sums, curve, horizon)
+    return _with_fit(_sums(series, curve, keys), curve, horizon)
 
 
 def fit_curve_before_blocks(
@@ -137,27 +136,45 @@ def forecast_additive(series: DataFrame, keys: Keys = SERIES_KEY, horizon: int =
 
 
 def trend_changepoints(series: DataFrame, keys: Keys = SERIES_KEY, step: timedelta = STEP) -> DataFrame:
-    """The knots at which the additive model's trend bends notably, with its slopes per day around each."""
+    """The knots at which the additive model's trend bends beyond doubt, with its slopes per day around each.
+
+    The bends that the model keeps are refitted without the prior, and the weakest is dropped until each is at least
+    ``MIN_T_VALUE`` standard errors large. Those allow for the autocorrelation of the residuals, which makes a
+    trendless series wander.
+    """
     knots = F.expr(f"array({', '.join(ADDITIVE.knot_terms())})").alias("knot")
-    per_day = timedelta(days=1) / step
-    bend, slope = F.col("bend"), F.col("slope")
+    moves = {f"move{lag}": F.col("value") - F.lag("value", lag).over(in_order(keys)) for lag in _NOISE_LAGS}
+    spreads = F.array(*(F.coalesce(F.var_pop(name) / 2, F.var_pop("value")) for name in moves))
+    judge = matrix_udf(_significant_bends, "bend array<double>, t_value array<double>")
+    bends = judge(F.when(_applies(ADDITIVE), F.col("points")), knots, "sums", "variance", "value_range", "spreads")
+    per_day, bend, slope = timedelta(days=1) / step, F.col("bend"), F.col("slope")
     return (
-        fit_curve(series, ADDITIVE, keys)
-        .select("*", F.inline(F.arrays_zip(knots, F.col("fit.bends").alias("bend"))))
+        _sums(series.withColumns(moves), ADDITIVE, keys, spreads.alias("spreads"))
+        .withColumn("fit", bends)
+        .select("*", F.inline(F.arrays_zip(knots, "fit.bend", "fit.t_value")))
         .withColumn("slope", F.sum("bend").over(so_far(keys, "knot")))
-        .withColumn("relative_change", bend * F.col("points") / F.col("value_range"))
-        .where((F.col("knot") > 0) & (F.abs("relative_change") >= NOTABLE_SLOPE_CHANGE))
+        .where((F.col("knot") > 0) & (bend != 0))
         .select(
             *keys,
             add_steps(F.col("last_ts"), F.col("knot") + 1 - F.col("points"), step).alias("ts"),
             ((slope - bend) * per_day).alias("slope_before"),
             (slope * per_day).alias("slope_after"),
             (bend * per_day).alias("slope_change"),
-            "relative_change",
+            (bend * F.col("points") / F.col("value_range")).alias("relative_change"),
+            "t_value",
         )
     )
 
 
+def _sums(series: DataFrame, curve: Curve, keys: Keys, *extra: Column) -> DataFrame:
+    products = F.array(*(F.expr(f"sum({product})") for product in _products(curve))).alias("sums")
+    return series.groupBy(*keys).agg(*series_summary(), products, F.var_pop("value").alias("variance"), *extra)
+
+
+def _applies(curve: Curve) -> Column:
+    return (F.col("points") >= curve.min_points) & (F.col("value_range") >= curve.min_range)
+
+
 def _products(curve: Curve) -> list[str]:
     """The series times each regressor, as SQL: the constant, the waves, then one ramp for each knot."""
     waves = [f"cos({frequency}D * (position % {period}) - {phase}D)" for period, frequency, phase in curve.waves]
@@ -168,9 +185,8 @@ def _products(curve: Curve) -> list[str]:
 def _with_fit(sums: DataFrame, curve: Curve, horizon: int) -> DataFrame:
     kernel = partial(_solve, curve=curve, horizon=horizon)
     solve = matrix_udf(kernel, "path array<double>, bends array<double>, deviation double")
-    applies = (F.col("points") >= curve.min_points) & (F.col("value_range") >= curve.min_range)
     knots = F.expr(f"array({', '.join(curve.knot_terms())})")
-    fit = solve(F.when(applies, F.col("points")), knots, "sums", "variance", "value_range")
+    fit = solve(F.when(_applies(curve), F.col("points")), knots, "sums", "variance", "value_range")
     return sums.withColumn("fit", fit).drop("sums", "variance")
 
 
@@ -183,16 +199,11 @@ def _solve(
     curve: Curve,
     horizon: int,
 ) -> dict[str, np.ndarray]:
-    """Fit and continue the curves. Time is scaled to a series' length, and values to its mean and range."""
+    """Fit and continue the curves."""
     n, unit = points[:, None], np.maximum(value_range, TOLERANCE)[:, None]
-    # The constant counts as a wave of frequency zero.
-    periods, frequencies, phases = np.array([(0, 0, 0), *curve.waves]).T
-    wave_sums, ramp_sums = np.hsplit(sums, [len(periods)])
-    gram, mean = _mean_products(n, knots, frequencies, phases), sums[:, :1] / n
-    moments = (np.hstack([wave_sums, ramp_sums / n]) / n - mean * gram[:, 0]) / unit
-    total = variance[:, None] / unit**2
-
-    in_use = np.hstack([n >= SEASON_CYCLES * periods, np.ones_like(knots, dtype=bool)])
+    periods, frequencies, phases = _waves(curve)
+    gram, moments, in_use = _equations(n, knots, sums, unit, curve)
+    mean, total = sums[:, :1] / n, variance[:, None] / unit**2
     fit, error = _penalised_fit(gram, moments, total, n, in_use, curve.changepoints)
     # What is left of a perfect fit is the rounding of the sums, which the square root would magnify.
     error[error <= 1e-13 * np.sqrt(total * (total + (mean / unit) ** 2))] = 0
@@ -204,6 +215,55 @@ def _solve(
     return {"path": trend + season.real, "bends": bends, "deviation": (np.sqrt(error) * unit)[:, 0]}
 
 
+def _significant_bends(
+    points: np.ndarray,
+    knots: np.ndarray,
+    sums: np.ndarray,
+    variance: np.ndarray,
+    value_range: np.ndarray,
+    spreads: np.ndarray,
+) -> dict[str, np.ndarray]:
+    """Backward elimination of the knots. ``spreads`` is half the variance of the moves over each of ``_NOISE_LAGS``."""
+    n, unit, lags = points[:, None], value_range[:, None], np.array(_NOISE_LAGS)
+    frequencies, total = _waves(ADDITIVE)[1], variance[:, None] / unit**2
+    gram, moments, in_use = _equations(n, knots, sums, unit, ADDITIVE)
+    fit, error = _penalised_fit(gram, moments, total, n, in_use, ADDITIVE.changepoints)
+
+    # What the seasons do not explain of the moves is the residuals', and says how slowly those forget.
+    noise = np.maximum(error, _LEAST_NOISE)
+    seasonal = fit[:, : len(frequencies)] ** 2 / 2 @ (1 - np.cos(np.outer(frequencies, lags)))
+    correlations = (1 - (spreads / unit**2 - seasonal) / noise).clip(0, 1)
+    memory = np.minimum((correlations * (correlations > 0.1)) ** (1 / lags), 1 - 1 / n).max(axis=1, keepdims=True)
+    long_run_noise = np.maximum(error * (1 + memory) / (1 - memory), _LEAST_NOISE)
+
+    first_bend, rows = len(frequencies) + 1, np.arange(len(n))
+    in_use[:, first_bend:] &= np.abs(fit[:, first_bend:]) >= NOTABLE_SLOPE_CHANGE
+    for _ in range(ADDITIVE.changepoints + 1):
+        inverse = np.linalg.inv(gram * in_use[:, None] * in_use[:, :, None] + ~in_use[:, None] * np.eye(gram.shape[1]))
+        fit = np.vecdot(inverse, (moments * in_use)[:, None])
+        t_values = fit / np.sqrt(np.abs(np.diagonal(inverse, axis1=1, axis2=2)) * long_run_noise / n)
+        strength = np.where(in_use, np.abs(t_values), np.inf)[:, first_bend:]
+        is_weak = strength.min(axis=1) < MIN_T_VALUE
+        if not is_weak.any():
+            break
+        in_use[rows[is_weak], first_bend + strength.argmin(axis=1)[is_weak]] = False
+    return {"bend": (fit * in_use * unit / n)[:, first_bend - 1 :], "t_value": t_values[:, first_bend - 1 :]}
+
+
+def _waves(curve: Curve) -> np.ndarray:
+    """Periods, frequencies and phases. The constant counts as a wave of frequency zero."""
+    return np.array([(0, 0, 0), *curve.waves]).T
+
+
+def _equations(n: np.ndarray, knots: np.ndarray, sums: np.ndarray, unit: np.ndarray, curve: Curve) -> list[np.ndarray]:
+    """The normal equations and the regressors in use. Time is scaled to a series' length, and values to its range."""
+    periods, frequencies, phases = _waves(curve)
+    wave_sums, ramp_sums = np.hsplit(sums, [len(periods)])
+    gram = _mean_products(n, knots, frequencies, phases)
+    moments = (np.hstack([wave_sums, ramp_sums / n]) / n - sums[:, :1] / n * gram[:, 0]) / unit
+    return [gram, moments, np.hstack([n >= SEASON_CYCLES * periods, np.ones_like(knots, dtype=bool)])]
+
+
 def _penalised_fit(
     gram: np.ndarray, moments: np.ndarray, total: np.ndarray, points: np.ndarray, in_use: np.ndarray, changepoints: int
 ) -> tuple[np.ndarray, np.ndarray]:

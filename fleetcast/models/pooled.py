@@ -16,29 +16,47 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions.timegrid import STEPS_PER_DAY, STEPS_PER_HOUR, STEPS_PER_WEEK
 from fleetcast.functions.windows import in_order, so_far
+from fleetcast.models.lag_trees import Boosting
 from fleetcast.operators.series import at_least
 from fleetcast.schemas import TRACE_KEY
 from fleetcast.session import concurrently, materialize
 
 MIN_HISTORY = 3 * STEPS_PER_DAY
+VALIDATION_SHARE = 8
+MIN_GAIN = 0.01
 
 _PROFILE_DAYS = 5
 _FEATURES = ["step", "profile", "day_ago", "week_ago", "last_value", "hour_surprise", "day_surprise"]
 
 
-def forecast_pooled(series: DataFrame, trees: int = 6, depth: int = 4, seed: int = 0) -> DataFrame:
-    """``step`` and ``predict_value`` for the next 288 points of each trace series of three days or more."""
+def forecast_pooled(series: DataFrame, settings: Boosting = Boosting(), min_gain: float = MIN_GAIN) -> DataFrame:
+    """``step`` and ``predict_value`` for the next 288 points of each trace series of three days or more.
+
+    One in ``VALIDATION_SHARE`` of the series' days validates the model, which grows, up to ``settings.trees``, as long
+    as a tree lowers the squared error on those days by the share ``min_gain``.
+    """
     examples = materialize(pooled_examples(at_least(series, MIN_HISTORY)), "resource", "is_future")
-    resources = sorted(name for (name,) in examples.select("resource").distinct().collect())
+    kinds = examples.where("NOT is_future").groupBy("resource").agg(F.min("is_validation") < F.max("is_validation"))
+    can_validate = dict(kinds.collect())
     assembled = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
 
     def predict(resource: str) -> DataFrame:
         rows = assembled.where(F.col("resource") == resource)
-        learner = GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=20, seed=seed)
+        learner = GBTRegressor(
+            maxIter=settings.trees,
+            maxDepth=settings.depth,
+            stepSize=settings.learning_rate,
+            maxBins=settings.bins,
+            minInstancesPerNode=settings.min_leaf_rows,
+            validationTol=min_gain,
+            seed=0,
+        )
+        if can_validate[resource]:
+            learner.setValidationIndicatorCol("is_validation")
         return learner.fit(rows.where("NOT is_future")).transform(rows.where("is_future"))
 
     # A fit is a long chain of short jobs, so the resources are fitted side by side.
-    parts = concurrently(series.sparkSession, predict, resources)
+    parts = concurrently(series.sparkSession, predict, sorted(can_validate))
     predicted = reduce(DataFrame.unionByName, parts, assembled.withColumn("prediction", F.lit(0.0)).limit(0))
     return predicted.select(*TRACE_KEY, "step", (F.col("profile") + F.col("prediction")).alias("predict_value"))
 
@@ -69,13 +87,15 @@ def pooled_examples(series: DataFrame) -> DataFrame:
     def at_origin(name: str) -> Column:
         return F.last(F.when(F.col("step") == 1, F.col(name)), ignorenulls=True).over(so_far(TRACE_KEY))
 
+    is_validation = F.pmod(F.xxhash64(*TRACE_KEY, F.col("position") - F.col("step")), VALIDATION_SHARE) == 0
     return (
         profiled.withColumn("surprises", F.sum(value - profile).over(so_far(TRACE_KEY, ahead=-1)))
         .withColumns({"hour_surprise": mean_surprise(STEPS_PER_HOUR), "day_surprise": mean_surprise(STEPS_PER_DAY)})
         .withColumns({name: at_origin(name) for name in ("last_value", "hour_surprise", "day_surprise")})
         .where(profile.isNotNull())
         .withColumns({name: F.coalesce(name, profile) - profile for name in ("day_ago", "week_ago", "last_value")})
-        .select(*TRACE_KEY, *_FEATURES, (value - profile).alias("label"), value.isNull().alias("is_future"))
+        .withColumns({"label": value - profile, "is_future": value.isNull(), "is_validation": is_validation})
+        .select(*TRACE_KEY, *_FEATURES, "label", "is_future", "is_validation")
     )
 
 

@@ -38,12 +38,13 @@ def daily_profiles(series: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, clusters: int = 4, max_iterations: int = _MAX_ITERATIONS) -> DataFrame:
     """Add ``cluster_id`` by k-means run to convergence, and the ``distance`` to the cluster's mean profile.
 
-    There are fewer clusters than asked for only if there are fewer distinct profiles.
+    There are fewer clusters than asked for only if there are fewer distinct profiles. A search that does not
+    converge raises an error.
     """
-    assigned = _assign_clusters(materialize(profiles), clusters)
+    assigned = _assign_clusters(materialize(profiles), clusters, max_iterations)
     centres = assigned.groupBy("cluster_id").agg(
         F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS))).alias("centre")
     )
@@ -55,15 +56,19 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     )
 
 
-def _assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
+def _assign_clusters(profiles: DataFrame, clusters: int, max_iterations: int) -> DataFrame:
     possible = min(clusters, profiles.select("profile").distinct().count())
     if possible < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    kmeans = KMeans(k=possible, maxIter=_MAX_ITERATIONS, tol=TOLERANCE, predictionCol="cluster_id")
+    kmeans = KMeans(k=possible, maxIter=max_iterations, tol=TOLERANCE, predictionCol="cluster_id")
     # Now and then a start leaves a cluster empty. If all do, the profiles differ by no more than rounding.
     for seed in _SEEDS:
         model = kmeans.setSeed(seed).setInitSteps(2 + seed).fit(vectors)
         if all(model.summary.clusterSizes):
             break
+    if model.summary.numIter >= max_iterations:
+        raise RuntimeError(f"k-means has not converged after {max_iterations} iterations")
+    if not all(model.summary.clusterSizes) and model.summary.trainingCost > TOLERANCE:
+        raise RuntimeError(f"k-means left a cluster empty from each of {len(_SEEDS)} starts")
     return model.transform(vectors)

@@ -77,7 +77,7 @@ def size_to_percentile(trace: DataFrame, specs: DataFrame) -> DataFrame:
     return attach_capacity(usage, specs).withColumn("required", required)
 
 
-def recommend_specs(specs: DataFrame, peaks: DataFrame) -> DataFrame:
+def recommend_specs(specs: DataFrame, peaks: DataFrame, *extra: str) -> DataFrame:
     """Every spec with each capacity scaled to its resource's peak; ``resized`` if the host has any."""
     by_host = peaks.groupBy(*HOST_KEY).agg(
         *(
@@ -91,7 +91,7 @@ def recommend_specs(specs: DataFrame, peaks: DataFrame) -> DataFrame:
         for resource, capacity in spec_capacities().items()
     ]
     resized = F.coalesce(*peak_of.values()).isNotNull().alias("resized")
-    return specs.join(by_host, list(HOST_KEY), "left").select(*HOST_KEY, "vcpu", "cpu_perf", *scaled, resized)
+    return specs.join(by_host, list(HOST_KEY), "left").select(*HOST_KEY, "vcpu", "cpu_perf", *scaled, resized, *extra)
 
 
 def summarize_sizing(sizing: DataFrame) -> DataFrame:

@@ -7,15 +7,14 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.functions.timegrid import STEPS_PER_DAY, moment, steps_between
-from fleetcast.jobs.rightsizing import resize_specs, run_rightsizing, size_single_instance
-from fleetcast.models.base import with_steps, with_timestamp
+from fleetcast.functions.timegrid import STEPS_PER_DAY, add_steps, moment, steps_between
+from fleetcast.jobs.rightsizing import resize_specs, run_instance_sizing, run_rightsizing, size_single_instance
+from fleetcast.models.base import format_forecast, with_steps
 from fleetcast.models.curves import HARMONIC, fit_curve, forecast_harmonic, project_curve
 from fleetcast.models.evaluation import against_holdout, peak_shortfall
 from fleetcast.models.first_order import forecast_first_order
 from fleetcast.operators import sizing
 from fleetcast.operators.outlook import forecast_peak
-from fleetcast.operators.trace import trace_series
 from fleetcast.plans.dataset import (
     CPU,
     CPU_AND_MEMORY,
@@ -23,6 +22,7 @@ from fleetcast.plans.dataset import (
     ONE_DAY,
     full_series,
     instance_specs,
+    stored_trace_series,
     table_path,
     usage_trace,
 )
@@ -45,24 +45,19 @@ def fleet_sizing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_demand_forecast(spark: SparkSession, data_dir: str, as_of: datetime = FORECAST_RUN) -> DataFrame:
     """Tomorrow's CPU and memory demand of the hosts that last reported today, which do not peak together."""
-    today = datetime.combine(as_of, time.min)
-    fits = fit_curve(full_series(spark, data_dir, CPU_AND_MEMORY), HARMONIC, horizon=2 * STEPS_PER_DAY)
-    live = fits.where(F.col("last_ts").cast("date") == today.date())
-    sized = sizing.attach_capacity(live, instance_specs(spark, data_dir), resource="metric")
-    rest_of_today = steps_between(F.col("last_ts"), moment(today + ONE_DAY)).cast("int") - 1
-    steps = with_steps(sized, STEPS_PER_DAY).withColumn("step", F.col("step") + rest_of_today)
-    return sizing.demand_curve(with_timestamp(project_curve(steps, HARMONIC)))
-
-
-def scaling_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many vCPUs each host needs through the hours of its next day, for platforms that resize on a timer."""
-    forecast = with_timestamp(forecast_harmonic(full_series(spark, data_dir, CPU)))
+    forecast = _tomorrow_of_live_series(full_series(spark, data_dir, CPU_AND_MEMORY), as_of)
+    return sizing.demand_curve(sizing.attach_capacity(forecast, instance_specs(spark, data_dir), resource="metric"))
+
+
+def scaling_schedule(spark: SparkSession, data_dir: str, as_of: datetime = FORECAST_RUN) -> DataFrame:
+    """How many vCPUs each host that last reported today needs through tomorrow, for platforms that resize by timer."""
+    forecast = _tomorrow_of_live_series(full_series(spark, data_dir, CPU), as_of)
     return sizing.schedule_vcpus(forecast, instance_specs(spark, data_dir))
 
 
 def headroom_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each safety margin on the predicted peak would have cost, and how many hosts it left too small."""
-    series = trace_series(usage_trace(spark, data_dir))
+    series = stored_trace_series(spark, data_dir)
     peaks = peak_shortfall(against_holdout(series, forecast_harmonic, TRACE_KEY), TRACE_KEY)
     return sizing.weigh_headroom(sizing.attach_capacity(peaks, instance_specs(spark, data_dir)))
 
@@ -87,3 +82,19 @@ def resize_instance_specs(spark: SparkSession, data_dir: str, output: str | None
     """Merge the specs recommended by the trace's future peaks into a stored copy of the spec table."""
     output = output or work_folder(spark, "specs")
     return resize_specs(usage_trace(spark, data_dir), instance_specs(spark, data_dir), output)
+
+
+def instance_size_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the smallest size in use at its provider that covers each trace host's coming peaks."""
+    trace, specs = table_path(data_dir, "usage_trace"), table_path(data_dir, "instance_specs")
+    return run_instance_sizing(spark, trace, specs, output or work_folder(spark, "sizes"))
+
+
+def _tomorrow_of_live_series(series: DataFrame, as_of: datetime) -> DataFrame:
+    """The harmonic forecast of the next calendar day for the series that end on this one. No other is fitted."""
+    tomorrow = moment(datetime.combine(as_of, time.min) + ONE_DAY)
+    last_ts = add_steps(F.col("ts"), F.col("points") - 1 - F.col("position"))
+    fits = fit_curve(series.where(last_ts.cast("date") == as_of.date()), HARMONIC, horizon=2 * STEPS_PER_DAY)
+    rest_of_today = steps_between(F.col("last_ts"), tomorrow).cast("int") - 1
+    steps = with_steps(fits, STEPS_PER_DAY).withColumn("step", F.col("step") + rest_of_today)
+    return format_forecast(project_curve(steps, HARMONIC))

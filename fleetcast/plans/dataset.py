@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetcast.catalog import METRICS, Scope
 from fleetcast.operators.readings import lookback
+from fleetcast.operators.trace import trace_series
+from fleetcast.session import materialize
 from fleetcast.sources import inputs
 from fleetcast.sources.metrics import MetricSource
 
 ONE_DAY = timedelta(days=1)
 
-# The runs that queries report on unless they are given another ``as_of``.
+# The runs that queries report on when called with a folder alone. The command line always gives its own ``as_of``.
 DECOMPOSITION_RUN = datetime(2024, 4, 30, 13)
 FORECAST_RUN = datetime(2024, 4, 30, 17)
 TRACE_END = datetime(2024, 5, 1)
@@ -44,6 +46,11 @@ def usage_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.read_usage_trace(spark, table_path(data_dir, "usage_trace"))
 
 
+def stored_trace_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trace's indexed series, prepared once for queries that read both their training and held-out parts."""
+    return materialize(trace_series(usage_trace(spark, data_dir)))
+
+
 def instance_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset's host sizes."""
     return inputs.read_instance_specs(spark, table_path(data_dir, "instance_specs"))

@@ -1,18 +1,22 @@
 """Each model recovers a planted signal, and none depends on its neighbours or on row order."""
 
+from functools import partial
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fleetcast.models.arima import forecast_auto_arima, order_search_report
+from fleetcast.models.arima import forecast_auto_arima, long_order, order_search_report
 from fleetcast.models.autoreg import forecast_autoreg
 from fleetcast.models.base import FORECAST_COLUMNS
-from fleetcast.models.boosted import Boosting, forecast_boosted
+from fleetcast.models.boosted import forecast_boosted, forecast_boosted_in_parts
 from fleetcast.models.curves import forecast_additive, forecast_harmonic, trend_changepoints
 from fleetcast.models.custom import apply_per_series
 from fleetcast.models.evaluation import against_holdout
 from fleetcast.models.first_order import fit_first_order, forecast_first_order
+from fleetcast.models.lag_trees import Boosting, fit_forest
 from fleetcast.models.pooled import pooled_examples
 from fleetcast.operators.series import to_series
 from fleetcast.schemas import SERIES_KEY
@@ -126,6 +130,7 @@ def test_additive_model_continues_lines_bends_and_both_seasons(spark):
 def test_changepoints_are_found_at_the_bend_only(spark):
     straight = line_and_sine(3000) + np.random.default_rng(5).normal(0, 0.3, 3000)
     hosts = {"bent": straight + 0.02 * (np.arange(3000) - 1440).clip(0), "exact": line_and_sine(3000)}
+    hosts |= {"straight": straight} | {f"wandering {seed}": arma([0.9 + seed / 100], [], 5000, seed) for seed in range(10)}
     changes = fetch(trend_changepoints(series_of(spark, hosts)), "slope_change")
     assert set(changes.host_id) == {"bent"}
     largest = changes.iloc[-1]
@@ -133,11 +138,10 @@ def test_changepoints_are_found_at_the_bend_only(spark):
     assert (largest.slope_before, largest.slope_after) == pytest.approx((0.01 * 288, 0.03 * 288), rel=0.1)
 
 
-@pytest.mark.parametrize("lags_per_tree", [2, None])
-def test_boosted_trees_continue_a_cycle(spark, lags_per_tree):
-    settings = Boosting(lags=4, lags_per_tree=lags_per_tree)
-    series = series_of(spark, {"cycle": [10, 20, 30, 40] * 50, "short": [1, 2, 3, 4]})
-    forecast = forecast_boosted(series, SERIES_KEY, 8, settings).drop("provider", "metric")
+@pytest.mark.parametrize("model", [forecast_boosted, partial(forecast_boosted_in_parts, stretches_per_part=2)])
+def test_boosted_trees_continue_a_cycle(spark, model):
+    series = series_of(spark, {"cycle": [10, 20, 30, 40] * 300, "short": [1, 2, 3, 4]})
+    forecast = model(series, SERIES_KEY, 8, Boosting(lags=4)).drop("provider", "metric")
     cycle = [("cycle", step + 1, 10 + step % 4 * 10, "Boosted") for step in range(8)]
     assert_same(forecast, cycle + [("short", step + 1, 4, "Naive") for step in range(8)], tolerance=0.05)
 
@@ -148,11 +152,43 @@ def test_boosted_trees_find_a_single_distant_lag(spark):
     assert (rows.predict_value - rows.actual).abs().mean() < 1.5
 
 
+def test_boosted_trees_find_a_distant_lag_that_is_uncorrelated_with_its_effect(spark):
+    values = np.random.default_rng(6).uniform(0, 1, 5288)
+    for t in range(1000, len(values)):
+        values[t] = 4 * values[t - 1000] * (1 - values[t - 1000])
+    rows = fetch(against_holdout(series_of(spark, {"a": 100 * values}), forecast_boosted, SERIES_KEY))
+    assert (rows.predict_value - rows.actual).abs().mean() < 2
+
+
+def test_every_split_is_the_best_of_all_lags_and_cuts():
+    settings = Boosting(lags=40, trees=1, depth=3, split_penalty=0)
+    values = np.random.default_rng(8).integers(0, 9, 700) ** 1.5
+    forest = fit_forest([values[start : start + 256] for start in range(0, 660, settings.stretch)], settings)
+
+    def squared_error(rows, lag, cut):
+        sides = [values[rows[(values[rows - lag] > cut) == is_above]] for is_above in (False, True)]
+        return sum(len(side) * side.var() if len(side) >= 5 else np.inf for side in sides)
+
+    nodes = {1: np.arange(40, 700)}
+    for node in range(1, 8):
+        rows, lag, cut = nodes[node], forest.lags[1, node], forest.cuts[1, node]
+        least = min(squared_error(rows, *split) for split in product(range(1, 41), np.unique(values)))
+        assert squared_error(rows, lag, cut) == pytest.approx(least)
+        nodes[2 * node], nodes[2 * node + 1] = rows[values[rows - lag] <= cut], rows[values[rows - lag] > cut]
+
+
+def test_short_series_get_a_shorter_long_autoregression_and_honest_bounds(spark):
+    assert long_order(np.array([31, 40, 95, 96, 9000])).tolist() == [4, 5, 11, 12, 12]
+    hosts = {str(seed): arma([], [], 60, seed) for seed in range(40)}
+    first = fetch(forecast_auto_arima(series_of(spark, hosts)).where("step = 1").select(*FORECAST_COLUMNS))
+    assert ((first.predict_max - first.predict_value) / 1.2816).mean() == pytest.approx(1, abs=0.12)
+
+
 def test_pooled_features_use_only_what_the_origin_knows(spark):
     values = np.random.default_rng(7).uniform(0, 100, 3000)
     series = series_of(spark, {"whole": values, "cut": values[:-288]}).withColumnRenamed("metric", "resource")
     examples = fetch(pooled_examples(series)).round(6)
-    features = examples.columns.drop(["host_id", "label", "is_future"])
+    features = examples.columns.drop(["host_id", "label", "is_future", "is_validation"])
     future = examples.query("host_id == 'cut' and is_future")[features]
     assert len(future) == len(future.merge(examples.query("host_id == 'whole' and not is_future"))) == 288
 

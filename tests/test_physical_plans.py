@@ -7,7 +7,7 @@ import pytest
 
 from fleetcast.models.selection import forecast_as_registered
 from fleetcast.operators.readings import in_scope
-from fleetcast.plans import accuracy, dataset, forecasting, ingestion, preparation, seasonality
+from fleetcast.plans import accuracy, capacity, dataset, forecasting, ingestion, preparation, seasonality
 
 
 def plan_of(frame, capsys, mode="simple") -> str:
@@ -81,3 +81,15 @@ def test_old_trace_blocks_are_set_aside_before_rows_are_gathered_by_host(spark,
 
 def test_a_ranking_is_cut_before_its_shuffle(spark, data_dir, capsys):
     assert re.search("WindowGroupLimit .* Partial", plan_of(seasonality.fastest_growing_hosts(spark, data_dir), capsys))
+
+
+@pytest.mark.parametrize("query", [accuracy.forecast_boosted, accuracy.holdout_accuracy])
+def test_models_and_actuals_share_one_prepared_trace(spark, data_dir, capsys, query):
+    result = query(spark, data_dir)
+    assert len({file.rpartition("/")[0] for file in result.inputFiles()}) == 1
+    assert "row_number" not in plan_of(result, capsys)
+
+
+def test_a_single_instance_is_fitted_in_parts(spark, data_dir, capsys):
+    plan = plan_of(capacity.rightsizing_single_instance(spark, data_dir), capsys)
+    assert re.search(r"FlatMapGroupsInPandas \[resource#\d+, part#", plan) and "SinglePartition" not in plan

@@ -183,11 +183,15 @@ def test_boosted_trees_usually_beat_the_last_value(spark, data_dir):
     assert np.mean([own < naive for key, (own, naive) in errors.items() if is_boosted(splits[key][0])]) > 0.5
 
 
-def test_pooled_trees_beat_the_last_value(spark, data_dir):
+def test_pooled_trees_beat_the_last_value_and_their_own_profile(spark, data_dir):
     splits = {key: split for key, split in brute.trace_splits(data_dir).items() if len(split[0]) >= 864}
     errors = held_out_errors(fetch(accuracy.forecast_boosted_pooled(spark, data_dir), "step"), splits)
     own, naive = np.mean(list(errors.values()), axis=0)
-    assert own < 0.8 * naive
+    profile = [
+        np.abs(training[-288 * min(5, len(training) // 288) :].reshape(-1, 288).mean(axis=0) - actual).mean()
+        for training, actual in splits.values()
+    ]
+    assert own < 0.8 * naive and own < 0.95 * np.mean(profile)
 
 
 def test_rightsizing_peaks_are_nearer_than_the_last_value(spark, data_dir):
