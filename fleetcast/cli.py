@@ -6,16 +6,20 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from dataclasses import fields
+from datetime import datetime, timedelta
+from typing import TypeVar
 from uuid import UUID
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetcast.catalog import PROVIDERS, metric_scope
-from fleetcast.jobs import decomposition, forecast, ingest, rightsizing
+from fleetcast.jobs import decomposition, forecast, ingest, rightsizing, scorecard
 from fleetcast.models.base import HORIZON
-from fleetcast.operators.lags import LAGS
+from fleetcast.models.lag_trees import Boosting
 from fleetcast.operators.series import HOLDOUT
+from fleetcast.operators.sizing import InstanceSpec
+from fleetcast.operators.trace import TAIL_ROWS
 from fleetcast.plans import accuracy, capacity, forecasting, ingestion, preparation, seasonality
 from fleetcast.session import get_session
 from fleetcast.sources import inputs
@@ -24,12 +28,14 @@ from fleetcast.sources.results import export_forecasts, forecast_table
 from fleetcast.streaming.ingest import start_ingest
 from fleetcast.streaming.monitoring import start_breach_watch, start_host_status
 from fleetcast.streaming.peaks import start_peak_sizing
-from fleetcast.streaming.refresh import start_refresh
+from fleetcast.streaming.refresh import by_first_order, by_registry, start_delivery_refresh, start_refresh
 from fleetcast.streaming.resample import start_resample
 
 # Spark settings with this prefix go to the registry's reader, which keeps its password off the command line.
 REGISTRY_SETTINGS = "spark.fleetcast.registry."
 
+Settings = TypeVar("Settings")
+
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in (ingestion, preparation, forecasting, seasonality, accuracy, capacity)
@@ -41,7 +47,8 @@ _OPTIONS = {
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "--data": {"required": True, "help": "dataset folder with one NAME.parquet for each table"},
     "--metrics": {"required": True, "help": "folder with one file or folder for each metric family"},
-    "--files": {"required": True, "help": "Parquet table of delivered CSV files"},
+    "--files": {"required": True, "help": "delivered CSV files: a Parquet table of them, or a folder"},
+    "--files-format": {"choices": ("parquet", "csv"), "default": "parquet", "help": "csv for a folder of the files"},
     "--trace": {"required": True, "help": "usage trace"},
     "--specs": {"required": True, "help": "instance specs"},
     "--registry": {"required": True, "help": "algorithm registry: a jdbc: URL, or a CSV or Parquet export"},
@@ -49,12 +56,27 @@ _OPTIONS = {
     "--sink": {"required": True, "help": "format name of a Spark connector, such as json or es"},
     "--format": {"choices": ("parquet", "csv"), "default": "parquet", "help": "format of the input"},
     "--scope": {"nargs": "+", "default": PROVIDERS, "help": "providers or pairs, such as: pod vm/cpu"},
-    "--as-of": {"type": datetime.fromisoformat, "help": "the moment of the run, on the readings' clock"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "the moment of the run, on the readings' clock; by default, now"},
     "--token": {"type": UUID, "help": "the UUID of an earlier run to repeat"},
-    "--method": {"choices": tuple(decomposition.METHODS), "default": "classical"},
+    "--method": {"choices": tuple(decomposition.METHODS)},
+    "--lookback-months": {"type": int, "help": "calendar months to decompose"},
+    "--step": {"type": lambda minutes: timedelta(minutes=float(minutes)), "help": "minutes in a bucket"},
+    "--cycles": {"type": int, "help": "cycles of a period that a series must hold"},
+    "--threshold": {"type": float, "help": "strength from which a series counts as seasonal"},
     "--max-tasks": {"type": int, "help": "stop after this many metrics"},
     "--horizon": {"type": int, "default": HORIZON, "help": "buckets to forecast"},
-    "--lags": {"type": int, "default": LAGS, "help": "previous values that the trees see"},
+    "--lags": {"type": int, "help": "previous values that the trees see"},
+    "--trees": {"type": int, "help": "rounds of boosting"},
+    "--depth": {"type": int, "help": "levels of a tree"},
+    "--learning-rate": {"type": float, "help": "share of its fit that each tree adds"},
+    "--bins": {"type": int, "help": "ranges of values between which a tree can split"},
+    "--min-leaf-rows": {"type": int, "help": "fewest points in a leaf"},
+    "--split-penalty": {"type": float, "help": "gain that a split needs, as a multiple of what noise would give"},
+    "--tail": {"type": int, "default": TAIL_ROWS, "help": "newest rows of the trace that count"},
+    "--vcpu": {"type": int, "help": "virtual CPUs of the instance"},
+    "--cpu-perf": {"type": float, "help": "performance of one virtual CPU"},
+    "--memory": {"type": float, "help": "memory of the instance"},
+    "--network": {"type": float, "help": "network capacity of the instance"},
     "--holdout": {"type": int, "default": HOLDOUT, "help": "points to hold out; 0 forecasts the future"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
 }
@@ -69,7 +91,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             metric_scope(args.scope)
         except ValueError as error:
             parser.error(str(error))
-    if "query" in args and args.as_of and "as_of" not in inspect.signature(QUERIES[args.query]).parameters:
+    if "query" in args and args.as_of and "as_of" not in _parameters(args.query):
         parser.error(f"{args.query} covers all data and takes no --as-of")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("fleetcast").setLevel(logging.INFO)
@@ -83,67 +105,109 @@ def _parser() -> ArgumentParser:
     def add(name: str, run: Callable[[SparkSession, Namespace], None], *options: str, **defaults: object) -> None:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for option in options:
-            command.add_argument(option, **_OPTIONS[option])
+            optional = {"required": False} if option.lstrip("-") in defaults else {}
+            command.add_argument(option, **_OPTIONS[option] | optional)
         command.add_argument("--output", required=True, help="where the results are stored")
         command.set_defaults(run=run, **defaults)
 
     metrics = ("--metrics", "--format", "--scope")
-    run = ("--as-of", "--token", "--method")
+    run = ("--as-of", "--token", *_options_of(decomposition.Settings))
+    files, trace = ("--files", "--files-format"), ("--trace", "--format", "--tail")
+    trees, spec = _options_of(Boosting), _options_of(InstanceSpec)
     add("forecast", _forecast, *metrics, "--registry", "--as-of", "--horizon", scope=forecast.DAILY_SCOPE)
+    add("score", _score, "--forecasts", *files, "--metrics", "--format")
     add("export", _export, "--forecasts", "--scope", "--sink")
     add("decompose", _decompose, *metrics, *run)
     add("decompose-in-turn", _decompose_in_turn, *metrics, *run, "--max-tasks", scope=decomposition.SCHEDULE)
-    add("rightsize", _rightsize, "--trace", "--specs", "--format", "--lags", "--holdout")
+    add("rightsize", _rightsize, *trace, "--specs", "--holdout", *trees)
+    add("size-instance", _size_instance, *trace, "--holdout", *spec, *trees)
+    add("choose-sizes", _choose_sizes, *trace, "--specs", *spec)
     add("resize-specs", _resize_specs, "--trace", "--specs", "--format")
-    add("ingest", _ingest, "--files")
+    add("ingest", _ingest, *files)
     add("load-history", _load_history, *metrics)
-    add("merge", _merge, "--files")
-    add("stream-forecasts", _stream_forecasts, *metrics, "--every")
+    add("merge", _merge, *files)
+    add("stream-forecasts", _stream_forecasts, *metrics, "--registry", "--every", registry=None)
+    add("stream-deliveries", _stream_deliveries, "--metrics", "--format", *files, "--registry", "--every")
     add("stream-buckets", _stream_buckets, *metrics, "--every")
     add("stream-hosts", _stream_hosts, *metrics, "--every")
     add("stream-breaches", _stream_breaches, *metrics, "--forecasts", "--every")
-    add("stream-files", _stream_files, "--files", "--every")
+    add("stream-files", _stream_files, *files, "--every")
     add("stream-peaks", _stream_peaks, "--trace", "--specs", "--every")
-    add("query", _query, "query", "--data", "--as-of")
+    add("query", _query, "query", "--data", "--as-of", *trees)
     return parser
 
 
+def _options_of(settings: type) -> list[str]:
+    return [f"--{field.name.replace('_', '-')}" for field in fields(settings)]
+
+
+def _given(settings: type[Settings], args: Namespace) -> Settings:
+    """The default settings, changed by the options that were given."""
+    values = {field.name: getattr(args, field.name) for field in fields(settings)}
+    return settings(**{name: value for name, value in values.items() if value is not None})
+
+
+def _parameters(query: str) -> Sequence[str]:
+    return list(inspect.signature(QUERIES[query]).parameters)
+
+
 def _source(args: Namespace) -> MetricSource:
     return MetricSource(args.metrics, args.format)
 
 
+def _registry_options(spark: SparkSession) -> dict[str, str]:
+    settings = spark.sparkContext.getConf().getAll()
+    return {name.removeprefix(REGISTRY_SETTINGS): value for name, value in settings if name.startswith(REGISTRY_SETTINGS)}
+
+
 def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast the next day with the registered models, and replace the published forecasts."""
-    options = {
-        name.removeprefix(REGISTRY_SETTINGS): value
-        for name, value in spark.sparkContext.getConf().getAll()
-        if name.startswith(REGISTRY_SETTINGS)
-    }
-    source = _source(args)
+    source, options = _source(args), _registry_options(spark)
     forecast.run_forecast(spark, source, args.registry, args.output, args.scope, args.as_of, args.horizon, options)
 
 
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Score published forecasts against the readings that were delivered afterwards."""
+    scorecard.run_scorecard(spark, args.forecasts, args.files, _source(args), args.output, args.files_format)
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Copy published forecasts to one target per pair; write the output like forecast-{provider}-{metric}."""
     export_forecasts(forecast_table(args.forecasts).read(spark), args.scope, args.sink, args.output)
 
 
 def _decompose(spark: SparkSession, args: Namespace) -> None:
-    """Split the last three months into trend, season and residual, and store the run."""
-    as_of = args.as_of or decomposition.latest_run(datetime.now())
-    decomposition.run_decomposition(spark, _source(args), args.output, as_of, args.token, args.scope, args.method)
+    """Split the recent months into trend, season and residual, and store the run."""
+    decomposition.run_decomposition(spark, *_decomposition_run(args))
 
 
 def _decompose_in_turn(spark: SparkSession, args: Namespace) -> None:
     """Decompose one metric after another, resuming where an earlier attempt stopped."""
+    decomposition.run_schedule(spark, *_decomposition_run(args), args.max_tasks)
+
+
+def _decomposition_run(args: Namespace) -> tuple:
     as_of = args.as_of or decomposition.latest_run(datetime.now())
-    source = _source(args)
-    decomposition.run_schedule(spark, source, args.output, as_of, args.token, args.scope, args.method, args.max_tasks)
+    return _source(args), args.output, as_of, args.token, args.scope, _given(decomposition.Settings, args)
 
 
 def _rightsize(spark: SparkSession, args: Namespace) -> None:
     """Size every host of a trace to the peak that boosted trees predict."""
-    rightsizing.run_rightsizing(spark, args.trace, args.specs, args.output, args.lags, args.holdout, args.format)
+    trees = _given(Boosting, args)
+    rightsizing.run_rightsizing(spark, args.trace, args.specs, args.output, trees, args.holdout, args.tail, args.format)
+
+
+def _size_instance(spark: SparkSession, args: Namespace) -> None:
+    """Size one instance of the given spec for a whole trace, and write the result to a new Parquet folder."""
+    trace, spec = inputs.read_usage_trace(spark, args.trace, args.format), _given(InstanceSpec, args)
+    sizing = rightsizing.size_single_instance(trace, spec, _given(Boosting, args), args.holdout, args.tail)
+    sizing.write.parquet(args.output)
+
+
+def _choose_sizes(spark: SparkSession, args: Namespace) -> None:
+    """Pick each host's smallest sufficient size; hosts without a spec are taken to have the given one."""
+    assumed = _given(InstanceSpec, args)
+    rightsizing.run_instance_sizing(spark, args.trace, args.specs, args.output, assumed, args.tail, args.format)
 
 
 def _resize_specs(spark: SparkSession, args: Namespace) -> None:
@@ -154,7 +218,7 @@ def _resize_specs(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load delivered CSV files into a typed table, and quarantine the rest."""
-    ingest.ingest_files(inputs.read_metric_files(spark, args.files), args.output)
+    ingest.ingest_files(inputs.read_metric_files(spark, args.files, args.files_format), args.output)
 
 
 def _load_history(spark: SparkSession, args: Namespace) -> None:
@@ -164,12 +228,20 @@ def _load_history(spark: SparkSession, args: Namespace) -> None:
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Upsert the readings of delivered CSV files into a stored history."""
-    ingest.merge_files(inputs.read_metric_files(spark, args.files), args.output)
+    ingest.merge_files(inputs.read_metric_files(spark, args.files, args.files_format), args.output)
 
 
 def _stream_forecasts(spark: SparkSession, args: Namespace) -> None:
-    """Refresh the forecasts of the pairs for which new files have arrived."""
-    start_refresh(_source(args).stream(spark, args.scope), args.output, args.every).awaitTermination()
+    """Refit the series for which readings have arrived, with the registered models or else a quick one."""
+    forecaster = by_registry(args.registry, **_registry_options(spark)) if args.registry else by_first_order
+    start_refresh(_source(args).stream(spark, args.scope), args.output, args.every, forecaster).awaitTermination()
+
+
+def _stream_deliveries(spark: SparkSession, args: Namespace) -> None:
+    """Merge delivered CSV files into a copy of the history, and refit the series that they correct or extend."""
+    locations = (_source(args), args.files, args.registry, args.output)
+    stream = start_delivery_refresh(spark, *locations, args.every, args.files_format, **_registry_options(spark))
+    stream.awaitTermination()
 
 
 def _stream_buckets(spark: SparkSession, args: Namespace) -> None:
@@ -190,7 +262,8 @@ def _stream_breaches(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_files(spark: SparkSession, args: Namespace) -> None:
     """Ingest delivered CSV files as they arrive, keeping each reading once."""
-    start_ingest(inputs.stream_metric_files(spark, args.files), args.output, args.every).awaitTermination()
+    files = inputs.stream_metric_files(spark, args.files, args.files_format)
+    start_ingest(files, args.output, args.every).awaitTermination()
 
 
 def _stream_peaks(spark: SparkSession, args: Namespace) -> None:
@@ -201,5 +274,6 @@ def _stream_peaks(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a dataset folder, and write its result to a new Parquet folder."""
-    settings = {"as_of": args.as_of} if args.as_of else {}
+    offered = {"as_of": args.as_of or datetime.now(), "trees": _given(Boosting, args)}
+    settings = {name: value for name, value in offered.items() if name in _parameters(args.query)}
     QUERIES[args.query](spark, args.data, **settings).write.parquet(args.output)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.functions.timegrid import STEPS_PER_HOUR, bucket_number, bucket_time
-from fleetcast.functions.windows import in_order, so_far
+from fleetcast.functions.windows import in_order, so_far, whole
 from fleetcast.schemas import PAIR_KEY, SERIES_KEY
 
 
@@ -28,25 +28,31 @@ def find_gaps(buckets: DataFrame, min_buckets: int = STEPS_PER_HOUR) -> DataFram
 
 
 def outage_timeline(buckets: DataFrame, min_buckets: int = STEPS_PER_HOUR) -> DataFrame:
-    """For each metric, the stretches in which hosts were in a gap, with how many were down and how many up.
+    """For each metric, the stretches in which hosts did not report, with how many did not and how many did.
 
-    Many hosts down at once points to the collector rather than to the hosts. Series only emit their changes
-    of state, which are netted per bucket before a running sum, so the window sees no more than the calendar.
+    ``hosts_down`` came back later. ``hosts_silent`` have not, up to the metric's newest bucket: they are retired, or
+    their outage is still going on. ``newly_silent`` of them stopped at the start of the stretch. Many hosts lost at
+    once point to the collector rather than to the hosts.
+
+    Series only emit their changes of state, which are netted per bucket before a running sum, so the window sees no
+    more than the calendar.
     """
     bucket, before, after = F.col("bucket"), F.col("empty_before"), F.col("empty_after")
 
-    def change(at: Column, up: int, down: int) -> Column:
-        return F.struct(at.alias("at"), F.lit(up).alias("up"), F.lit(down).alias("down"))
+    def change(at: Column, up: int, down: int = 0, ended: int = 0) -> Column:
+        return F.struct(at.alias("at"), F.lit(up).alias("up"), F.lit(down).alias("down"), F.lit(ended).alias("ended"))
 
-    starts = F.when(before.isNull(), change(bucket, 1, 0)).when(before >= min_buckets, change(bucket, 1, -1))
-    stops = F.when(after.isNull(), change(bucket + 1, -1, 0)).when(after >= min_buckets, change(bucket + 1, -1, 1))
+    starts = F.when(before.isNull(), change(bucket, 1)).when(before >= min_buckets, change(bucket, 1, -1))
+    stops = F.when(after.isNull(), change(bucket + 1, -1, ended=1)).when(after >= min_buckets, change(bucket + 1, -1, 1))
+    is_overdue = F.max("at").over(whole(PAIR_KEY, "at")) - F.col("at") >= min_buckets
     netted = (
         _with_neighbours(buckets)
         .select(*PAIR_KEY, F.inline(F.array(starts, stops)))
         .where(F.col("at").isNotNull())
         .groupBy(*PAIR_KEY, "at")
-        .agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
-        .where((F.col("up") != 0) | (F.col("down") != 0))
+        .agg(*(F.sum(name).alias(name) for name in ("up", "down", "ended")))
+        .where("up != 0 OR down != 0 OR ended != 0")
+        .withColumn("newly_silent", F.when(is_overdue, F.col("ended")).otherwise(0))
     )
     return netted.select(
         *PAIR_KEY,
@@ -54,7 +60,9 @@ def outage_timeline(buckets: DataFrame, min_buckets: int = STEPS_PER_HOUR) -> Da
         bucket_time(F.lead("at").over(in_order(PAIR_KEY, "at"))).alias("end_ts"),
         F.sum("down").over(so_far(PAIR_KEY, "at")).alias("hosts_down"),
         F.sum("up").over(so_far(PAIR_KEY, "at")).alias("hosts_up"),
-    ).where(F.col("hosts_down") > 0)
+        F.sum("newly_silent").over(so_far(PAIR_KEY, "at")).alias("hosts_silent"),
+        "newly_silent",
+    ).where("end_ts IS NOT NULL AND hosts_down + hosts_silent > 0")
 
 
 def _with_neighbours(buckets: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from fleetcast.functions.timegrid import (
     bucket_start,
     steps_between,
 )
-from fleetcast.functions.windows import Keys, in_order, run_number, so_far
+from fleetcast.functions.windows import Keys, in_order, run_number, so_far, whole
 from fleetcast.operators.readings import measured
 from fleetcast.operators.series import at_least
 from fleetcast.schemas import SERIES_KEY
@@ -102,15 +102,17 @@ def days_to_full(series: DataFrame) -> DataFrame:
 def steady_climbs(buckets: DataFrame, min_rise: float = 5.0, min_fit: float = 0.9) -> DataFrame:
     """Stretches of six hours or more in which a percentage rose along a line, as leaking memory does.
 
-    A drop of ``min_rise`` from one bucket to the next is taken for a restart and ends the stretch. ``min_fit``
-    is the share of variance that the line must explain. Only observed buckets count, since any interpolated
-    gap is a perfect line. A climb that ``is_ongoing`` has ``hours_to_full``.
+    A drop of ``min_rise`` from one bucket to the next is taken for a restart. Between two restarts, the climb starts
+    where a level followed by a line fits best, so any healthy time before it does not count. ``min_fit`` is the share
+    of variance that the line must explain from there. Only observed buckets count, since any interpolated gap is a
+    perfect line. A climb that ``is_ongoing`` has ``hours_to_full``.
     """
     ordered, value, growth = in_order(SERIES_KEY, "bucket"), F.col("value"), F.col("growth_per_hour")
     stretches = (
         buckets.withColumn("bucket", bucket_number(F.col("ts")))
         .withColumns({"fall": F.lag(value).over(ordered) - value, "is_last": F.lead(value).over(ordered).isNull()})
         .withColumn("restarts", F.count_if(F.col("fall") > min_rise + TOLERANCE).over(so_far(SERIES_KEY, "bucket")))
+        .transform(_from_best_start, [*SERIES_KEY, "restarts"])
         .groupBy(*SERIES_KEY, "restarts")
         .agg(
             F.min("ts").alias("start_ts"),
@@ -130,6 +132,27 @@ def steady_climbs(buckets: DataFrame, min_rise: float = 5.0, min_fit: float = 0.
     )
 
 
+def _from_best_start(points: DataFrame, keys: Keys) -> DataFrame:
+    """Each group's points from the bucket on at which a ramp, flat until then, correlates best with the values.
+
+    Running sums from the last point backwards score every possible start in one pass.
+    """
+    age, value, newest_first = F.col("age"), F.col("centred"), F.desc("bucket")
+    group, later = whole(keys, newest_first), so_far(keys, newest_first)
+    terms = (F.lit(1), age, age * age, value, age * value)
+    count, ages, squares, values, products = (F.sum(term).over(later) for term in terms)
+    ramp, ramp_squares = count * age - ages, count * age * age - 2 * age * ages + squares
+    score = F.try_divide(age * values - products, F.sqrt(ramp_squares - ramp * ramp / F.count("*").over(group)))
+    return (
+        points.withColumn("age", (F.max("bucket").over(group) - F.col("bucket")).cast("double"))
+        .withColumn("centred", F.col("value") - F.avg("value").over(group))
+        .withColumn("start", F.struct(F.round(score, 6).alias("score"), age))
+        .withColumn("start", F.max("start").over(group))
+        .where(age <= F.col("start.age"))
+        .select(*points.columns)
+    )
+
+
 def bound_breaches(readings: DataFrame, forecast: DataFrame) -> DataFrame:
     """The readings that fall in a forecast bucket and outside its bounds. Works on a stream of readings.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,24 +62,40 @@ def residual_anomalies(series: DataFrame, max_score: float = 3.0) -> DataFrame:
 
 
 def level_shifts(series: DataFrame, min_shift: float = MIN_LEVEL_SHIFT) -> DataFrame:
-    """The moments from which a series ran a whole day at least ``min_shift`` above or below the day before.
+    """The moments at which a series moved to a level at least ``min_shift`` away, and stayed there.
+
+    Levels are means of the week before and the week after, which cancels both seasons. On all days but one, the move
+    must show against the same weekday by at least half its size, which no burst does. Within a week of a series' ends,
+    three days on each side stand in, and each must show four fifths of the move against all of the other side; a
+    weekend reaches three quarters at most.
 
-    Comparing whole days cancels the daily season. A step shows for hours around it, so such moments of one
-    direction count as one episode until a day passes without any. It is reported where the days differ most.
+    A step shows for hours around it, so such moments of one direction count as one episode until a day passes without
+    any. It is reported where the levels differ most.
     """
     ordered, total, shift = in_order(SERIES_KEY), F.col("total"), F.col("shift")
-    direction, earlier = [*SERIES_KEY, "is_rise"], total - F.col("value")
+    direction = [*SERIES_KEY, "is_rise"]
+    day_mean = (F.lead(total, STEPS_PER_DAY - 1).over(ordered) - total + F.col("value")) / STEPS_PER_DAY
+    days = {f"day_{day}": F.lag("day_mean", (7 - day) * STEPS_PER_DAY).over(ordered) for day in range(14)}
+    before, after = [*map(F.col, days)][:7], [*map(F.col, days)][7:]
+    has_weeks = before[0].isNotNull() & after[-1].isNotNull()
     levels = {
-        "level_before": (earlier - F.lag(earlier, STEPS_PER_DAY).over(ordered)) / STEPS_PER_DAY,
-        "level_after": (F.lead(total, STEPS_PER_DAY - 1).over(ordered) - earlier) / STEPS_PER_DAY,
+        "level_before": F.when(has_weeks, sum(before) / 7).otherwise(sum(before[-3:]) / 3),
+        "level_after": F.when(has_weeks, sum(after) / 7).otherwise(sum(after[:3]) / 3),
     }
+
+    def days_unmoved(pairs: Iterable[tuple[Column, Column]], share: float) -> Column:
+        return sum(((new - old) * shift < share * shift * shift).cast("int") for old, new in pairs)
+
+    weekly, daily = days_unmoved(zip(before, after), 0.5), days_unmoved(product(before[-3:], after[:3]), 0.8)
     clearest = F.min_by(F.struct("ts", *levels, shift), F.struct(-F.round(F.abs(shift), 6), "position"))
     return (
-        at_least(series, 2 * STEPS_PER_DAY)
+        at_least(series, 6 * STEPS_PER_DAY)
         .withColumn("total", F.sum("value").over(so_far(SERIES_KEY)))
+        .withColumn("day_mean", day_mean)
+        .withColumns(days)
         .withColumns(levels)
         .withColumn("shift", F.col("level_after") - F.col("level_before"))
-        .where(F.abs(shift) >= min_shift - TOLERANCE)
+        .where((F.abs(shift) >= min_shift - TOLERANCE) & F.when(has_weeks, weekly <= 1).otherwise(daily == 0))
         .withColumn("is_rise", shift > 0)
         .withColumn("pause", F.col("position") - F.lag("position").over(in_order(direction)))
         .withColumn("episode", F.count_if(F.col("pause") > STEPS_PER_DAY).over(so_far(direction)))

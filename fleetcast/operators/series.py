@@ -28,6 +28,7 @@ from fleetcast.operators.readings import measured, select_metrics, unpivot_metri
 from fleetcast.schemas import SERIES_KEY
 
 HOLDOUT = STEPS_PER_DAY
+GAP_PIECE = 16_384
 
 
 def resample(readings: DataFrame, step: timedelta = STEP) -> DataFrame:
@@ -60,7 +61,8 @@ def regularize(buckets: DataFrame, step: timedelta = STEP) -> DataFrame:
     """Indexed series from resampled buckets, with empty buckets interpolated and marked ``is_filled``.
 
     Each bucket learns of the next one and generates the straight line up to it, so the window runs over
-    the observed buckets only and no calendar is joined in.
+    the observed buckets only and no calendar is joined in. The line is generated in pieces, since one
+    reading from a faulty clock can make a gap of centuries.
     """
     ordered, series = in_order(SERIES_KEY, "bucket"), whole(SERIES_KEY, "bucket")
     bucket, first, offset, value = (F.col(name) for name in ("bucket", "first", "offset", "value"))
@@ -73,7 +75,8 @@ def regularize(buckets: DataFrame, step: timedelta = STEP) -> DataFrame:
             "rise": F.lead(value).over(ordered) - value,
         }
     )
-    return segments.selectExpr("*", "explode(sequence(0, length - 1)) AS offset").select(
+    pieces = segments.selectExpr("*", f"explode(sequence(0L, length - 1, {GAP_PIECE}L)) AS piece")
+    return pieces.selectExpr("*", f"explode(sequence(piece, least(piece + {GAP_PIECE}, length) - 1)) AS offset").select(
         *SERIES_KEY,
         bucket_time(bucket + offset, step).alias("ts"),
         F.expr("if(offset = 0, value, value + rise * offset / length)").alias("value"),

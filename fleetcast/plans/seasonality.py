@@ -8,8 +8,17 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.jobs.decomposition import run_schedule, run_seasonality, seasonality_history
-from fleetcast.operators import calendar_effects, decomposition, periods, seasonal_insights, shapes, stl
+from fleetcast.functions.timegrid import HOUR
+from fleetcast.jobs.decomposition import (
+    Settings,
+    compare_runs,
+    run_decomposition,
+    run_schedule,
+    run_seasonality,
+    seasonality_history,
+)
+from fleetcast.jobs.status import tag_run
+from fleetcast.operators import calendar_effects, correlation, decomposition, periods, seasonal_insights, shapes, stl
 from fleetcast.operators.readings import lookback
 from fleetcast.plans.dataset import (
     CPU,
@@ -26,6 +35,11 @@ from fleetcast.session import work_folder
 from fleetcast.sources.metrics import MetricSource
 
 NETWORK_AND_DISK = ("vm/network-in", "vm/network-out", "vm/diskio-read", "vm/diskio-write")
+COMPARED_SETTINGS = {
+    "standard": Settings(),
+    "recent": Settings(lookback_months=1, step=HOUR, cycles=2, threshold=0.6),
+    "coarse": Settings(lookback_months=4, step=ONE_DAY),
+}
 
 
 def eligible_periods(spark: SparkSession, data_dir: str, as_of: datetime = DECOMPOSITION_RUN) -> DataFrame:
@@ -43,6 +57,21 @@ def seasonal_strength(spark: SparkSession, data_dir: str, as_of: datetime = DECO
     return decomposition.seasonal_strength(recent_series(spark, data_dir, as_of))
 
 
+def metric_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of a host's metrics move together, such as CPU with network traffic."""
+    return correlation.metric_correlation(MetricSource(data_dir).read_buckets(spark))
+
+
+def decomposition_settings_job(
+    spark: SparkSession, data_dir: str, as_of: datetime = DECOMPOSITION_RUN, output: str | None = None
+) -> DataFrame:
+    """Decompose the fleet under three sets of settings, and show which seasonality verdicts depend on them."""
+    output, tokens = output or work_folder(spark, "decomposition"), {name: uuid4() for name in COMPARED_SETTINGS}
+    for name, settings in COMPARED_SETTINGS.items():
+        run_decomposition(spark, MetricSource(data_dir), output, as_of, tokens[name], settings=settings)
+    return compare_runs(spark, output, {name: tag_run(as_of, token) for name, token in tokens.items()}, "standard")
+
+
 def decomposition_resume_job(
     spark: SparkSession,
     data_dir: str,
@@ -99,7 +128,7 @@ def residual_anomalies(spark: SparkSession, data_dir: str, as_of: datetime = DEC
 
 
 def level_shifts(spark: SparkSession, data_dir: str, as_of: datetime = DECOMPOSITION_RUN) -> DataFrame:
-    """When a host's daily mean jumped by ten percentage points, which makes its older history misleading."""
+    """When a host's level jumped by ten percentage points and stayed, which makes its older history misleading."""
     return seasonal_insights.level_shifts(recent_series(spark, data_dir, as_of, PERCENTAGES))
 
 

@@ -122,3 +122,13 @@ def phase_means(y: np.ndarray, period: int) -> tuple[np.ndarray, float]:
 def runs(flags: np.ndarray) -> list[slice]:
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
     return [slice(start, stop) for start, stop in edges.reshape(-1, 2)]
+
+
+def strength(y: np.ndarray, steps: int, cycles: int) -> float | None:
+    """The seasonal strength by a centred moving average over whole cycles."""
+    weights = np.convolve(np.ones(steps * cycles), [1] if steps * cycles % 2 else [0.5, 0.5]) / (steps * cycles)
+    if len(y) < len(weights) - 1 + 2 * steps:
+        return None
+    detrended = pd.Series(y[len(weights) // 2 : -(len(weights) // 2)] - np.convolve(y, weights, "valid"))
+    resid = detrended - detrended.groupby(detrended.index % steps).transform("mean")
+    return 0.0 if detrended.var() <= 1e-18 * np.mean(y * y) else max(0.0, 1 - resid.var() / detrended.var())

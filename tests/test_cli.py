@@ -5,7 +5,7 @@ import pytest
 from fleetcast import cli
 from fleetcast.catalog import CPU
 from tests.awkward_fleet import line_and_sine
-from tests.helpers import write_family_csv
+from tests.helpers import assert_same, write_family_csv
 
 METRICS = "--metrics {csv} --format csv --scope vm/cpu"
 
@@ -13,8 +13,11 @@ COMMANDS = [
     (f"forecast {METRICS} --registry {{data}}/algorithm_registry.parquet --horizon 12", "", 12),
     (f"decompose {METRICS} --as-of 2024-04-01 --method stl", "components", 900),
     (f"decompose-in-turn {METRICS} vm/memory --as-of 2024-04-01T13:00 --max-tasks 1", "status", 1),
+    (f"decompose {METRICS} --as-of 2024-04-05 --lookback-months 1 --step 60 --cycles 2 --threshold 1", "components", 51),
+    ("size-instance --trace {data}/usage_trace.parquet --tail 900 --vcpu 2 --lags 9 --trees 3 --depth 2", "", 3),
     (f"load-history {METRICS}", "", 900),
     (f"stream-buckets {METRICS}", "buckets", 900),
+    ("query host_census --data {data} --as-of 2023-01-01", "", 0),
     ("query metric_quality_report --data {data}", "", 9),
 ]
 
@@ -27,6 +30,15 @@ def test_a_command_stores_its_result(spark, data_dir, tmp_path, command, table,
     assert spark.read.parquet(str(output / table)).count() == rows
 
 
+def test_a_refresh_with_the_registry_equals_the_forecast_job(spark, data_dir, tmp_path):
+    write_family_csv(tmp_path, CPU, {"a": line_and_sine(900), "b": [1.0]})
+    options = [*METRICS.format(csv=tmp_path).split(), "--registry", f"{data_dir}/algorithm_registry.parquet"]
+    for command in ("forecast", "stream-forecasts"):
+        cli.main([command, *options, "--output", str(tmp_path / command)])
+    daily, refreshed = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("forecast", "stream-forecasts/forecasts"))
+    assert_same(refreshed, daily.toArrow())
+
+
 @pytest.mark.parametrize(
     "command, message",
     [

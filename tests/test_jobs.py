@@ -9,14 +9,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fleetcast.catalog import CPU, FILESYSTEM, MEMORY, POD
-from fleetcast.jobs import decomposition, forecast, ingest, rightsizing
+from fleetcast.catalog import CPU, FAMILIES, FILESYSTEM, MEMORY, POD
+from fleetcast.jobs import decomposition, forecast, ingest, rightsizing, scorecard
 from fleetcast.jobs.status import status_table, tag_run
+from fleetcast.models.lag_trees import Boosting
+from fleetcast.operators.instance_sizes import choose_sizes
+from fleetcast.operators.sizing import InstanceSpec
 from fleetcast.plans.dataset import DECOMPOSITION_RUN
 from fleetcast.plans.sql import load_sql
-from fleetcast.schemas import INSTANCE_SPECS, METRIC_FILES, USAGE_TRACE
+from fleetcast.schemas import FORECAST, INSTANCE_SPECS, METRIC_FILES, USAGE_TRACE
 from fleetcast.sources.metrics import MetricSource
-from fleetcast.sources.results import components_table, seasonality_table
+from fleetcast.sources.results import components_table, seasonality_table, write_forecasts
 from tests.awkward_fleet import line_and_sine
 from tests.helpers import START, assert_same, frame, readings_of, write_family_csv
 
@@ -103,6 +106,8 @@ def test_schedule_stops_at_a_failure_and_resumes_under_the_same_id(spark, tmp_pa
     assert set(finished) < set(components.read(spark).inputFiles())
     assert components.read(spark).count() == 1900
     assert attempt().count() == 4
+    with pytest.raises(ValueError, match="other settings"):
+        decomposition.run_schedule(spark, source, output, AS_OF, settings=decomposition.Settings(cycles=2))
 
 
 def test_a_repeated_run_replaces_its_own_verdicts_only(spark, tmp_path, source, output):
@@ -161,7 +166,7 @@ def test_rightsizing_never_sees_held_out_points(spark, tmp_path, output):
     frame(spark, USAGE_TRACE, rows).write.parquet(trace)
     frame(spark, INSTANCE_SPECS, [("vm", "a", 4, 3.1, 16.0, 10.0)]).write.parquet(specs)
     for holdout, cpu in ((40, 6.2), (0, 11.16)):
-        sizing = rightsizing.run_rightsizing(spark, trace, specs, output, lags=4, holdout=holdout)
+        sizing = rightsizing.run_rightsizing(spark, trace, specs, output, Boosting(lags=4), holdout)
         assert_same(sizing.select("resource", "required"), [("cpu", cpu), ("memory", 12), ("network", 12)], 0.01)
 
 
@@ -174,3 +179,40 @@ def test_resizing_keeps_the_hosts_that_a_later_trace_lacks(spark, output):
         stored.select("host_id", "cpu_res", "memory", "resized"),
         [("a", 2, 16, True), ("b", 1, 16, True), ("c", 4, 16, False)],
     )
+
+
+def test_hosts_get_the_smallest_size_that_their_own_provider_runs(spark, tmp_path, output):
+    trace, specs = str(tmp_path / "trace"), str(tmp_path / "specs")
+    sizes = [("vm", "large", 8, 2.0, 32.0, 10.0), ("vm", "idle", 2, 2.0, 8.0, 10.0), ("vm", "fast", 2, 3.0, 8.0, 10.0)]
+    sizes += [("vm", "vague", None, 2.0, 1.0, 1.0), ("pod", "tiny", 1, 9.0, 99.0, 99.0)]
+    last = {"large": 25.0, "fast": 100.0, "vague": 1.0, "stranger": 50.0}
+    rows = [(10 * step + i, "vm", host, *[used * step] * 4) for i, (host, used) in enumerate(last.items()) for step in (0, 1)]
+    frame(spark, USAGE_TRACE, rows).write.parquet(trace)
+    frame(spark, INSTANCE_SPECS, sizes).write.parquet(specs)
+    for _ in range(2):
+        chosen = rightsizing.run_instance_sizing(spark, trace, specs, output, InstanceSpec(vcpu=20, cpu_perf=2), tail=1)
+    expected = [
+        ("vm", "large", False, 4, 8, 2.5, "fitted", 2, 2, 8, 10),
+        ("vm", "fast", False, 6, 8, 10, "fitted", 2, 3, 8, 10),
+        ("vm", "vague", False, None, 0.01, 0.01, "unknown", None, None, None, None),
+        ("vm", "stranger", True, 20, 8, 5, "too_large", None, None, None, None),
+    ]
+    assert_same(chosen, expected)
+    assert_same(choose_sizes(chosen.select(chosen.columns[:6]), spark.read.parquet(specs), sizes_per_block=1), expected)
+
+
+def test_scorecard_counts_corrections_once_and_ignores_unforecast_buckets(spark, tmp_path, source, output):
+    forecasts, times = str(tmp_path / "forecasts"), [START + timedelta(minutes=minutes) for minutes in (5, 6, 10, 15)]
+    rows = [("vm", "a", "cpu", ts, 10.0, 8.0, 12.0, "Autoreg") for ts in times[::2]]
+    rows += [("vm", host, "cpu", times[0], 3.0, None, None, "Naive") for host in "bc"]
+    write_forecasts(frame(spark, FORECAST, rows), forecasts, ["vm/cpu"])
+    for family in FAMILIES:
+        write_family_csv(tmp_path, family, {"a": [7.0], "b": [3.0], "c": [3.0]})
+    first = cpu_file(1, 9, *(f"{ts},a,{value}" for ts, value in zip(times, (9, 13, 99, 50))), f"{times[0]},b,4")[3]
+    for day, text in enumerate([first, first, f"host_name,mean_cpu_usage,datetime\na,5,{times[2]}"], 1):
+        (tmp_path / "inbox" / f"arrived_at=2024-05-0{day}").mkdir(parents=True)
+        (tmp_path / "inbox" / f"arrived_at=2024-05-0{day}" / "cpu.csv").write_text(text)
+    for _ in range(2):
+        scores = scorecard.run_scorecard(spark, forecasts, str(tmp_path / "inbox"), source, output)
+    expected = [("a", "Autoreg", 2, 8, 2, 3, 3, 0.5), ("b", "Naive", 1, 4, -1, 1, 1, None), ("c", "Naive", 0, *[None] * 5)]
+    assert_same(scores.drop("provider", "metric"), expected)

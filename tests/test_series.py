@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetcast.functions.numeric import geometric_sum
 from fleetcast.operators.lags import lag_features, lag_summary
 from fleetcast.operators.readings import lookback
-from fleetcast.operators.series import held_out_part, resample, to_series, training_part
+from fleetcast.operators.series import GAP_PIECE, held_out_part, resample, to_series, training_part
 from fleetcast.schemas import SERIES, SERIES_KEY
 from fleetcast.sources.metrics import MetricSource
 from tests.helpers import START, assert_same, frame, series_of
@@ -74,3 +74,14 @@ def test_geometric_sums_are_accurate_next_to_one(spark):
     ratios = [-1.01, -1.0, 0.0, 0.5, 0.9, 1 - 1e-15, 1.0, 1 + 1e-12, 1.01]
     sums = frame(spark, "ratio double", zip(ratios)).select("ratio", geometric_sum(F.col("ratio"), F.lit(288)))
     assert_same(sums.toDF("ratio", "total"), [(ratio, sum(ratio**j for j in range(288))) for ratio in ratios], 1e-12)
+
+
+def test_a_gap_of_decades_is_filled_whole_and_one_of_millennia_in_little_memory(spark):
+    def series_until(end):
+        return to_series(frame(spark, SERIES, [("vm", "a", "cpu", START, 0.0), ("vm", "a", "cpu", end, 1.0)]))
+
+    points = 288 * 11_000 + 1
+    totals = series_until(START + timedelta(days=11_000)).agg(F.count("*"), F.sum("position"), F.avg("value"))
+    assert_same(totals, [(points, points * (points - 1) // 2, 0.5)])
+    # As one array, this gap would take more than the whole heap.
+    assert series_until(datetime(9999, 12, 31)).where(F.col("position") == 3 * GAP_PIECE).first().is_filled
