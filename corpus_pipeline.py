@@ -7,12 +7,14 @@ with ``n_chars`` brought up to date. What each does with nulls and repeated rows
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.llm import jaccard, line_dedup, pii, quality
 from fleetcast.llm.queries import packing_plan, read_table
-from fleetcast.session import materialize
+from fleetcast.session import get_session, materialize
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
@@ -62,9 +64,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in order to the ``documents`` table of a dataset folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages in order to the ``documents`` table of a dataset folder, and return the last one's result.
+
+    With ``output``, each result is kept in a new folder there, under its stage's name.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = stage(spark, docs, sf_dir)
+        if output:
+            result.write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}") if output else materialize(result)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="where the stages' results are stored")
+    args = parser.parse_args()
+    run(get_session("corpus pipeline"), args.data, args.output)

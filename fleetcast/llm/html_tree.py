@@ -43,7 +43,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{64,};?")
 
 @dataclass(slots=True)
 class Element:
-    """``parent`` is an index into the page's elements, and ``names`` holds the class and id."""
+    """``parent`` is an index into the page's elements, ``names`` the class and id, ``blocks`` how many lie within."""
 
     tag: str
     parent: int
@@ -51,6 +51,7 @@ class Element:
     role: str = ""
     hidden: bool = False
     in_link: bool = False
+    blocks: int = 0
 
 
 @dataclass(slots=True)
@@ -81,7 +82,7 @@ class _Builder:
     def text(self, raw: str) -> None:
         element = self.page.elements[self.open[-1]]
         if raw and not element.hidden:
-            text = unescape(_OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw
+            text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
             self.pending.append(text)
             self.link_chars += len(" ".join(text.split())) if element.in_link else 0
             self.after_break &= text.isspace()
@@ -119,6 +120,7 @@ class _Builder:
     def end_block(self) -> None:
         if text := " ".join("".join(self.pending).split()):
             self.page.blocks.append(Block(self.owners[-1], text, min(self.link_chars, len(text))))
+            self.page.elements[self.owners[-1]].blocks += 1
         self.pending, self.link_chars, self.after_break = [], 0, False
 
     def _element(self, tag: str, attributes: str) -> Element:
@@ -150,7 +152,7 @@ class _Builder:
 
 def parse(html: str) -> Page:
     """The tree of a page, built in one pass and without recursion."""
-    builder, at = _Builder(), int(html.startswith("﻿"))
+    builder, at = _Builder(), int(html.startswith("\ufeff"))
     while markup := _MARKUP.search(html, at):
         builder.text(html[at : markup.start()])
         closing, tag, attributes = markup.groups("")
@@ -163,4 +165,6 @@ def parse(html: str) -> Page:
             builder.start(tag, attributes)
     builder.text(html[at:])
     builder.end_block()
+    for element in reversed(builder.page.elements[1:]):
+        builder.page.elements[element.parent].blocks += element.blocks
     return builder.page

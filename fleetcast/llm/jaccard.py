@@ -38,6 +38,7 @@ LIST_BLOCK = 256
 # Shuffling one signature costs about as much as this many steps along a list.
 SIGNATURE_COST = 20
 
+_TAKES_PART = "doc_id IS NOT NULL AND size > 0"
 _SHINGLES = pa.list_(pa.int64())
 _DESCRIPTION = pa.struct({"size": pa.int64(), "digest": pa.binary(), "prefix": _SHINGLES, "rare": pa.int32()})
 
@@ -69,6 +70,8 @@ def _frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
 
 def _describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Each row's set: its ``size``, ``digest`` and ``prefix``, and how many of the prefix's shingles are ``rare``."""
+    if not 50 < percent <= 100:
+        raise ValueError("percent must be above 50, so that different sets which link share two shingles")
     order = share(docs.sparkSession, _frequency_levels(docs, width))
 
     def describe(text: bytes) -> tuple:
@@ -86,7 +89,8 @@ def _describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 def _shared_postings(sets: DataFrame) -> DataFrame:
     """``shingle, id, size, place`` for each distinct set's prefix, less the shingles that no other prefix has."""
-    distinct = sets.groupBy("digest", "size", "rare").agg(F.min("doc_id").alias("id"), F.first("prefix").alias("prefix"))
+    equal = sets.groupBy("digest", "size", "rare")
+    distinct = equal.agg(F.min("doc_id").alias("id"), F.first("prefix").alias("prefix"))
     postings = distinct.select("id", "size", "rare", F.posexplode("prefix").alias("place", "shingle"))
     postings = postings.withColumn("common", F.col("place") >= F.col("rare")).drop("rare")
     holders = F.count("*").over(Window.partitionBy("shingle", F.when(F.col("common"), F.col("id"))))
@@ -208,6 +212,33 @@ def _candidates(signatures: DataFrame, boundary: int, percent: int) -> DataFrame
     )
 
 
+def _size_aware_join(postings: DataFrame, connected: DataFrame, percent: int, boundary: int | None) -> DataFrame:
+    prefixes = _open_prefixes(postings, connected)
+    boundary = cheapest_boundary(prefixes) if boundary is None else boundary
+    return _candidates(_signatures(prefixes, boundary, percent), boundary, percent)
+
+
+def _copies(sets: DataFrame) -> DataFrame:
+    """``doc_id`` and ``first`` for every document whose set an earlier one has."""
+    equal = sets.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    return sets.join(materialize(equal), "digest").select("doc_id", "first").where("doc_id > first")
+
+
+def jaccard_links(
+    docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
+) -> tuple[DataFrame, DataFrame]:
+    """The join itself: every link (``one``, ``other``) between different sets, and the copies (``doc_id``, ``first``).
+
+    A set goes by the first document that has it. Rows count as in ``jaccard_components``, which is the one to use
+    where groups of near copies are large, since their links are as many as their pairs.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    sets = _describe(docs, width, percent).where(_TAKES_PART)
+    unconnected = docs.sparkSession.createDataFrame([], "id long, component long")
+    candidates = _size_aware_join(_shared_postings(sets), unconnected, percent, None)
+    return _verified(candidates, docs, width, percent).distinct(), _copies(sets)
+
+
 def jaccard_components(
     docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, boundary: int | None = None
 ) -> DataFrame:
@@ -219,21 +250,13 @@ def jaccard_components(
     which links with whatever any of them links with. Other columns are not kept. ``boundary`` overrides the choice
     by cost, and has no effect on the result.
     """
-    if not 50 < percent <= 100:
-        raise ValueError("percent must be above 50, so that different sets which link share two shingles")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     described = _describe(docs, width, percent)
-    sets = described.where("doc_id IS NOT NULL AND size > 0")
+    sets = described.where(_TAKES_PART)
     postings = _shared_postings(sets)
-
     connected = connected_components(_verified(_pairs_with_centres(postings, percent), docs, width, percent))
-    prefixes = _open_prefixes(postings, connected)
-    boundary = cheapest_boundary(prefixes) if boundary is None else boundary
-    links = _verified(_candidates(_signatures(prefixes, boundary, percent), boundary, percent), docs, width, percent)
-
-    equal = sets.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")).where("rows > 1")
-    copies = sets.join(materialize(equal), "digest").select("doc_id", "first")
-    components = connected_components(links.union(connected).union(copies)).toDF("doc_id", "component_id")
+    links = _verified(_size_aware_join(postings, connected, percent, boundary), docs, width, percent)
+    components = connected_components(links.union(connected).union(_copies(sets))).toDF("doc_id", "component_id")
     return described.join(components, "doc_id", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),

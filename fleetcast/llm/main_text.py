@@ -48,6 +48,8 @@ SIBLING_SHARE = 0.2
 SIBLING_POINTS = 10
 LINK_LIST_DENSITY = 0.5
 
+# Names such as "has-comments" speak of what is elsewhere on the page.
+_LAYOUT_NAME = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -67,17 +69,21 @@ class _Tally:
 
 
 def _name_words(element: Element) -> set[str]:
-    return {word.lower() for word in _NAME_WORD.findall(element.names)}
+    return {word.lower() for word in _NAME_WORD.findall(_LAYOUT_NAME.sub("", element.names))}
 
 
 def _is_landmark(element: Element) -> bool:
     return element.tag in CONTENT_TAGS or element.role in CONTENT_TAGS
 
 
+def _is_paragraph(element: Element) -> bool:
+    return element.tag in PARAGRAPHS or (element.tag == "div" and not element.names and element.blocks == 1)
+
+
 def _furniture(page: Page) -> list[bool]:
     """Whether each element is, or lies in, something that is never part of the article.
 
-    Sites wrap whole pages in a form, or in an element named like "with-sidebar". Such a mark is ignored on an element
+    Sites wrap whole pages in a form, or in an element named like "sidebar-left". Such a mark is ignored on an element
     that holds most of the page's text as well as its headline or main landmark. An article's own header keeps its
     headline, and an article within an article is a reader's comment.
     """
@@ -117,7 +123,7 @@ def _tallies(page: Page, furniture: list[bool]) -> list[_Tally]:
         tallies[block.owner].link_chars += block.link_chars
         points = _points(block.text) * (1 - block.link_chars / len(block.text))
         owner = page.elements[block.owner]
-        index, step = owner.parent if owner.tag in PARAGRAPHS else block.owner, 0
+        index, step = owner.parent if _is_paragraph(owner) else block.owner, 0
         for _ in range(2 * len(SHARES)):
             if index < 0 or step == len(SHARES):
                 break

@@ -56,7 +56,8 @@ def model_spans(model: SegmentCrf, texts: list[str]) -> Iterator[tuple[int, Span
     tokens = Tokens((texts[index], start, stop) for index, start, stop in stretches)
     blocks = (tokens.segments(first, first + _SCORED_TOKENS) for first in range(0, len(tokens.texts), _SCORED_TOKENS))
     for kind, start, end in model.best_labelling([segment for block in blocks for segment in model.promising(block)]):
-        yield stretches[tokens.stretch[start]][0], Span(KINDS[kind], int(tokens.starts[start]), int(tokens.ends[end - 1]))
+        span = Span(KINDS[kind], int(tokens.starts[start]), int(tokens.ends[end - 1]))
+        yield stretches[tokens.stretch[start]][0], span
 
 
 def _without_covered(spans: list[tuple]) -> list[tuple]:

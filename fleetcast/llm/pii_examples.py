@@ -17,8 +17,10 @@ from fleetcast.llm.pii_features import WORD_CLASSES
 from fleetcast.llm.pii_patterns import Span, digits_of, passes_luhn
 
 # In a form, # is a digit, ~ a hexadecimal digit, ^ a capital and ? a letter or digit; {...} is a word of some class.
-_DATES = ["19##-0#-1#", "20##-1#-2#", "##/##/19##", "#/##/20##", "##.##.19##", "{day} {Month} 19##", "{Month} {day}, 19##"]
+_DATES = ["19##-0#-1#", "20##-1#-2#", "##/##/19##", "#/##/20##", "##.##.19##"]
+_DATES += ["{day} {Month} 19##", "{Month} {day}, 19##"]
 _CARDS = ["4" + "#" * 15, "5### #### #### ####", "4###-####-####-####", "37## ###### #####", "3" + "#" * 14]
+_SERIALS = ["##########", "######", "978-#-###-#####-#", "^^-####", "####-####"]
 _KEYS = ["~" * 32, "~" * 40, "~" * 64, "?" * 24, "?" * 40]
 _PHONES = ["(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "0## #### ####", "1-###-###-####"]
 _FOREIGN_PHONES = ["+# (###) ###-####", "+## ## #### ####", "+# ###-###-####", "+## ### #######", "+###########"]
@@ -44,11 +46,11 @@ FORMS = [
     (None, ["", "", "{reference} "], _CARDS),
     (None, ["", "on ", "published ", "Updated: "], _DATES),
     (None, ["", "commit ", "{reference}: ", '{word} = "'], _KEYS),
-    (None, ["", "{reference} ", "{Reference}: "], ["##########", "######", "978-#-###-#####-#", "^^-####", "####-####"]),
+    (None, ["", "{reference} ", "{Reference}: "], _SERIALS),
     (None, ["", "version "], ["#.#", "#.##.#", "v#.#.#", "9##.###.#.3##", "#.#.###.####", "##:##", "##:##:##", "^#"]),
     (None, ["", "in ", "$"], ["#", "##", "###", "19##", "#,###", "##.##", "## %", "## ## ##", "### ###", "{word}#"]),
     (None, ["", "the ", "by ", "in "], ["{Word} {Word}", "{Word} {Word} {Word}", "^^^ {Word} {Word}", "^^ ^^-^^ #.#"]),
-    (None, ["", "the ", ". "], ["{Word} {Word}", "{house} {Word} {Word}", "{Word} {Word}, {Word} #.#", "{Word} {house}"]),
+    (None, ["", "the ", ". "], ["{house} {Word} {Word}", "{Word} {Word}, {Word} #.#", "{Word} {house}"]),
 ]
 
 _ALPHABETS = {

@@ -23,11 +23,11 @@ CONTEXT_CHARS = 56
 # Words that announce or make up personal data, by what they suggest.
 WORD_CLASSES = {
     "title": "mr mrs ms dr prof herr frau madame monsieur señor señora".split(),
-    "given": """ahmed alice amelia ana andrea anna antonio barbara camille carlos carmen charles chen claire daniel david
-        elena elizabeth emily emma fatima francisco george hannah hans isabel ivan james jane javier jean jennifer
-        jessica john josé joseph juan julia jürgen karen klaus laura linda lucas lucía luis marco maria marie mary
-        michael mohammed nicolas olga olivia paul peter pierre priya richard robert sabine sarah sofia sophie stefan
-        susan thomas ursula wei william yuki""".split(),
+    "given": """ahmed alice amelia ana andrea anna antonio barbara camille carlos carmen charles chen claire daniel
+        david elena elizabeth emily emma fatima francisco george hannah hans isabel ivan james jane javier jean
+        jennifer jessica john josé joseph juan julia jürgen karen klaus laura linda lucas lucía luis marco maria marie
+        mary michael mohammed nicolas olga olivia paul peter pierre priya richard robert sabine sarah sofia sophie
+        stefan susan thomas ursula wei william yuki""".split(),
     "person": "name dear signed sincerely regards patient author nom nombre".split(),
     "street": "street st road rd avenue ave lane drive boulevard court rue calle avenida".split(),
     "phone": "phone tel telephone call mobile cell fax telefon téléphone teléfono".split(),
@@ -45,10 +45,10 @@ _SIGNS = [
     re.compile(r"assw(?:or[dt]|d)"),
 ]
 _TOKEN = re.compile(r"\[\w++\]|\(\w++\)|\+?\w++(?:[-.@/:+%!#$*]++\w++)*+|\S|\n")
-_SHAPES = str.maketrans(
-    {letter: "9" if letter.isdigit() else "A" if letter.isupper() else "a" for letter in map(chr, range(0x530))
-     if letter.isalnum()}
-)
+_SHAPES = {
+    ord(letter): "9" if letter.isdigit() else "A" if letter.isupper() else "a"
+    for letter in filter(str.isalnum, map(chr, range(0x530)))
+}
 _REPEATS = re.compile(r"(.)\1+")
 _LETTER_RUNS = re.compile(r"a+")
 
@@ -98,7 +98,8 @@ class Tokens:
         self.word, self.kind, self.exact, self.rough = columns[:4]
         digits, is_word, is_plain, is_break = columns[4:].astype(np.int64)
         self.is_word = is_word > 0
-        self.digits, self.marked, self.breaks = (np.append(0, np.cumsum(x)) for x in (digits, is_word - is_plain, is_break))
+        counted = np.pad([digits, is_word - is_plain, is_break], ((0, 0), (1, 0)))
+        self.digits, self.marked, self.breaks = counted.cumsum(axis=1)
         self.cue = np.zeros_like(self.kind)
         for distance in range(CONTEXT_TOKENS, 0, -1):
             self.cue = np.where(before := np.roll(self.kind, distance), before, self.cue)
@@ -107,7 +108,8 @@ class Tokens:
         """The candidates that start in a range of tokens: within a line, from word to word, and not all plain words."""
         start = np.repeat(np.flatnonzero(self.is_word[first:stop]) + first, MAX_ENTITY_TOKENS)
         end = np.minimum(start + np.arange(len(start)) % MAX_ENTITY_TOKENS + 1, len(self.texts))
-        keep = self.is_word[end - 1] & (self.breaks[end] == self.breaks[start]) & (self.marked[end] > self.marked[start])
+        in_one_line = self.breaks[end] == self.breaks[start]
+        keep = self.is_word[end - 1] & in_one_line & (self.marked[end] > self.marked[start])
         start, end = start[keep], end[keep]
         return Segments(self.stretch[start], start, end - start, self._features(start, end))
 

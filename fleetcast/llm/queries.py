@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.llm import bpe, jaccard, licenses, line_dedup, main_text, packing, pii, quality, substring_dedup, vector_search
+from fleetcast.llm import (
+    bpe,
+    jaccard,
+    licenses,
+    line_dedup,
+    main_text,
+    packing,
+    pii,
+    quality,
+    substring_dedup,
+    vector_search,
+)
 from fleetcast.plans.dataset import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"

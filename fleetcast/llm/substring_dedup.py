@@ -136,4 +136,5 @@ def dedup_substrings(docs: DataFrame, radius: int = RADIUS, min_run_bytes: int =
     def delete_runs(text: pa.Scalar, chunks: pa.Scalar) -> tuple:
         return _without_runs(text.as_buffer().to_pybytes(), chunks.values.to_numpy(), min_run_bytes)
 
-    return rewrite(docs, repeated_chunks(docs, radius), delete_runs, "removed_spans array<struct<start: int, end: int>>")
+    report = "removed_spans array<struct<start: int, end: int>>"
+    return rewrite(docs, repeated_chunks(docs, radius), delete_runs, report)

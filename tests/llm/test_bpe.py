@@ -29,7 +29,7 @@ def test_perfect_hash_fills_every_slot_and_rejects_other_keys():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(" \n\t\x1c\x85\xa0   　\0aaelst'.1é漢😀", max_size=30), max_size=5))
+@given(st.lists(st.text(" \n\t\x1c\x85\xa0\u1680\u2003\u205f\u3000\0aaelst'.1é漢😀", max_size=30), max_size=5))
 def test_any_spacing_equals_the_library(texts):
     assert ENCODER.cache.encode(pa.array(texts, pa.string())).to_pylist() == list(map(library_ids, texts))
 

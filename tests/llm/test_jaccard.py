@@ -24,7 +24,7 @@ def smallest_reachable(nodes, links):
     return {node: root(node) for node in nodes}
 
 
-def brute_force(texts):
+def sets_and_links(texts):
     sets = {}
     for doc_id, text in texts.items():
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda capital: capital[0].lower(), text))
@@ -34,6 +34,11 @@ def brute_force(texts):
         for (a, x), (b, y) in combinations(sets.items(), 2)
         if 0 < 4 * max(len(x), len(y)) <= 5 * min(len(x), len(y)) and 9 * len(x & y) >= 4 * (len(x) + len(y))
     ]
+    return sets, links
+
+
+def brute_force(texts):
+    sets, links = sets_and_links(texts)
     roots = smallest_reachable(sets, links)
     return sorted((doc_id, len(sets[doc_id]), roots[doc_id]) for doc_id in sets)
 
@@ -65,6 +70,14 @@ def test_any_boundary_between_subsets_and_lists_equals_brute_force(spark, bounda
     assert rows_of(result) == brute_force(dict(enumerate(texts)))
 
 
+def test_the_join_loses_no_link_between_different_sets(spark):
+    sets, expected = sets_and_links(dict(enumerate(families())))
+    first = {doc_id: min(other for other in sets if sets[other] == sets[doc_id]) for doc_id in sets}
+    links, copies = jaccard.jaccard_links(documents(spark, families()))
+    assert sorted(links.collect()) == sorted((b, a) for a, b in expected if (first[a], first[b]) == (a, b))
+    assert rows_of(copies) == [(doc_id, earliest) for doc_id, earliest in first.items() if earliest < doc_id]
+
+
 def test_boundary_takes_small_sets_on_long_lists_and_leaves_large_sets(spark):
     schema = "size long, entries array<struct<length: long, probe: boolean>>"
     rows = [(10, [(900, True)] * 4), (40, [(900, True)] * 10), (2000, [(900, True)] * 400)]

@@ -53,7 +53,8 @@ def test_sample_documents_equal_a_plain_search(spark, corpus_dir, texts):
 def test_odd_rows(spark):
     notice = "“ALL\xa0RIGHTS\n * reserved” — cc by-sa 4.0, all rights reserved"
     rows = [(1, None), (2, ""), (3, notice), (3, notice), (4, f"{prose(1, 200_000)} {notice}"), (None, "All rights")]
-    result = licenses.scan_licenses(with_clashes(documents(spark, rows))).selectExpr("doc_id", "licenses", "size(matches)")
+    result = licenses.scan_licenses(with_clashes(documents(spark, rows)))
+    result = result.selectExpr("doc_id", "licenses", "size(matches)")
     both = ["All-Rights-Reserved", "CC-BY-SA-4.0"]
     assert rows_of(result) == [(1, [], 0), (2, [], 0), (3, both, 3), (3, both, 3), (4, both, 3), (None, [], 0)]
     assert licenses.scan_licenses(documents(spark, [])).collect() == []

@@ -22,11 +22,12 @@ PAGES = {
     "unnamed": f"<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}<p>About us, briefly.</div></div><div>© us</div>",
     "longer comments": f"<div class=post>{STORY}</div><div id='userComments'>{f'<p>{OTHER}' * 9}</div>",
     "unnamed comments": f"<div><div>{STORY}</div><div>{f'<div><b>Ann</b><p>{OTHER[:150]}</div>' * 4}</div></div>",
-    "advert inside": f"<article><p>{ONE}<div class='ad-slot'>{OTHER}</div><p>{TWO}{LINKS}<p>{THREE}<form>Sign up</form>",
+    "advert inside": f"<article><p>{ONE}<div class='ad-slot'>{OTHER}</div><p>{TWO}{LINKS}<p>{THREE}<form>Join</form>",
     "split": f"<div class=part><p>{ONE}<p>{TWO}</div><div class=promo>{OTHER}</div><div class=part><p>{THREE}</div>",
     "wrapped paragraphs": "<main>" + "".join(f"<div><div><p>{x}</p></div></div>" for x in (ONE, TWO, THREE)),
-    "page in a form": f"<form><div class='has-sidebar'><main>{STORY}</main><div class=sidebar>{OTHER}</div></div></form>",
+    "page in a form": f"<form><div class='has-sidebar'><main>{STORY}</main><div class=sidebar>{OTHER}</div></form>",
     "table layout": f"<table><tr><td>{LINKS}<td>{ONE}<br><br>{TWO}<br>\n<br>{THREE}<tr><td>© us</table>",
+    "layout names": f"<div class='post has-comments no-ads'>{STORY}</div><div class=comments>{OTHER}</div>",
     "hidden": f"<div>{STORY}<p hidden>{OTHER}<p style='display: none'>x</p><script>'<p>'</script><!-- <p>y --></div>",
 }
 
@@ -37,7 +38,8 @@ def test_layouts_give_the_story_alone(name):
 
 
 def test_blocks_are_decoded_trimmed_and_kept_however_short():
-    html = "<article><h1> A &amp;\n B</h1><p>x<b>y</b> <a href=/ title='a>b'>z</a>&lt;p&gt;&#233;<ul><li>1 < 2<li>ok</ul><p"
+    html = "<article><h1> A &amp;\n B</h1><p>x<b>y</b> <a href=/ title='a>b'>z</a>&lt;p&gt;&#233;"
+    html += "<ul><li>1 < 2<li>ok</ul><p"
     assert main_text(html) == "A & B\nxy z<p>é\n1 < 2\nok"
 
 
@@ -46,6 +48,10 @@ def test_headline_in_the_articles_own_header_stays_and_nested_articles_go():
     assert main_text(html) == f"Title\n{ONE}\n{TWO}\n{THREE}"
 
 
+def test_plain_divisions_are_paragraphs():
+    assert main_text(f"<div class=a><div>Yes.</div><div>{ONE}</div></div><div class=b>© us</div>") == f"Yes.\n{ONE}"
+
+
 @given(st.lists(st.sampled_from("< > </ <!-- <![ p a div li td br script ' = hidden & # 9 text".split() + [" "])))
 def test_any_markup_is_read(parts):
     assert all(line == " ".join(line.split()) for line in main_text("".join(parts)).split("\n"))
@@ -65,5 +71,5 @@ def test_odd_rows(spark):
     rows += [(6, f"<nav>{LINKS}</nav>" + "<a x='" * 50_000), (None, "<p>&#" + "9" * 5000)]
     pages = with_clashes(frame(spark, "page_id long, html string", rows))
     texts = [text for _, text in rows_of(extract_main_text(pages), "page_id", "text")]
-    assert texts == ["", "", "plain", "plain", ONE, "\n".join([ONE] * 5000), "", "�"]
+    assert texts == ["", "", "plain", "plain", ONE, "\n".join([ONE] * 5000), "", "\ufffd"]
     assert extract_main_text(pages.limit(0)).collect() == []

@@ -80,12 +80,13 @@ def test_held_out_examples_get_their_exact_spans(model):
 def test_context_decides_what_is_masked(spark, model):
     cases = {
         "Please ask Dr. Okafor or Maria Lindqvist about it.": "Please ask Dr. [NAME] or [NAME] about it.",
-        "She was born on 14/03/1982 and lives at 27 Birch Road.": "She was born on [BIRTH_DATE] and lives at [ADDRESS].",
+        "I was born on 14/03/1982 and live at 27 Birch Road.": "I was born on [BIRTH_DATE] and live at [ADDRESS].",
         "Call (212) 555-0147 or write to jo@example.com today.": "Call [PHONE] or write to [EMAIL] today.",
         "pay +1 (202) 555-0188 4111111111111111 now": "pay [PHONE] [CARD] now",
         f'set token = "{"3fa9c1" * 6}" first': 'set token = "[SECRET]" first',
     }
-    clean = [f"see commit {'3fa9c1' * 6} too", "It was published 14/03/1982 in New York.", "order 4111111111111112 left"]
+    clean = [f"see commit {'3fa9c1' * 6} too", "It was published 14/03/1982 in New York."]
+    clean.append("order 4111111111111112 left")
     result = pii.mask_personal_data(documents(spark, [*cases, *clean]), model)
     assert [text for _, text in rows_of(result, "doc_id", "text")] == [*cases.values(), *clean]
 

@@ -26,7 +26,7 @@ def test_cuts_resist_an_insertion_and_ignore_neighbouring_texts():
 
 
 def test_passages_of_fifty_words_go_from_all_but_the_first_document(spark):
-    texts = [f"{prose(seed, 20 + seed % 7)} {prose(-seed // 3 + 5000, 50)} {prose(seed + 900, 30)}" for seed in range(1, 301)]
+    texts = [f"{prose(n, 20 + n % 7)} {prose(-n // 3 + 5000, 50)} {prose(n + 900, 30)}" for n in range(1, 301)]
     for doc_id, text, spans in rows_of(dedup_substrings(documents(spark, texts).repartition(5))):
         if doc_id % 3 == 0:
             assert (text, spans) == (texts[doc_id], [])
@@ -53,7 +53,8 @@ def test_sample_documents_lose_only_what_came_before(spark, corpus_dir, texts):
 def test_odd_rows(spark):
     one, long = prose(1, 60), prose(2, 200_000)
     unspaced = "".join(chr(0x4E00 + number * 7919 % 9000) for number in range(400))
-    rows = [(1, None), (2, ""), (3, one), (3, one), (4, one), (4, "x"), (5, long), (6, long), (7, "a" * 999), (None, one)]
+    rows = [(1, None), (2, ""), (3, one), (3, one), (4, one), (4, "x"), (5, long), (6, long)]
+    rows += [(7, "a" * 999), (None, one)]
     result = dedup_substrings(with_clashes(documents(spark, [*rows, (8, unspaced), (9, f"一二{unspaced}三")])))
     *plain, (_, shortened, _), last = rows_of(result, "doc_id", "text", "edited")
     expected = [*rows[:4], (4, ""), (4, "x"), (5, long), (6, ""), rows[8], (8, unspaced), rows[9]]
