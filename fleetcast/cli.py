@@ -56,7 +56,7 @@ _OPTIONS = {
     "--sink": {"required": True, "help": "format name of a Spark connector, such as json or es"},
     "--format": {"choices": ("parquet", "csv"), "default": "parquet", "help": "format of the input"},
     "--scope": {"nargs": "+", "default": PROVIDERS, "help": "providers or pairs, such as: pod vm/cpu"},
-    "--as-of": {"type": datetime.fromisoformat, "help": "the moment of the run, on the readings' clock; by default, now"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "the run's moment on the readings' clock, by default now"},
     "--token": {"type": UUID, "help": "the UUID of an earlier run to repeat"},
     "--method": {"choices": tuple(decomposition.METHODS)},
     "--lookback-months": {"type": int, "help": "calendar months to decompose"},
@@ -156,8 +156,11 @@ def _source(args: Namespace) -> MetricSource:
 
 
 def _registry_options(spark: SparkSession) -> dict[str, str]:
-    settings = spark.sparkContext.getConf().getAll()
-    return {name.removeprefix(REGISTRY_SETTINGS): value for name, value in settings if name.startswith(REGISTRY_SETTINGS)}
+    return {
+        name.removeprefix(REGISTRY_SETTINGS): value
+        for name, value in spark.sparkContext.getConf().getAll()
+        if name.startswith(REGISTRY_SETTINGS)
+    }
 
 
 def _forecast(spark: SparkSession, args: Namespace) -> None:

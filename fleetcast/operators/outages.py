@@ -43,7 +43,8 @@ def outage_timeline(buckets: DataFrame, min_buckets: int = STEPS_PER_HOUR) -> Da
         return F.struct(at.alias("at"), F.lit(up).alias("up"), F.lit(down).alias("down"), F.lit(ended).alias("ended"))
 
     starts = F.when(before.isNull(), change(bucket, 1)).when(before >= min_buckets, change(bucket, 1, -1))
-    stops = F.when(after.isNull(), change(bucket + 1, -1, ended=1)).when(after >= min_buckets, change(bucket + 1, -1, 1))
+    end = bucket + 1
+    stops = F.when(after.isNull(), change(end, -1, ended=1)).when(after >= min_buckets, change(end, -1, 1))
     is_overdue = F.max("at").over(whole(PAIR_KEY, "at")) - F.col("at") >= min_buckets
     netted = (
         _with_neighbours(buckets)

@@ -46,7 +46,8 @@ def start_breach_watch(readings: DataFrame, forecasts: str, output: str, every:
     """Report readings outside the bounds of the forecast that is published at ``forecasts`` when they arrive."""
 
     def judge(batch: DataFrame) -> None:
-        breach_table(output).add_new(with_day(bound_breaches(batch, forecast_table(forecasts).read(batch.sparkSession))))
+        published = forecast_table(forecasts).read(batch.sparkSession)
+        breach_table(output).add_new(with_day(bound_breaches(batch, published)))
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         try:

@@ -72,7 +72,8 @@ def _readings() -> list[tuple]:
     rows += host("partly-missing", [NAN, 3.0, None, INF, -1.0, 130.0, None])
     rows += 3 * host("flat", [94.7] * 1500)
     rows += host("straight", [10.1, 97.3], every=1600)
-    rows += host("moved", np.repeat([20, 55, 35], [100, 200, 200]) + np.random.default_rng(8).normal(0, 2, 500), every=12)
+    levels = np.repeat([20, 55, 35], [100, 200, 200])
+    rows += host("moved", levels + np.random.default_rng(8).normal(0, 2, 500), every=12)
     rows += host("exact-sine", line_and_sine(1500))
     rows += host("explosive", 1.05 ** np.arange(120))
     rows += host("alternating", 50 + 20 * (-1.0) ** np.arange(400) + rng.normal(0, 1, 400))

@@ -8,12 +8,13 @@ from tests.awkward_fleet import line_and_sine
 from tests.helpers import assert_same, write_family_csv
 
 METRICS = "--metrics {csv} --format csv --scope vm/cpu"
+SETTINGS = "--lookback-months 1 --step 60 --cycles 2 --threshold 1"
 
 COMMANDS = [
     (f"forecast {METRICS} --registry {{data}}/algorithm_registry.parquet --horizon 12", "", 12),
     (f"decompose {METRICS} --as-of 2024-04-01 --method stl", "components", 900),
     (f"decompose-in-turn {METRICS} vm/memory --as-of 2024-04-01T13:00 --max-tasks 1", "status", 1),
-    (f"decompose {METRICS} --as-of 2024-04-05 --lookback-months 1 --step 60 --cycles 2 --threshold 1", "components", 51),
+    (f"decompose {METRICS} --as-of 2024-04-05 {SETTINGS}", "components", 51),
     ("size-instance --trace {data}/usage_trace.parquet --tail 900 --vcpu 2 --lags 9 --trees 3 --depth 2", "", 3),
     (f"load-history {METRICS}", "", 900),
     (f"stream-buckets {METRICS}", "buckets", 900),

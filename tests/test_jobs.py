@@ -186,7 +186,8 @@ def test_hosts_get_the_smallest_size_that_their_own_provider_runs(spark, tmp_pat
     sizes = [("vm", "large", 8, 2.0, 32.0, 10.0), ("vm", "idle", 2, 2.0, 8.0, 10.0), ("vm", "fast", 2, 3.0, 8.0, 10.0)]
     sizes += [("vm", "vague", None, 2.0, 1.0, 1.0), ("pod", "tiny", 1, 9.0, 99.0, 99.0)]
     last = {"large": 25.0, "fast": 100.0, "vague": 1.0, "stranger": 50.0}
-    rows = [(10 * step + i, "vm", host, *[used * step] * 4) for i, (host, used) in enumerate(last.items()) for step in (0, 1)]
+    usage = [(host, 99.0) for host in last] + list(last.items())
+    rows = [(seq, "vm", host, *[used] * 4) for seq, (host, used) in enumerate(usage)]
     frame(spark, USAGE_TRACE, rows).write.parquet(trace)
     frame(spark, INSTANCE_SPECS, sizes).write.parquet(specs)
     for _ in range(2):
@@ -214,5 +215,5 @@ def test_scorecard_counts_corrections_once_and_ignores_unforecast_buckets(spark,
         (tmp_path / "inbox" / f"arrived_at=2024-05-0{day}" / "cpu.csv").write_text(text)
     for _ in range(2):
         scores = scorecard.run_scorecard(spark, forecasts, str(tmp_path / "inbox"), source, output)
-    expected = [("a", "Autoreg", 2, 8, 2, 3, 3, 0.5), ("b", "Naive", 1, 4, -1, 1, 1, None), ("c", "Naive", 0, *[None] * 5)]
-    assert_same(scores.drop("provider", "metric"), expected)
+    expected = [("a", "Autoreg", 2, 8, 2, 3, 3, 0.5), ("b", "Naive", 1, 4, -1, 1, 1, None)]
+    assert_same(scores.drop("provider", "metric"), [*expected, ("c", "Naive", 0, *[None] * 5)])

@@ -130,8 +130,8 @@ def test_additive_model_continues_lines_bends_and_both_seasons(spark):
 def test_changepoints_are_found_at_the_bend_only(spark):
     straight = line_and_sine(3000) + np.random.default_rng(5).normal(0, 0.3, 3000)
     hosts = {"bent": straight + 0.02 * (np.arange(3000) - 1440).clip(0), "exact": line_and_sine(3000)}
-    hosts |= {"straight": straight} | {f"wandering {seed}": arma([0.9 + seed / 100], [], 5000, seed) for seed in range(10)}
-    changes = fetch(trend_changepoints(series_of(spark, hosts)), "slope_change")
+    hosts |= {f"wandering {seed}": arma([0.9 + seed / 100], [], 5000, seed) for seed in range(10)}
+    changes = fetch(trend_changepoints(series_of(spark, hosts | {"straight": straight})), "slope_change")
     assert set(changes.host_id) == {"bent"}
     largest = changes.iloc[-1]
     assert largest.ts == START + pd.Timedelta(days=5)

@@ -4,7 +4,6 @@ import shutil
 from datetime import datetime
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
