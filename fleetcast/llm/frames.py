@@ -76,6 +76,8 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
         stop = int(np.searchsorted(ends, ends[start] + size))
         yield slice(start, stop)
         start = stop
+        # Workers outlive their tasks, and Arrow would keep the memory of the largest step for good.
+        pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> list[bytes]:

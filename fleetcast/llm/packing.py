@@ -7,6 +7,7 @@ is packed by itself, which costs about one part-filled sequence for every ``SHAR
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from fleetcast.llm.bpe import ID_TYPE, pack_ids, token_count
-from fleetcast.llm.frames import share, unused_name
+from fleetcast.llm.frames import share, text_slices, unused_name
 from fleetcast.llm.word_cache import WordCache
 from fleetcast.operators.partitioning import spread
 from fleetcast.session import materialize_counted
@@ -80,8 +81,9 @@ def cut_pieces(docs: DataFrame, tokenizer: FileTokenizer, end_id: int, capacity:
         return [(start // ID_TYPE.itemsize, ids[start:stop]) for start, stop in zip([0, *stops], stops)]
 
     @F.arrow_udf("array<struct<start: long, ids: binary>>")
-    def token_pieces(texts: pa.Array) -> pa.Array:
-        return pa.array((cut(ids.as_py() + end) for ids in shared.value.encode(texts)), _PIECES, size=len(texts))
+    def token_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in (batch[rows] for batch in batches for rows in text_slices(batch)):
+            yield pa.array([cut(ids + end) for ids in shared.value.encode(texts).to_pylist()], _PIECES)
 
     pieces = docs.select("doc_id", F.posexplode(token_pieces("text")).alias("piece", "cut"))
     return pieces.select("doc_id", "piece", "cut.start", token_count("cut.ids").alias("length"), "cut.ids")

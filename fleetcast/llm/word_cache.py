@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from fleetcast.llm.frames import cut_bytes, joined_bytes, text_slices
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 # In UTF-8, the last byte but one of every white-space character outside ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
