@@ -196,8 +196,8 @@ def _decomposition_run(args: Namespace) -> tuple:
 
 def _rightsize(spark: SparkSession, args: Namespace) -> None:
     """Size every host of a trace to the peak that boosted trees predict."""
-    trees = _given(Boosting, args)
-    rightsizing.run_rightsizing(spark, args.trace, args.specs, args.output, trees, args.holdout, args.tail, args.format)
+    locations, trees = (args.trace, args.specs, args.output), _given(Boosting, args)
+    rightsizing.run_rightsizing(spark, *locations, args.lags, args.holdout, args.format, trees, args.tail)
 
 
 def _size_instance(spark: SparkSession, args: Namespace) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,16 +27,18 @@ def run_rightsizing(
     trace: str,
     specs: str,
     output: str,
-    trees: Boosting = Boosting(),
+    lags: int | None = None,
     holdout: int = HOLDOUT,
-    tail: int = TAIL_ROWS,
     file_format: str = "parquet",
+    trees: Boosting = Boosting(),
+    tail: int = TAIL_ROWS,
 ) -> DataFrame:
     """Size every host with a spec to its boosted-tree peak, and return the stored sizing table.
 
-    ``trees`` holds the lags and the other settings of the model, which sees each host's newest ``tail`` rows. It
+    The model, whose settings are ``trees`` but for any given ``lags``, sees each host's newest ``tail`` rows. It
     forecasts the last ``holdout`` points without having seen them; with 0, the next 288.
     """
+    trees = replace(trees, lags=lags or trees.lags)
     sizes = read_instance_specs(spark, specs, file_format)
     series = trace_series(read_usage_trace(spark, trace, file_format), tail).join(sizes, list(HOST_KEY), "left_semi")
     forecast = forecast_boosted(training_part(series, holdout), TRACE_KEY, holdout or HORIZON, trees)
