@@ -124,6 +124,12 @@ def _may_link(a: Column, b: Column, percent: int) -> Column:
     return room >= _needed_overlap(a.size, b.size, percent)
 
 
+def _is_early(place: Column, percent: int) -> Column:
+    """Whether a place suits a partner of the set's own size. The smaller set of every link meets it at such a one."""
+    own = F.struct("size", place.alias("place"))
+    return _may_link(own, own, percent)
+
+
 def _pairs_with_centres(postings: DataFrame, percent: int) -> DataFrame:
     """Each set on a crowded list, paired with the one that has the fewest rarer shingles before the list's own."""
     own = F.struct("place", "id", "size")
@@ -134,21 +140,23 @@ def _pairs_with_centres(postings: DataFrame, percent: int) -> DataFrame:
     return pairs.select("id", "centre.id").toDF("one", "other").distinct()
 
 
-def _open_prefixes(postings: DataFrame, connected: DataFrame) -> DataFrame:
+def _open_prefixes(postings: DataFrame, connected: DataFrame, percent: int) -> DataFrame:
     """Each set's ``entries`` on the lists that still hold sets of several components.
 
     Of two sets from different components, at least one is outside the list's largest; only those ``probe`` the list.
+    ``length`` counts the list's sets, and ``early`` those that have its shingle at an early place.
     """
     labelled = postings.join(connected, "id", "left").withColumn("component", F.coalesce("component", "id"))
     lists = (
         labelled.groupBy("shingle", "component")
-        .count()
+        .agg(F.count("*").alias("sets"), F.count_if(_is_early(F.col("place"), percent)).alias("early"))
         .groupBy("shingle")
-        .agg(F.sum("count").alias("length"), F.max(F.struct("count", "component")).alias("largest"))
-        .where("length > largest.count")
-        .select("shingle", "length", F.col("largest.component").alias("largest"))
+        .agg(F.sum("sets"), F.sum("early"), F.max(F.struct("sets", "component")))
+        .toDF("shingle", "length", "early", "largest")
+        .where("length > largest.sets")
     )
-    entry = F.struct("place", "shingle", "length", (F.col("component") != F.col("largest")).alias("probe"))
+    is_outside = F.col("component") != F.col("largest.component")
+    entry = F.struct("place", "shingle", "length", "early", is_outside.alias("probe"))
     return materialize(
         labelled.join(materialize(lists), "shingle")
         .groupBy("id", "size", "component")
@@ -157,10 +165,14 @@ def _open_prefixes(postings: DataFrame, connected: DataFrame) -> DataFrame:
     )
 
 
-def cheapest_boundary(prefixes: DataFrame) -> int:
+def cheapest_boundary(prefixes: DataFrame, percent: int) -> int:
     """The set size up to which enumerating subsets, rather than scanning lists, makes the total cost least."""
-    entries = F.size("entries").cast("double")
-    steps = F.aggregate("entries", F.lit(0.0), lambda total, entry: total + entry.length * entry.probe.cast("int"))
+
+    def scanned(total: Column, entry: Column) -> Column:
+        met = F.when(_is_early(entry.place, percent), entry.length).otherwise(entry.early)
+        return total + F.when(entry.probe, met).otherwise(0)
+
+    entries, steps = F.size("entries").cast("double"), F.aggregate("entries", F.lit(0.0), scanned)
     saving = SIGNATURE_COST * entries + steps - SIGNATURE_COST * entries * (entries - 1) / 2
     by_quarter_octave = prefixes.groupBy(F.floor(4 * F.log2("size"))).agg(F.max("size"), F.sum(saving))
     sizes, savings = zip((0, 0.0), *sorted(row[1:] for row in by_quarter_octave.collect()))
@@ -172,8 +184,8 @@ def _signatures(prefixes: DataFrame, boundary: int, percent: int) -> DataFrame:
     first, size = F.col("first"), F.col("size")
 
     def signature(key: Column, last: Column, weight: int) -> Column:
-        blocks = F.ceil(F.least(first.length, last.length) / LIST_BLOCK)
-        fields = {"key": key, "place": last.place, "blocks": blocks, "weight": F.lit(weight)}
+        length = F.least(first.length, last.length)
+        fields = {"key": key, "place": last.place, "length": length, "early": last.early, "weight": F.lit(weight)}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     single = F.filter(F.array(signature(first.shingle, first, 1)), lambda _: 100 * size > percent * boundary)
@@ -192,11 +204,19 @@ def _signatures(prefixes: DataFrame, boundary: int, percent: int) -> DataFrame:
 def _candidates(signatures: DataFrame, boundary: int, percent: int) -> DataFrame:
     """Pairs from different components that share two shingles early enough in both prefixes.
 
-    A long list is cut into blocks, and each probe visits them all, so that no task gets a whole list.
+    A long list is cut into blocks, so that no task gets all of it, with the early entries in the first blocks. A late
+    probe visits only those, so that any number of pages with one template and some text of their own never meet.
     """
-    visits = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    probes = signatures.where("probe").select("key", visits.alias("block"), F.struct("*").alias("a"))
-    listed = signatures.select("key", F.pmod(F.xxhash64("id"), "blocks").alias("block"), F.struct("*").alias("b"))
+    is_early, scatter = _is_early(F.col("place"), percent), F.xxhash64("id")
+    early_blocks, late_blocks = F.ceil(F.least("early", "length") / LIST_BLOCK), F.floor(F.col("length") / LIST_BLOCK)
+    late_block = F.when(late_blocks > 0, early_blocks + F.pmod(scatter, late_blocks)).otherwise(0)
+    own_block = F.when(is_early, F.pmod(scatter, early_blocks)).otherwise(late_block)
+    visits = F.explode(F.sequence(F.lit(0), early_blocks + F.when(is_early, late_blocks).otherwise(0) - 1))
+
+    live = signatures.where("early > 0")
+    entry = F.struct("id", "size", "component", "shared", "probe", "place", "weight")
+    probes = live.where("probe").select("key", visits.alias("block"), entry.alias("a"))
+    listed = live.select("key", own_block.alias("block"), entry.alias("b"))
 
     a, b = F.col("a"), F.col("b")
     needed, larger = _needed_overlap(a.size, b.size, percent), F.greatest(a.size, b.size)
@@ -213,8 +233,8 @@ def _candidates(signatures: DataFrame, boundary: int, percent: int) -> DataFrame
 
 
 def _size_aware_join(postings: DataFrame, connected: DataFrame, percent: int, boundary: int | None) -> DataFrame:
-    prefixes = _open_prefixes(postings, connected)
-    boundary = cheapest_boundary(prefixes) if boundary is None else boundary
+    prefixes = _open_prefixes(postings, connected, percent)
+    boundary = cheapest_boundary(prefixes, percent) if boundary is None else boundary
     return _candidates(_signatures(prefixes, boundary, percent), boundary, percent)
 
 

@@ -79,9 +79,16 @@ def test_the_join_loses_no_link_between_different_sets(spark):
 
 
 def test_boundary_takes_small_sets_on_long_lists_and_leaves_large_sets(spark):
-    schema = "size long, entries array<struct<length: long, probe: boolean>>"
-    rows = [(10, [(900, True)] * 4), (40, [(900, True)] * 10), (2000, [(900, True)] * 400)]
-    assert jaccard.cheapest_boundary(frame(spark, schema, rows)) == 40
+    schema = "size long, entries array<struct<place: int, length: long, early: long, probe: boolean>>"
+    rows = [(size, [(place, 900, 900, True) for place in range(size // 5 + 2)]) for size in (10, 40, 2000)]
+    assert jaccard.cheapest_boundary(frame(spark, schema, rows), 80) == 40
+
+
+def test_many_pages_of_one_template_stay_apart_but_link_through_the_bare_template(spark):
+    template, other = prose(0, 104), prose(1, 104)
+    pages = [f"{(template, other)[number % 2]} {prose(number + 2, 18)}" for number in range(20_000)]
+    result = jaccard.jaccard_components(documents(spark, [*pages, template]))
+    assert rows_of(result, "doc_id", "component_id") == [(number, number % 2 * number) for number in range(20_001)]
 
 
 def test_odd_rows(spark):
