@@ -31,6 +31,11 @@ def version(*columns: str) -> Column:
     return F.hash(*(columns or ["text"]))
 
 
+def training_sample(frame: DataFrame, rows: int, order: Column) -> DataFrame:
+    """At most ``rows`` rows to fit a model on, chosen by a hash. Tasks thin them out before they are gathered."""
+    return frame.where(F.pmod(order, frame.count() // (2 * rows) + 1) == 0).orderBy(order).limit(rows)
+
+
 def rewrite(
     docs: DataFrame, findings: DataFrame, edit: Callable[[pa.Scalar, pa.Scalar], tuple], report: str
 ) -> DataFrame:

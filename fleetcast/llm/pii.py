@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcast.llm.frames import share, text_slices
+from fleetcast.llm.frames import share, text_slices, training_sample
 from fleetcast.llm.pii_examples import planted_examples
 from fleetcast.llm.pii_features import Tokens, regions
 from fleetcast.llm.pii_patterns import Span, base_spans
@@ -37,7 +37,7 @@ def fit_model(examples: DataFrame, max_examples: int = TRAINING_EXAMPLES) -> Seg
     A span is a struct of ``kind``, one of ``KINDS``, ``start`` and ``end``. One that is no candidate is ignored.
     """
     usable = examples.where("text IS NOT NULL AND spans IS NOT NULL").select("text", "spans")
-    rows = usable.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
+    rows = training_sample(usable, max_examples, F.xxhash64("text", "spans")).collect()
     tokens = Tokens((row.text, 0, len(row.text)) for row in rows)
     segments = tokens.segments()
 

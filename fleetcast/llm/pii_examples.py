@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetcast.llm.frames import training_sample
 from fleetcast.llm.pii_features import WORD_CLASSES
 from fleetcast.llm.pii_patterns import Span, digits_of, passes_luhn
 
@@ -100,8 +101,8 @@ def plant(words: list[str], random: Random) -> tuple[str, list[Span]]:
 
 def planted_examples(docs: DataFrame, count: int, seed: int = 0) -> DataFrame:
     """``count`` rows of ``text`` and ``spans``, each made with a few words of one of at most ``count`` documents."""
-    sample = docs.select(F.xxhash64("doc_id", "text").alias("order"), F.substring("text", 1, _CARRIER_CHARS))
-    passages = [row[1] or "" for row in sample.orderBy("order").limit(count).collect()]
+    openings = docs.select("doc_id", F.substring("text", 1, _CARRIER_CHARS).alias("words"))
+    passages = [row.words or "" for row in training_sample(openings, count, F.xxhash64("doc_id", "words")).collect()]
     carriers = [[word for word in passage.split() if word.rstrip(".,").isalpha()] for passage in passages]
     carriers, random = [*filter(None, carriers), _FILLER], Random(seed)
     texts, spans = zip(*(plant(carriers[number % len(carriers)], random) for number in range(count)))

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetcast.llm.frames import share
+from fleetcast.llm.frames import share, training_sample
 from fleetcast.operators.partitioning import spread
 from fleetcast.session import materialize
 
@@ -209,11 +209,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, shape: IndexShape = In
     """
     spark = vectors.sparkSession
     vectors, queries = _usable(vectors), _usable(queries)
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(shape.sample).toArrow()["vector"]
-    if not len(sample):
+    if vectors.isEmpty():
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     width = max(1, vectors.union(queries).agg(F.max(F.size("vector"))).first()[0])
-    centres = _fit_pivots(_matrix(sample, width), shape.pivots)
+    sample = training_sample(vectors, shape.sample, F.xxhash64("vec_id")).toArrow()["vector"]
+    centres = _fit_pivots(_matrix(sample, width), shape.pivots) if len(sample) else np.zeros((1, width))
     pivots = share(spark, centres)
 
     index = materialize(_keyed(vectors, pivots))
