@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetcast.llm.hot_keys import join_split
 from fleetcast.session import materialize, materialize_counted
 
 EDGES_PER_TASK = 250_000
@@ -39,10 +40,11 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"high": nodes[leaves], "low": nodes[roots[leaves]]})
 
 
-def _hook(edges: DataFrame) -> DataFrame:
+def _hook(edges: DataFrame, edges_per_task: int) -> DataFrame:
     """Hang each node under the smallest neighbour of its smallest neighbour, and move its other edges up a level."""
     parents = materialize(edges.groupBy("high").agg(F.min("low")))
-    joined = edges.join(parents.toDF("high", "parent"), "high").join(parents.toDF("low", "above"), "low", "left")
+    joined, stars = edges.join(parents.toDF("high", "parent"), "high"), edges.groupBy("low").count()
+    joined = join_split(joined, parents.toDF("low", "above"), stars, "high", "left", edges_per_task)
     to_parent = F.col("low") == F.col("parent")
     moved = joined.select(
         F.when(to_parent, F.col("high")).otherwise(F.col("parent")).alias("one"),
@@ -61,7 +63,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges, count = materialize_counted(_ordered(edges))
     while count > edges_per_task:
         dealt = edges.repartitionByRange(count // edges_per_task + 1, "low", "high")
-        edges, moved = materialize_counted(_hook(materialize(dealt.mapInArrow(_contract, _EDGES))), F.col("moved"))
+        stars = materialize(dealt.mapInArrow(_contract, _EDGES))
+        edges, moved = materialize_counted(_hook(stars, edges_per_task), F.col("moved"))
         edges, count = edges.drop("moved"), edges.count()
         if not moved:
             return edges.toDF("id", "component")

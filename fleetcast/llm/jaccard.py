@@ -22,6 +22,7 @@ from xxhash import xxh3_128_digest
 
 from fleetcast.llm.components import connected_components
 from fleetcast.llm.frames import share, text_slices, unused_name, utf8
+from fleetcast.llm.hot_keys import join_split
 from fleetcast.llm.shingles import shingle_set
 from fleetcast.operators.partitioning import broadcast_if_few, never_broadcast
 from fleetcast.session import materialize, materialize_counted
@@ -35,6 +36,8 @@ ORDER_SLOTS = 1 << 22
 COMMON_LEVEL = 6
 CROWDED_LIST = 8
 LIST_BLOCK = 256
+# A task verifies about this many of one document's pairs.
+VERIFIED_BLOCK = 2048
 # Shuffling one signature costs about as much as this many steps along a list.
 SIGNATURE_COST = 20
 
@@ -108,10 +111,13 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     wanted = broadcast_if_few(pairs.select(F.explode(F.array("one", "other")).alias("doc_id")).distinct(), 2 * count)
     sets = materialize(docs.join(wanted, "doc_id", "left_semi").select("doc_id", shingle_sets("text").alias("set")))
 
-    sides = [never_broadcast(sets.toDF(side, f"{side}_set")) for side in ("one", "other")]
+    with_sets = pairs
+    for side, partner in ("one", "other"), ("other", "one"):
+        own_sets, partners = never_broadcast(sets.toDF(side, f"{side}_set")), pairs.groupBy(side).count()
+        with_sets = join_split(with_sets, own_sets, partners, partner, part_rows=VERIFIED_BLOCK)
     overlap = F.size(F.array_intersect("one_set", "other_set"))
     needed = _needed_overlap(F.size("one_set").cast("long"), F.size("other_set"), percent)
-    return pairs.join(sides[0], "one").join(sides[1], "other").where(overlap >= needed).select("one", "other")
+    return with_sets.where(overlap >= needed).select("one", "other")
 
 
 def _needed_overlap(size: Column, other_size: Column, percent: int) -> Column:
@@ -134,8 +140,8 @@ def _pairs_with_centres(postings: DataFrame, percent: int) -> DataFrame:
     """Each set on a crowded list, paired with the one that has the fewest rarer shingles before the list's own."""
     own = F.struct("place", "id", "size")
     lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min(own).alias("centre"))
-    centres = lists.where(F.col("length") > CROWDED_LIST).drop("length")
-    pairs = postings.join(broadcast_if_few(*materialize_counted(centres)), "shingle")
+    centres = materialize(lists.where(F.col("length") > CROWDED_LIST))
+    pairs = join_split(postings, centres, centres.select("shingle", "length"), "id")
     pairs = pairs.where((F.col("id") != F.col("centre.id")) & _may_link(own, F.col("centre"), percent))
     return pairs.select("id", "centre.id").toDF("one", "other").distinct()
 
@@ -147,7 +153,7 @@ def _open_prefixes(postings: DataFrame, connected: DataFrame, percent: int) -> D
     ``length`` counts the list's sets, and ``early`` those that have its shingle at an early place.
     """
     labelled = postings.join(connected, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    lists = (
+    lists = materialize(
         labelled.groupBy("shingle", "component")
         .agg(F.count("*").alias("sets"), F.count_if(_is_early(F.col("place"), percent)).alias("early"))
         .groupBy("shingle")
@@ -158,7 +164,7 @@ def _open_prefixes(postings: DataFrame, connected: DataFrame, percent: int) -> D
     is_outside = F.col("component") != F.col("largest.component")
     entry = F.struct("place", "shingle", "length", "early", is_outside.alias("probe"))
     return materialize(
-        labelled.join(materialize(lists), "shingle")
+        join_split(labelled, lists, lists.select("shingle", "length"), "id")
         .groupBy("id", "size", "component")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .where(F.size("entries") > 1)
@@ -240,8 +246,10 @@ def _size_aware_join(postings: DataFrame, connected: DataFrame, percent: int, bo
 
 def _copies(sets: DataFrame) -> DataFrame:
     """``doc_id`` and ``first`` for every document whose set an earlier one has."""
-    equal = sets.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")).where("rows > 1")
-    return sets.join(materialize(equal), "digest").select("doc_id", "first").where("doc_id > first")
+    equal = sets.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
+    equal = materialize(equal.where("rows > 1"))
+    members = join_split(sets.select("digest", "doc_id"), equal, equal.select("digest", "rows"), "doc_id")
+    return members.select("doc_id", "first").where("doc_id > first")
 
 
 def jaccard_links(

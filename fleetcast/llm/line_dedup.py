@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.llm.frames import rewrite, version
+from fleetcast.llm.hot_keys import join_split
 from fleetcast.session import materialize
 
 RARE_DOCUMENTS = 50
@@ -104,7 +105,8 @@ def matched_lines(docs: DataFrame, rare_documents: int = RARE_DOCUMENTS) -> Data
         .where("holders > 1")
         .select("hash", "bytes", "holders", "first.key", F.when(is_rare, F.col("first.numbers")).alias("first_numbers"))
     )
-    repeats = holdings.join(firsts, ["hash", "bytes"]).where(F.struct(*document) != F.col("key"))
+    shared = join_split(holdings, firsts, firsts.select("hash", "bytes", "holders"), "doc_id")
+    repeats = shared.where(F.struct(*document) != F.col("key"))
     aligned = (
         repeats.where(is_rare)
         .groupBy(*document, "key")
