@@ -56,9 +56,13 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """A run of text between block boundaries; ``owner`` is the innermost block element around it."""
+    """A run of text between block boundaries; ``owner`` is the innermost block element around it.
+
+    ``holder`` is the same, except for text outside paragraphs that lies wholly within an inline element.
+    """
 
     owner: int
+    holder: int
     text: str
     link_chars: int
 
@@ -78,6 +82,8 @@ class _Builder:
         self.depths: dict[str, list[int]] = defaultdict(list)
         self.pending: list[str] = []
         self.link_chars, self.after_break = 0, False
+        # The innermost element around all pending text, and how many elements have stayed open since that text began.
+        self.holder, self.held_depth = 0, 0
 
     def text(self, raw: str) -> None:
         element = self.page.elements[self.open[-1]]
@@ -85,7 +91,9 @@ class _Builder:
             text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
             self.pending.append(text)
             self.link_chars += len(" ".join(text.split())) if element.in_link else 0
-            self.after_break &= text.isspace()
+            if not text.isspace():
+                self.after_break, self.held_depth = False, self.held_depth or len(self.open)
+                self.holder = self.open[self.held_depth - 1]
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in ("html", "head", "body"):
@@ -119,16 +127,19 @@ class _Builder:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.pending).split()):
-            self.page.blocks.append(Block(self.owners[-1], text, min(self.link_chars, len(text))))
-            self.page.elements[self.owners[-1]].blocks += 1
-        self.pending, self.link_chars, self.after_break = [], 0, False
+            owner = self.owners[-1]
+            holder = owner if self.page.elements[owner].tag in PARAGRAPHS else self.holder
+            self.page.blocks.append(Block(owner, holder, text, min(self.link_chars, len(text))))
+            self.page.elements[owner].blocks += 1
+        self.pending, self.link_chars, self.after_break, self.held_depth = [], 0, False, 0
 
     def _element(self, tag: str, attributes: str) -> Element:
         above = self.page.elements[self.open[-1]]
         element = Element(tag, self.open[-1], hidden=above.hidden or tag in UNSEEN, in_link=above.in_link)
         if attributes:
             values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-            element.names = f"{values.get('class', '')} {values.get('id', '')}".strip()
+            # A heading's id is an anchor made from its words, and says nothing about its role.
+            element.names = f"{values.get('class', '')} {'' if tag in HEADINGS else values.get('id', '')}".strip()
             element.role = values.get("role", "").lower()
             element.in_link |= tag == "a" and "href" in values
             element.hidden |= "hidden" in values or values.get("aria-hidden") == "true"
@@ -148,6 +159,7 @@ class _Builder:
             self.depths[element.tag].pop()
             self.open.pop()
             self.owners.pop()
+            self.held_depth = min(self.held_depth, len(self.open))
 
 
 def parse(html: str) -> Page:

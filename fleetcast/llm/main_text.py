@@ -7,7 +7,6 @@ score nearly as well or read like prose. Pages are independent, so this is one m
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from dataclasses import dataclass
 
@@ -15,26 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetcast.llm.furniture import CONTENT_WORDS, PROSE_CHARS, find_furniture, is_landmark, name_words
 from fleetcast.llm.html_tree import HEADINGS, PARAGRAPHS, Element, Page, parse
 
-# Elements, ARIA roles, and words in a class or id, that mark the furniture around an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
-)
-FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist
-    comments consent cookie cookies copyright disclaimer discussion disqus footer gdpr header masthead menu modal nav
-    navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond
-    responses share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-
-# The same for the article itself.
-CONTENT_TAGS = frozenset({"article", "main"})
-CONTENT_WORDS = frozenset("article blog body content entry main post story text".split())
-
 # Wrappers that belong to the flow of an article and do not count as a step away from it.
-FLOW_TAGS = frozenset("blockquote dl figure ol table tbody tfoot thead tr ul".split())
+FLOW_TAGS = frozenset("blockquote dl figure header hgroup ol table tbody tfoot thead tr ul".split())
 
 # Latin, Arabic, ideographic and full-width commas.
 COMMAS = ",،、，"
@@ -43,15 +27,12 @@ COMMAS = ",،、，"
 SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 
 PARAGRAPH_CHARS = 25
-PROSE_CHARS = 80
+# The head start of an article element that has a headline and more text.
+ARTICLE_POINTS = 25
 SIBLING_SHARE = 0.2
 SIBLING_POINTS = 10
 LINK_LIST_DENSITY = 0.5
 
-# Names such as "has-comments" speak of what is elsewhere on the page.
-_LAYOUT_NAME = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-
 
 @dataclass(slots=True)
 class _Tally:
@@ -68,46 +49,10 @@ class _Tally:
         return self.link_chars / self.chars if self.chars else 0.0
 
 
-def _name_words(element: Element) -> set[str]:
-    return {word.lower() for word in _NAME_WORD.findall(_LAYOUT_NAME.sub("", element.names))}
-
-
-def _is_landmark(element: Element) -> bool:
-    return element.tag in CONTENT_TAGS or element.role in CONTENT_TAGS
-
-
 def _is_paragraph(element: Element) -> bool:
     return element.tag in PARAGRAPHS or (element.tag == "div" and not element.names and element.blocks == 1)
 
 
-def _furniture(page: Page) -> list[bool]:
-    """Whether each element is, or lies in, something that is never part of the article.
-
-    Sites wrap whole pages in a form, or in an element named like "sidebar-left". Such a mark is ignored on an element
-    that holds most of the page's text as well as its headline or main landmark. An article's own header keeps its
-    headline, and an article within an article is a reader's comment.
-    """
-    chars, holds_article = [0] * len(page.elements), [False] * len(page.elements)
-    for block in page.blocks:
-        chars[block.owner] += len(block.text) - block.link_chars
-    for index, element in reversed(list(enumerate(page.elements))[1:]):
-        chars[element.parent] += chars[index]
-        holds_article[index] |= element.tag in ("h1", "main") or element.role == "main"
-        holds_article[element.parent] |= holds_article[index]
-
-    furniture, in_article = [False] * len(page.elements), [False] * len(page.elements)
-    for index, element in enumerate(page.elements[1:], 1):
-        above = page.elements[element.parent]
-        in_article[index] = in_article[element.parent] or above.tag == "article"
-        declared = element.tag in FURNITURE_TAGS or element.role in FURNITURE_ROLES
-        is_reply = element.tag == "article" and in_article[index] and 2 * chars[index] <= chars[0]
-        marked = declared or is_reply or not FURNITURE_WORDS.isdisjoint(_name_words(element))
-        wraps_page = (element.tag == "form" or not declared) and holds_article[index] and 2 * chars[index] > chars[0]
-        is_headline = element.tag == "h1" and above.tag == "header" and in_article[index]
-        furniture[index] = furniture[above.parent if is_headline else element.parent] or (marked and not wraps_page)
-    return furniture
-
-
 def _points(text: str) -> float:
     if len(text) < PARAGRAPH_CHARS:
         return len(text) / 100
@@ -117,7 +62,7 @@ def _points(text: str) -> float:
 def _tallies(page: Page, furniture: list[bool]) -> list[_Tally]:
     tallies = [_Tally() for _ in page.elements]
     for block in page.blocks:
-        if furniture[block.owner]:
+        if furniture[block.holder]:
             continue
         tallies[block.owner].chars += len(block.text)
         tallies[block.owner].link_chars += block.link_chars
@@ -147,9 +92,10 @@ def _score(element: Element, tally: _Tally) -> float:
     """An element's points, more if it calls itself content or has prose under a headline, less for its links."""
     if not tally.points:
         return 0.0
-    hints = 2 * (element.tag == "article") + _is_landmark(element) + bool(CONTENT_WORDS & _name_words(element))
+    hints = 2 * (element.tag == "article") + is_landmark(element) + bool(CONTENT_WORDS & name_words(element))
     hints += 2 * (tally.has_headline and tally.chars >= 2 * PROSE_CHARS)
-    return (tally.points * (1 + hints / 4) + 3 * hints) * (1 - tally.link_density)
+    head_start = ARTICLE_POINTS * (element.tag == "article" and tally.has_headline and element.blocks > 1)
+    return (tally.points * (1 + hints / 4) + 3 * hints + head_start) * (1 - tally.link_density)
 
 
 def _best_container(page: Page, tallies: list[_Tally], scores: list[float]) -> tuple[int, float]:
@@ -160,7 +106,7 @@ def _best_container(page: Page, tallies: list[_Tally], scores: list[float]) -> t
         if page.elements[index].tag == "article":
             return index, top
         index = page.elements[index].parent
-    while best > 0 and not _is_landmark(page.elements[best]):
+    while best > 0 and not is_landmark(page.elements[best]):
         if tallies[page.elements[best].parent].chars > tallies[best].chars:
             break
         best = page.elements[best].parent
@@ -170,7 +116,7 @@ def _best_container(page: Page, tallies: list[_Tally], scores: list[float]) -> t
 def _joins_article(sibling: Element, tally: _Tally, score: float, best: Element, top: float) -> bool:
     if (sibling.tag, sibling.names) == (best.tag, best.names) and (best.names or best.tag == "section"):
         return True
-    if _is_landmark(best):
+    if is_landmark(best):
         return sibling.tag == best.tag and score >= SIBLING_SHARE * top
     if sibling.tag in HEADINGS or sibling.tag in FLOW_TAGS:
         return tally.link_density == 0
@@ -183,7 +129,7 @@ def _joins_article(sibling: Element, tally: _Tally, score: float, best: Element,
 def main_text(html: str) -> str:
     """The blocks of one page's article in page order, one on each line."""
     page = parse(html)
-    furniture = _furniture(page)
+    furniture = find_furniture(page)
     tallies = _tallies(page, furniture)
     scores = [_score(element, tally) for element, tally in zip(page.elements, tallies)]
     best, top = _best_container(page, tallies, scores)
@@ -197,7 +143,7 @@ def main_text(html: str) -> str:
         if kept[element.parent] or is_sibling and _joins_article(element, tally, scores[index], container, top):
             is_group = element.tag not in PARAGRAPHS and (children[index] > 1 or tally.link_chars == tally.chars)
             kept[index] = not (is_group and tally.link_density > LINK_LIST_DENSITY)
-    return "\n".join(block.text for block in page.blocks if kept[block.owner] and not furniture[block.owner])
+    return "\n".join(block.text for block in page.blocks if kept[block.owner] and not furniture[block.holder])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

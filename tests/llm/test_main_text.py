@@ -29,6 +29,26 @@ PAGES = {
     "table layout": f"<table><tr><td>{LINKS}<td>{ONE}<br><br>{TWO}<br>\n<br>{THREE}<tr><td>© us</table>",
     "layout names": f"<div class='post has-comments no-ads'>{STORY}</div><div class=comments>{OTHER}</div>",
     "hidden": f"<div>{STORY}<p hidden>{OTHER}<p style='display: none'>x</p><script>'<p>'</script><!-- <p>y --></div>",
+    "topic names": f"<article class='category-social tag-cookies'>{STORY}</article><div id=comments><p>{OTHER}</div>",
+    "sidebar wrapper": f"<div class=content-sidebar-wrap><div class=content>{STORY}</div><div class=sidebar>{OTHER}",
+    "bare form wrapper": f"<form><div>{LINKS}</div><div>{STORY}</div></form>",
+    "widget wrapper": f"<div class='widget Blog'><div class=post>{STORY}</div></div><div class=widget>{OTHER}</div>",
+    "page builder": f"<main><div class=text-widget><div class=widget-container>{STORY}</div></div></main>",
+    "unclosed header": f"<header>Site{LINKS}<main>{STORY}</main><footer>© us</footer>",
+    "inline adverts": f"<article><p>{ONE}</p><span class=ad><b>Buy</b> now</span><p>{TWO}<p>{THREE}</article>",
+    "loose controls": f"<article>{STORY}<div><label>Email</label><input><button>Go</button></div></article>",
+}
+
+THREAD = f"<li><a href=/ann>Ann</a><p>{OTHER}<p>{OTHER}" * 12
+HEADLINED_PAGES = {
+    "named header": f"<article><div class=entry-header><h1>Title</h1>By Ann</div><div>{STORY}</div></article>",
+    "wrapped headline": f"<article><header><div><h1>Title</h1></div><nav><h2>Menu</h2></nav></header>{STORY}",
+    "header of main": f"<header><h1>Site</h1></header><main><header><h1>Title</h1></header>{STORY}</main>",
+    "section header": f"<article><section><header><h2>Title</h2></header>{STORY}</section></article>",
+    "heading names": f"<div class=post><h2 class=section-header id=related-work>Title</h2>{STORY}</div>",
+    "unclosed menu": f"<nav>{LINKS}<article><h1>Title</h1>{STORY}</article>",
+    "thread beside": f"<div><h1>Title</h1>{STORY}</div><div><h3>12 Comments</h3><ol>{THREAD}</ol></div>",
+    "thread inside": f"<article><h1>Title</h1>{STORY}<section><h2>Comments (12)</h2><ol>{THREAD}</ol></section>",
 }
 
 
@@ -37,6 +57,26 @@ def test_layouts_give_the_story_alone(name):
     assert main_text(f"<html><head><title>Site</title></head><body>{PAGES[name]}") == f"{ONE}\n{TWO}\n{THREE}"
 
 
+@pytest.mark.parametrize("name", HEADLINED_PAGES)
+def test_layouts_give_the_story_under_its_headline(name):
+    assert main_text(HEADLINED_PAGES[name]) == f"Title\n{ONE}\n{TWO}\n{THREE}"
+
+
+@pytest.mark.parametrize("box", ["aside", "div class=sidebar", "div class=widget", "div id=comments", "footer"])
+def test_furniture_stays_out_where_the_article_is_short_or_missing(box):
+    assert main_text(f"<nav>{LINKS}</nav><{box}>{STORY}") == ""
+    assert main_text(f"<article><p>Brief.</article><{box}><div class=content>{STORY}") == "Brief."
+
+
+def test_short_article_beats_an_unnamed_notice():
+    assert main_text(f"<div><p>{ONE}<p>{TWO}</div><article><h1>Title</h1><p>Brief.</article>") == "Title\nBrief."
+
+
+def test_names_of_inline_elements_take_nothing_from_a_paragraph():
+    html = f"<article><pre><i class=comment># x</i></pre>{ONE} <span class=social>y</span></article>"
+    assert main_text(html) == f"# x\n{ONE} y"
+
+
 def test_blocks_are_decoded_trimmed_and_kept_however_short():
     html = "<article><h1> A &amp;\n B</h1><p>x<b>y</b> <a href=/ title='a>b'>z</a>&lt;p&gt;&#233;"
     html += "<ul><li>1 < 2<li>ok</ul><p"
