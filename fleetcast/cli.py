@@ -78,6 +78,10 @@ _OPTIONS = {
     "--memory": {"type": float, "help": "memory of the instance"},
     "--network": {"type": float, "help": "network capacity of the instance"},
     "--holdout": {"type": int, "default": HOLDOUT, "help": "points to hold out; 0 forecasts the future"},
+    "--max-offset": {
+        "type": lambda days: timedelta(days=float(days)),
+        "help": "skip readings dated more than this many days before or after their file's arrival",
+    },
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
 }
 
@@ -127,7 +131,7 @@ def _parser() -> ArgumentParser:
     add("load-history", _load_history, *metrics)
     add("merge", _merge, *files)
     add("stream-forecasts", _stream_forecasts, *metrics, "--registry", "--every", registry=None)
-    add("stream-deliveries", _stream_deliveries, "--metrics", "--format", *files, "--registry", "--every")
+    add("stream-deliveries", _stream_deliveries, "--metrics", "--format", *files, "--registry", "--every", "--max-offset")
     add("stream-buckets", _stream_buckets, *metrics, "--every")
     add("stream-hosts", _stream_hosts, *metrics, "--every")
     add("stream-breaches", _stream_breaches, *metrics, "--forecasts", "--every")
@@ -243,8 +247,8 @@ def _stream_forecasts(spark: SparkSession, args: Namespace) -> None:
 def _stream_deliveries(spark: SparkSession, args: Namespace) -> None:
     """Merge delivered CSV files into a copy of the history, and refit the series that they correct or extend."""
     locations = (_source(args), args.files, args.registry, args.output)
-    stream = start_delivery_refresh(spark, *locations, args.every, args.files_format, **_registry_options(spark))
-    stream.awaitTermination()
+    settings = (args.every, args.files_format, args.max_offset)
+    start_delivery_refresh(spark, *locations, *settings, **_registry_options(spark)).awaitTermination()
 
 
 def _stream_buckets(spark: SparkSession, args: Namespace) -> None:

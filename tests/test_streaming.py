@@ -105,6 +105,20 @@ def test_delivered_files_correct_the_history_and_their_own_forecasts(spark, tmp_
     assert_same(published_after(first=good, again=good, damaged="x,y\n1"), expected)
 
 
+def test_readings_from_a_faulty_clock_can_be_kept_out_of_the_history(spark, output):
+    # The wrong dates are made up for the test.
+    lines = ["datetime,host_name,mean_cpu_usage", f"{at(-60)},a,3", f"{at(61)},a,4", "9999-12-31 00:00:00,a,5"]
+    files = frame(spark, METRIC_FILES, [(1, "cpu.csv", START, "\n".join([*lines, "1970-01-01 00:00:00,b,6"]))])
+
+    def forecaster(series, scope):
+        assert_same(series.select("host_id", "ts", "value").limit(2), [("a", at(-60), 3)])
+        return refresh.by_first_order(series, scope)
+
+    refresh.delivery_batch(forecaster, output, files, 0, max_offset=timedelta(hours=1))
+    published = refresh.delivered_forecast_table(output).read(spark)
+    assert_same(published.groupBy("host_id", "predict_value", "delivered").count(), [("a", 3, 1, 288)])
+
+
 def test_late_rows_correct_their_buckets(spark, deliver, output):
     deliver(resample.start_resample, cpu(spark, ("a", 0, 1.0), ("a", 1, 2.0), ("a", 5, 4.0), ("a", 90_000, 7.0)))
     deliver(resample.start_resample, cpu(spark, ("a", 4, 9.0), ("b", 4, 5.0), ("b", 3, None)))
