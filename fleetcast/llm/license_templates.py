@@ -14,7 +14,12 @@ class Template(NamedTuple):
 
 # Short notices, and the opening words of the published license texts and standard headers.
 _PASSAGES = {
-    "All-Rights-Reserved": ["All rights reserved", "Alle Rechte vorbehalten", "Tous droits réservés"],
+    "All-Rights-Reserved": [
+        "All rights reserved",
+        "Alle Rechte vorbehalten",
+        "Tous droits réservés",
+        "Todos los derechos reservados",
+    ],
     "MIT": [
         "Released under the MIT License",
         "under the MIT License",
@@ -51,6 +56,11 @@ _PASSAGES = {
         "Mozilla Public License Version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ],
+    "EPL-1.0": ["Eclipse Public License v1.0", "Eclipse Public License 1.0"],
+    "EPL-2.0": ["Eclipse Public License v2.0", "Eclipse Public License 2.0", "Eclipse Public License v. 2.0"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
     "CC0-1.0": ["CC0 1.0 Universal", "under CC0 1.0"],
 }
@@ -81,11 +91,16 @@ def _gnu(family: str, name: str, number: str) -> list[Template]:
 def _creative_commons(combination: str, number: str) -> list[Template]:
     spelled_out = "-".join(_CONDITIONS[condition] for condition in combination.split("-"))
     wordings = [f"CC {combination} {number}", f"Creative Commons {spelled_out} {number}"]
+    if "ND" in combination:
+        wordings.append(wordings[-1].replace("NoDerivatives", "NoDerivs"))
     return [Template(f"CC-{combination}-{number}", text) for text in wordings]
 
 
-TEMPLATES = (
+_NOTICES = (
     *(Template(license, text) for license, texts in _PASSAGES.items() for text in texts),
     *(each for family, (name, numbers) in _GNU.items() for number in numbers for each in _gnu(family, name, number)),
     *(each for terms in _COMBINATIONS for number in ("2.0", "3.0", "4.0") for each in _creative_commons(terms, number)),
 )
+_IDENTIFIERS = sorted({notice.license for notice in _NOTICES} - {"All-Rights-Reserved"})
+
+TEMPLATES = (*_NOTICES, *(Template(name, f"SPDX-License-Identifier: {name}") for name in _IDENTIFIERS))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -91,16 +91,37 @@ class _LengthClass:
         found = stops > starts
         return {owner for start, stop in zip(starts[found], stops[found]) for owner in self.owners[start:stop].tolist()}
 
-    def matches(self, shingles: np.ndarray, places: np.ndarray) -> Iterator[Match]:
-        """Verified matches, in words. Only a window with a template's shingle can collide, so no other is signed."""
+    def matches(self, shingles: np.ndarray, places: np.ndarray) -> Iterator[tuple[Match, int]]:
+        """Verified matches, in words, each with the size of its template.
+
+        Only a window with a template's shingle can collide, so no other is signed.
+        """
         strides = places[_within(shingles[places], self.shingles)] // self.stride
         for start in (self.stride * np.unique([strides, np.maximum(strides - 1, 0)])).tolist():
             window = shingles[start : start + 2 * self.stride]
             for license, template in map(self.templates.__getitem__, self._retrieve(window)):
-                found = np.flatnonzero(_within(window, template))
-                containment = len(set(window[found].tolist())) / len(template)
-                if containment >= self.containment:
-                    yield Match(license, containment, start + int(found[0]), start + int(found[-1]) + SHINGLE_WORDS)
+                found = start + np.flatnonzero(_within(window, template))
+                for first, last, distinct in _tightest_runs(found.tolist(), shingles[found].tolist(), self.stride):
+                    if (containment := distinct / len(template)) >= self.containment:
+                        yield Match(license, containment, first, last + SHINGLE_WORDS), len(template)
+
+
+def _tightest_runs(places: list[int], values: list[int], reach: int) -> Iterator[tuple[int, int, int]]:
+    """Up to each place, the shortest run with all values within ``reach``: its ends, and how many values those are."""
+    counts, first = Counter(), 0
+    for place, value in zip(places, values):
+        counts[value] += 1
+        while counts[values[first]] > 1 or place - places[first] >= reach:
+            counts[values[first]] -= 1
+            if not counts[values[first]]:
+                del counts[values[first]]
+            first += 1
+        yield places[first], place, len(counts)
+
+
+def _precedence(found: tuple[Match, int]) -> tuple:
+    match, template_size = found
+    return -match.containment, -template_size, match.end - match.start, match
 
 
 def _within(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -127,7 +148,10 @@ class TemplateIndex:
         self.shingles = np.unique(np.concatenate([each.shingles for each in self.classes]))
 
     def scan(self, text: bytes) -> list[Match]:
-        """The matches in a text, in order and in code points. Of overlapping ones the fullest, then longest, stays."""
+        """The matches in a text, in order and in code points.
+
+        Of overlapping ones the fullest stays, then that of the larger template, then the tightest.
+        """
         folded = fold(text)
         shingles = shingle_hashes(folded.split(), SHINGLE_WORDS)
         places = np.flatnonzero(_within(shingles, self.shingles))
@@ -139,7 +163,7 @@ class TemplateIndex:
         code_points = np.append(0, np.cumsum(np.frombuffer(text, np.uint8) & 0xC0 != 0x80))
         words = code_points[np.flatnonzero(np.diff(in_word, prepend=False, append=False))].reshape(-1, 2)
         taken, kept = np.zeros(len(words), bool), []
-        for match in sorted(found, key=lambda match: (-match.containment, match.start - match.end, match)):
+        for match, _ in sorted(found, key=_precedence):
             if not taken[match.start : match.end].any():
                 taken[match.start : match.end] = True
                 kept.append(match._replace(start=int(words[match.start, 0]), end=int(words[match.end - 1, 1])))

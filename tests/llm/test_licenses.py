@@ -31,6 +31,20 @@ def test_edited_templates_equal_brute_force_containment():
     assert outcomes == {True, False}
 
 
+@pytest.mark.parametrize(
+    "notices",
+    [
+        [("MIT", "Released under the MIT License")] * 5,
+        [("MIT", "SPDX-License-Identifier: MIT"), ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0")],
+        [("GPL-2.0", "GNU General Public License, version 2"), ("GPL-3.0", "GNU General Public License, version 3")],
+    ],
+)
+def test_neighbouring_notices_with_common_words_are_all_found(notices):
+    for offset in range(20):
+        text = ". ".join([prose(1, offset), *(words for _, words in notices)])
+        assert [(match.license, text[match.start : match.end]) for match in INDEX.scan(text.encode())] == notices
+
+
 def test_bands_meet_the_promised_miss_probability():
     bands = licenses.bands_needed(0.15, 1e-6)
     assert (1 - 0.15**licenses.BAND_ROWS) ** bands <= 1e-6 < (1 - 0.15**licenses.BAND_ROWS) ** (bands - 1)
