@@ -1,9 +1,10 @@
 """Delete the blocks of lines that a document shares with an earlier one.
 
 A rare line pairs each document that has it with the first one that does. The two are aligned by patience diff on
-the lines that paired them, and the aligned blocks leave the later document. A line that is too common to show
-which documents overlap needs no alignment: it matches its first holder as it is, so that boilerplate and large
-groups of copies go as well. Only hashes and line numbers are shuffled to decide, and each line is in one pair.
+the lines that paired them, and again on what is left over, so that moved blocks are found too. The aligned blocks
+leave the later document. A line that is too common to show which documents overlap needs no alignment: it matches
+its first holder as it is, so that boilerplate and large groups of copies go as well. Only hashes and line numbers
+are shuffled to decide, and each line is in one pair.
 """
 
 from __future__ import annotations
@@ -73,13 +74,23 @@ def patience_diff(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[Match]:
 
 
 def _aligned_lines(shared: list[dict]) -> list[int]:
-    """Where the later document has the aligned lines, given where each shared line is in both documents."""
+    """Where the later document has the aligned lines, given where each shared line is in both documents.
 
-    def in_order(side: str) -> list[int]:
-        return [line for _, line in sorted((number, line) for line, at in enumerate(shared) for number in at[side])]
+    One diff aligns only blocks that keep their order, so the rest is aligned again until no shared line is left.
+    Taking the rest in halves bounds the passes by the logarithm of its length, even if all lines are reversed.
+    """
 
-    later = in_order("numbers")
-    aligned = {later[place] for place, _ in patience_diff(later, in_order("first_numbers"))}
+    def in_order(lines: list[int], side: str) -> list[int]:
+        return [line for _, line in sorted((number, line) for line in lines for number in shared[line][side])]
+
+    aligned: set[int] = set()
+    pending = [list(range(len(shared)))]
+    while pending:
+        lines = pending.pop()
+        later = in_order(lines, "numbers")
+        aligned.update(later[place] for place, _ in patience_diff(later, in_order(lines, "first_numbers")))
+        rest = [line for line in dict.fromkeys(later) if line not in aligned]
+        pending += filter(None, (rest[: len(rest) // 2], rest[len(rest) // 2 :]))
     return [number for line in aligned for number in shared[line]["numbers"]]
 
 
