@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.models.base import HORIZON
-from fleetcast.models.boosted import forecast_boosted, forecast_boosted_in_parts
+from fleetcast.models.boosted import forecast_boosted, forecast_boosted_by_branch
 from fleetcast.models.curves import forecast_harmonic
 from fleetcast.models.lag_trees import Boosting
 from fleetcast.operators.instance_sizes import choose_sizes, with_assumed_specs
@@ -64,7 +64,7 @@ def size_single_instance(
             F.max(F.when(~is_training, F.col("value"))).alias("actual_peak_pct"),
         )
     )
-    forecast = forecast_boosted_in_parts(training_part(series, holdout), keys, holdout or HORIZON, trees)
+    forecast = forecast_boosted_by_branch(training_part(series, holdout), keys, holdout or HORIZON, trees)
     sizing = size_to_peak(forecast_peak(forecast, keys), spec)
     return splits.join(sizing, keys).select(*splits.columns, "capacity", "peak_pct", "required")
 

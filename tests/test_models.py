@@ -1,6 +1,5 @@
 """Each model recovers a planted signal, and none depends on its neighbours or on row order."""
 
-from functools import partial
 from itertools import product
 
 import numpy as np
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetcast.models.arima import forecast_auto_arima, long_order, order_search_report
 from fleetcast.models.autoreg import forecast_autoreg
 from fleetcast.models.base import FORECAST_COLUMNS
-from fleetcast.models.boosted import forecast_boosted, forecast_boosted_in_parts
+from fleetcast.models.boosted import forecast_boosted, forecast_boosted_by_branch
 from fleetcast.models.curves import forecast_additive, forecast_harmonic, trend_changepoints
 from fleetcast.models.custom import apply_per_series
 from fleetcast.models.evaluation import against_holdout
@@ -138,7 +137,7 @@ def test_changepoints_are_found_at_the_bend_only(spark):
     assert (largest.slope_before, largest.slope_after) == pytest.approx((0.01 * 288, 0.03 * 288), rel=0.1)
 
 
-@pytest.mark.parametrize("model", [forecast_boosted, partial(forecast_boosted_in_parts, stretches_per_part=2)])
+@pytest.mark.parametrize("model", [forecast_boosted, forecast_boosted_by_branch])
 def test_boosted_trees_continue_a_cycle(spark, model):
     series = series_of(spark, {"cycle": [10, 20, 30, 40] * 300, "short": [1, 2, 3, 4]})
     forecast = model(series, SERIES_KEY, 8, Boosting(lags=4)).drop("provider", "metric")
@@ -177,6 +176,25 @@ def test_every_split_is_the_best_of_all_lags_and_cuts():
         nodes[2 * node], nodes[2 * node + 1] = rows[values[rows - lag] <= cut], rows[values[rows - lag] > cut]
 
 
+def test_a_peak_seen_only_in_a_few_old_stretches_is_forecast_in_full(spark):
+    values = np.full(6000, 10.0)
+    for start in range(300, 700, 20):
+        values[start : start + 2] = 30, 90
+    values[-1] = 30
+    forecast = forecast_boosted_by_branch(series_of(spark, {"a": values}), SERIES_KEY, 3, Boosting(lags=4))
+    assert fetch(forecast, "step").predict_value.tolist() == pytest.approx([90, 10, 10], abs=0.1)
+
+
+def test_trees_grown_by_branch_forecast_like_those_grown_in_one_task(spark):
+    settings = Boosting(lags=12, trees=4, min_leaf_rows=30, split_penalty=0)
+    series = series_of(spark, {str(seed): np.random.default_rng(seed).uniform(0, 100, 6000) for seed in range(2)})
+    in_one_task, by_branch = (
+        fetch(model(series, SERIES_KEY, 50, settings)).sort_values(["host_id", "step"]).predict_value
+        for model in (forecast_boosted, forecast_boosted_by_branch)
+    )
+    np.testing.assert_allclose(by_branch, in_one_task)
+
+
 def test_short_series_get_a_shorter_long_autoregression_and_honest_bounds(spark):
     assert long_order(np.array([31, 40, 95, 96, 9000])).tolist() == [4, 5, 11, 12, 12]
     hosts = {str(seed): arma([], [], 60, seed) for seed in range(40)}

@@ -90,6 +90,14 @@ def test_models_and_actuals_share_one_prepared_trace(spark, data_dir, capsys, qu
     assert "row_number" not in plan_of(result, capsys)
 
 
-def test_a_single_instance_is_fitted_in_parts(spark, data_dir, capsys):
-    plan = plan_of(capacity.rightsizing_single_instance(spark, data_dir), capsys)
-    assert re.search(r"FlatMapGroupsInPandas \[resource#\d+, part#", plan) and "SinglePartition" not in plan
+def test_a_single_instance_spreads_its_split_search(spark, data_dir, capsys, monkeypatch):
+    tasks, parallelize = [], spark.sparkContext.parallelize
+
+    def counted(*args):
+        rdd = parallelize(*args)
+        tasks.append(rdd.getNumPartitions())
+        return rdd
+
+    monkeypatch.setattr(spark.sparkContext, "parallelize", counted)
+    result = capacity.rightsizing_single_instance(spark, data_dir)
+    assert sum(count > 1 for count in tasks) > result.count() and "SinglePartition" not in plan_of(result, capsys)
