@@ -1,7 +1,8 @@
 """Candidate segments for personal data, and the features that describe each one as a whole.
 
-Every kind that the model knows has a digit, an at sign, a title or two capitalized words in a row, or follows the
-word for a password. Texts are searched for those signs from end to end, and the segments around each are candidates.
+Every form that the model is trained on has a digit, an at sign, colons, a key's prefix or two capitalized words in a
+row, or follows a word for a secret, a title or a person. Texts are searched for those signs from end to end, and the
+segments around each are candidates.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from fleetcast.llm.shingles import scramble
 
 MAX_ENTITY_TOKENS = 8
 CONTEXT_TOKENS = 4
-CONTEXT_CHARS = 56
+# A word is at least one token, so a segment that holds or follows a sign has all its context within this many.
+CONTEXT_WORDS = MAX_ENTITY_TOKENS + CONTEXT_TOKENS
 
 # Words that announce or make up personal data, by what they suggest.
 WORD_CLASSES = {
@@ -38,12 +40,19 @@ WORD_CLASSES = {
 }
 
 _CLASS_OF = {word: name for name, words in WORD_CLASSES.items() for word in words}
+_CUES = "|".join(word for name in ("secret", "title", "person") for word in WORD_CLASSES[name])
+# One range spans the capitals beyond the basic plane, which a pattern would otherwise try one by one.
+_CAPITALS = "".join(filter(str.istitle, map(chr, range(0x10000)))) + "\U00010400-\U0001f189"
 _SIGNS = [
-    re.compile(r"[0-9@]\S*"),
+    re.compile(r"[\d@]\S*"),
     re.compile(r"[\[(]at[\])]"),
-    re.compile(r"[A-ZÀ-Þ](?:[a-zß-ÿ]++|rs?\.|s\.|rof\.) [A-ZÀ-Þ]"),
+    re.compile(r":\w*+:"),
+    re.compile(r"ghp_|sk_live_"),
+    re.compile(rf"[{_CAPITALS}][^\W{_CAPITALS}]*+[^\S\n]++(?=[{_CAPITALS}])"),
     re.compile(r"assw(?:or[dt]|d)"),
+    re.compile(rf"\b(?:{_CUES})\b", re.IGNORECASE),
 ]
+_CONTEXT = re.compile(rf"(\S*+)(?:\s++\S++){{0,{CONTEXT_WORDS}}}")
 _TOKEN = re.compile(r"\[\w++\]|\(\w++\)|\+?\w++(?:[-.@/:+%!#$*]++\w++)*+|\S|\n")
 _SHAPES = {
     ord(letter): "9" if letter.isdigit() else "A" if letter.isupper() else "a"
@@ -54,14 +63,19 @@ _LETTER_RUNS = re.compile(r"a+")
 
 
 def regions(text: str) -> Iterator[tuple[int, int]]:
-    """The stretches of a text around its signs of personal data, in order and apart from each other."""
-    start = stop = 0
-    for first, last in sorted(match.span() for sign in _SIGNS for match in sign.finditer(text)):
-        if first - CONTEXT_CHARS > stop:
+    """The stretches of whole words around a text's signs of personal data, in order and apart from each other."""
+    start = stop = word_end = 0
+    backwards = text[::-1]
+    for place in sorted(match.start() for sign in _SIGNS for match in sign.finditer(text)):
+        if place < word_end:
+            continue
+        first = len(text) - _CONTEXT.match(backwards, len(text) - place).end()
+        if first > stop:
             if stop:
                 yield start, stop
-            start = first - CONTEXT_CHARS
-        stop = max(stop, last + CONTEXT_CHARS)
+            start = first
+        following = _CONTEXT.match(text, place)
+        word_end, stop = following.end(1), following.end()
     if stop:
         yield start, stop
 

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from fleetcast.llm import pii, queries
 from fleetcast.llm.pii_examples import plant, planted_examples
+from fleetcast.llm.pii_features import WORD_CLASSES
 from fleetcast.llm.pii_patterns import base_spans
 from fleetcast.llm.segment_crf import SegmentCrf, Segments
 from tests.llm.corpus import documents, prose, rows_of, with_clashes
@@ -77,6 +78,21 @@ def test_held_out_examples_get_their_exact_spans(model):
     assert len(found & expected) > 0.93 * max(len(found), len(expected))
 
 
+def test_spans_around_signs_equal_those_of_the_whole_text(model, monkeypatch):
+    # Made-up keys and names, none with a digit.
+    key = "gcAnADMaoOCkkCgLSYepraty"
+    cases = [f'{case(cue)} = "{key}"' for cue in WORD_CLASSES["secret"] for case in (str.lower, str.upper)]
+    cases += [f"{title.capitalize()}{dot} Šimek" for title in WORD_CLASSES["title"] for dot in ("", ".")]
+    cases += [f"Bearer {key}", f"sk_live_{key}", f"password:{' ' * 60}{key * 3}", "Maria Żak", "Dear Иван Петров"]
+    cases += [plant(prose(seed, 20).split(), Random(seed + 1))[0] for seed in range(2000)]
+    filler = "and so it went on " * 5
+    texts = [f"{filler}{case} {filler}" for case in cases]
+    around_signs = list(pii.model_spans(model, texts))
+    monkeypatch.setattr(pii, "regions", lambda text: [(0, len(text))])
+    assert around_signs == list(pii.model_spans(model, texts))
+    assert {key, "Šimek"} <= {texts[index][span.start : span.end] for index, span in around_signs}
+
+
 def test_context_decides_what_is_masked(spark, model):
     cases = {
         "Please ask Dr. Okafor or Maria Lindqvist about it.": "Please ask Dr. [NAME] or [NAME] about it.",
