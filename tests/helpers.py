@@ -82,3 +82,18 @@ def assert_same(result: DataFrame, expected: pa.Table | Iterable[Sequence], tole
             np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=tolerance, err_msg=name)
         elif not actual[name].equals(expected[name]):
             pd.testing.assert_series_equal(actual[name].to_pandas(), expected[name].to_pandas(), obj=name)
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """Run a query, and count the rows that it writes to shuffles."""
+
+    def count(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(count(node.children().apply(index)) for index in range(node.children().size()))
+
+    result.collect()
+    return count(result._jdf.queryExecution().executedPlan())
