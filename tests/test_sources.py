@@ -72,6 +72,12 @@ def test_deliveries_are_read_from_a_folder_of_files(spark, tmp_path):
     assert plain.file_name == "cpu.csv" and plain.arrived_at > NOON
 
 
+def test_a_delivery_can_carry_its_labels_in_its_own_name(spark, tmp_path):
+    (tmp_path / "cpu.csv").mkdir()
+    (tmp_path / "cpu.csv" / "arrived_at=2024-05-01%2012%3A00%3A00&file_id=7").write_text("labelled")
+    assert_same(read_metric_files(spark, str(tmp_path), "csv"), [(7, "cpu.csv", NOON, "labelled")])
+
+
 def test_a_family_that_lacks_a_column_is_refused(spark, tmp_path):
     narrow = frame(spark, "datetime timestamp_ntz, host_name string, mean_cpu_usage double", [(NOON, "a", 1.0)])
     narrow.write.parquet(str(tmp_path / "pod_metrics.parquet"))
