@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetcast.catalog import CPU, FAMILIES
 from fleetcast.models.base import format_forecast
 from fleetcast.models.first_order import forecast_first_order
-from fleetcast.operators.series import to_series
+from fleetcast.operators.series import regularize, to_series
 from fleetcast.schemas import FORECAST, INSTANCE_SPECS, METRIC_FILES, SERIES, USAGE_TRACE
 from fleetcast.sources.metrics import MetricSource
 from fleetcast.sources.results import write_forecasts
@@ -81,6 +81,14 @@ def test_a_delivery_for_one_host_refits_that_host_only_and_from_buckets(spark, d
     assert_same(published, [("a", 1, 288), ("b", 7, 288), ("c", 1, 288)])
 
 
+def test_stored_buckets_are_pooled_and_filled_after_one_shuffle(spark, output, capsys):
+    refresh.refresh_batch(refresh.by_first_order, output, cpu(spark, ("a", 0, 1.0), ("a", 10, 3.0)), 0)
+    series = regularize(refresh.received_table(output).read(spark))
+    series.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert_same(series.select("value"), [(1,), (2,), (3,)])
+
+
 def test_delivered_files_correct_the_history_and_their_own_forecasts(spark, tmp_path, output):
     registry, inbox = tmp_path / "registry.csv", tmp_path / "inbox"
     registry.write_text("algo_id,pvdr_id,usg_at,algorithm_nm\n1,openstack,Y,Autoreg\n2,k8s,Y,Autoreg\n")
