@@ -210,3 +210,12 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
         table.replace(rows, covering=[("a",)])
     assert_same(table.read(spark), [("a", 1, 10)])
+
+
+def test_times_on_a_regular_grid_take_almost_no_room(spark, tmp_path):
+    time = "timestamp_ntz '2024-01-01 00:00:00' + id * INTERVAL 5 MINUTES AS ts"
+    rows = spark.range(20_000, numPartitions=1).selectExpr(time, "'a' AS part")
+    stored = ParquetTable(str(tmp_path), rows.schema.toNullable(), ("part",))
+    stored.replace(rows)
+    assert_same(stored.read(spark), rows.collect())
+    assert sum(file.stat().st_size for file in rows_by_file(str(tmp_path))) < 5000
