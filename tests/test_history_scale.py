@@ -30,3 +30,11 @@ def test_larger_inputs_get_more_tasks(spark, tmp_path, monkeypatch):
     assert to_series(spark.read.parquet(str(folder))).rdd.getNumPartitions() == 4
     monkeypatch.setattr(partitioning, "TASK_INPUT_BYTES", next(folder.glob("part-*")).stat().st_size // 9)
     assert to_series(spark.read.parquet(str(folder))).rdd.getNumPartitions() == 9
+
+
+def test_loading_a_history_shuffles_each_reading_once(spark, tmp_path, monkeypatch):
+    written, readings = [], readings_of(spark, {"a": [1.0] * 500}).union(readings_of(spark, {"a": [3.0, None]}))
+    monkeypatch.setattr(ingest.ParquetTable, "replace", lambda table, rows: written.append(rows))
+    ingest.load_history(readings, str(tmp_path))
+    assert shuffled_rows(written[0]) == 501
+    assert_same(written[0].groupBy("value").count(), [(1, 499), (2, 1)])
