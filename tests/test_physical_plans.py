@@ -53,7 +53,7 @@ def test_series_and_fits_are_never_broadcast_or_gathered(spark, data_dir, capsys
 
 def test_the_order_search_sorts_buckets_and_points_once_each(spark, data_dir, capsys):
     plan = plan_of(forecasting.arima_order_search(spark, data_dir), capsys)
-    assert (plan.count("- Sort "), plan.count("- Window ")) == (2, 3)
+    assert (plan.count("- Sort "), plan.count("- Window ")) == (2, 1)
 
 
 def test_the_lookback_reaches_every_scan(spark, data_dir, capsys):
