@@ -101,3 +101,7 @@ def test_a_single_instance_spreads_its_split_search(spark, data_dir, capsys, mon
     monkeypatch.setattr(spark.sparkContext, "parallelize", counted)
     result = capacity.rightsizing_single_instance(spark, data_dir)
     assert sum(count > 1 for count in tasks) > result.count() and "SinglePartition" not in plan_of(result, capsys)
+
+
+def test_the_additive_model_takes_no_cosine_for_each_point(spark, data_dir, capsys):
+    assert "COS(" not in plan_of(forecasting.forecast_additive(spark, data_dir), capsys, "formatted")
