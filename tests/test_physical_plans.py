@@ -105,3 +105,7 @@ def test_a_single_instance_spreads_its_split_search(spark, data_dir, capsys, mon
 
 def test_the_additive_model_takes_no_cosine_for_each_point(spark, data_dir, capsys):
     assert "COS(" not in plan_of(forecasting.forecast_additive(spark, data_dir), capsys, "formatted")
+
+
+def test_the_model_contest_builds_no_list_of_lags_for_each_point(spark, data_dir, capsys):
+    assert "collect_list" not in plan_of(accuracy.registry_review(spark, data_dir), capsys, "formatted")
