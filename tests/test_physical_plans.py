@@ -109,3 +109,8 @@ def test_the_additive_model_takes_no_cosine_for_each_point(spark, data_dir, caps
 
 def test_the_model_contest_builds_no_list_of_lags_for_each_point(spark, data_dir, capsys):
     assert "collect_list" not in plan_of(accuracy.registry_review(spark, data_dir), capsys, "formatted")
+
+
+def test_the_order_search_reduces_the_points_in_one_pass(spark, data_dir, capsys):
+    plan = plan_of(forecasting.arima_order_search(spark, data_dir), capsys)
+    assert plan.count("- MapInArrow ") == 1 and "collect_list" not in plan
