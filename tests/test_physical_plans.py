@@ -114,3 +114,7 @@ def test_the_model_contest_builds_no_list_of_lags_for_each_point(spark, data_dir
 def test_the_order_search_reduces_the_points_in_one_pass(spark, data_dir, capsys):
     plan = plan_of(forecasting.arima_order_search(spark, data_dir), capsys)
     assert plan.count("- MapInArrow ") == 1 and "collect_list" not in plan
+
+
+def test_the_stationarity_test_runs_no_window_over_the_points(spark, data_dir, capsys):
+    assert plan_of(forecasting.differencing_order(spark, data_dir), capsys).count("- Window ") == 1
