@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,11 +44,10 @@ def busy_hours(series: DataFrame) -> DataFrame:
 
 def residual_anomalies(series: DataFrame, max_score: float = 3.0) -> DataFrame:
     """The points whose residual lies more than ``max_score`` standard deviations from its series' mean."""
-    everything, resid = Window.partitionBy(*SERIES_KEY), F.col("resid")
-    deviation = F.stddev_pop(resid).over(everything)
-    score = F.when(deviation >= TOLERANCE, (resid - F.avg(resid).over(everything)) / deviation)
+    resid, deviation = F.col("resid"), F.col("deviation")
+    score = F.when(deviation >= TOLERANCE, (resid - F.col("mean")) / deviation)
     return (
-        decompose(at_least(series, MIN_POINTS_FOR_TREND), [DAY])
+        decompose(at_least(series, MIN_POINTS_FOR_TREND), [DAY], mean=np.mean, deviation=np.std)
         .where(resid.isNotNull())
         .select(
             *SERIES_KEY,
